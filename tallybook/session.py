@@ -28,11 +28,13 @@ JOB_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tallybook") -> SparkSession:
+                  app_name: str = "tallybook", checkpoint_dir: str | None = None) -> SparkSession:
     """A session configured for the jobs in this package (UI off)."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -49,22 +51,23 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir``.  When it is unset, a local-mode session gets
-    a fresh private folder (recorded back into the setting); a cluster session
-    raises, since a machine-local folder would not survive a lost executor.
+    a fresh private folder (made the context's checkpoint folder); a cluster
+    session raises, since a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a shared folder before running these jobs")
-    local = tempfile.mkdtemp(prefix="tallybook-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    sc.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallybook-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str) -> str:

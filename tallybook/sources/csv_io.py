@@ -46,3 +46,47 @@ def parse_csv_lines(lines: DataFrame, schema: str, line_col: str = "line") -> Da
     names = [f.name for f in T.StructType.fromDDL(schema).fields]
     return (lines.withColumn("_rec", F.from_csv(F.col(line_col), schema, RFC4180_OPTIONS))
             .select(*[F.col(f"_rec.{n}").alias(n) for n in names], *lines.columns))
+
+
+def read_headered_csv(spark: SparkSession, path: str, schema: str, header: str,
+                      null_token: str = "null") -> tuple[DataFrame, DataFrame]:
+    """Headered CSV with ``schema`` bound by position; malformed lines dropped.
+
+    Returns ``(rows, dropped)``.  Each text line is parsed by CSV rules into the
+    declared types; a line with too few or too many fields, or a field that does
+    not convert, is malformed and goes to ``dropped`` as ``(line)``.  The header
+    line (equal to ``header``) is skipped.  Because the malformed test is an
+    explicit filter on the parse result, the rows kept are the same whichever
+    columns a later step reads, and ``count()`` agrees with ``collect()``.
+    Records must not span physical lines.
+    """
+    names = [f.name for f in T.StructType.fromDDL(schema).fields]
+    options = dict(RFC4180_OPTIONS, mode="PERMISSIVE", nullValue=null_token,
+                   columnNameOfCorruptRecord="_malformed")
+    lines = read_lines(spark, path).where(F.col("line") != F.lit(header))
+    parsed = lines.withColumn("_rec", F.from_csv(F.col("line"), schema + ", _malformed STRING", options))
+    rows = parsed.where(F.col("_rec._malformed").isNull()).select(
+        *[F.col(f"_rec.{n}").alias(n) for n in names])
+    dropped = parsed.where(F.col("_rec._malformed").isNotNull()).select("line")
+    return rows, dropped
+
+
+MOVIES_CSV_SCHEMA = "movie_id BIGINT, title STRING, genres STRING"
+MOVIES_CSV_HEADER = "movieId,title,genres"
+RATINGS_CSV_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, timestamp BIGINT"
+RATINGS_CSV_HEADER = "userId,movieId,rating,timestamp"
+
+
+def read_movies_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Film catalogue CSV (``movieId,title,genres``): ``(movies, dropped lines)``."""
+    return read_headered_csv(spark, path, MOVIES_CSV_SCHEMA, MOVIES_CSV_HEADER)
+
+
+def read_ratings_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Ratings CSV (``userId,movieId,rating,timestamp``): ``(ratings, dropped)``."""
+    return read_headered_csv(spark, path, RATINGS_CSV_SCHEMA, RATINGS_CSV_HEADER)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV with column types inferred by sampling the file."""
+    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)

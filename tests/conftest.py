@@ -43,8 +43,8 @@ def odd_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4, app_name="tallybook-tests")
-    session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallybook-tests-"))
+    session = build_session("local[4]", shuffle_partitions=4, app_name="tallybook-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="tallybook-tests-"))
     yield session
     session.stop()
 
