@@ -77,17 +77,19 @@ def leaderboard(totals: DataFrame, n: int = 10) -> DataFrame:
 
 
 def window_max(reposts: DataFrame, last_tick: int, ts: str = "received_at",
-               minutes: int = WINDOW_MINUTES) -> DataFrame:
+               minutes: int = WINDOW_MINUTES, count_col: str | None = None) -> DataFrame:
     """Largest running total per post in each epoch-aligned window of ``minutes``
     of ticks (a tick T belongs to the window holding T minus one minute).
 
     Totals only grow, so the maximum is the total at the window's last tick,
     which counts every repost received in this or an earlier window.  It is
     computed from per-window counts with a running sum, without per-tick rows.
+    With ``count_col`` each row stands for that many reposts.
     """
     size = f"{minutes} minutes"
+    weight = F.sum(count_col) if count_col else F.count(F.lit(1))
     per_window = (reposts.groupBy("post_id", F.window(F.col(ts), size).start.alias("window_start"))
-                  .agg(F.count(F.lit(1)).alias("n")))
+                  .agg(weight.cast("bigint").alias("n")))
     span = minutes * 60
     last_start = (last_tick - 60) // span * span
     return (_dense_running_sum(per_window, "window_start", last_start, f"{minutes} MINUTES", "max_total")

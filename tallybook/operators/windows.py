@@ -15,6 +15,15 @@ def _interval(seconds: int) -> str:
     return f"{seconds} seconds"
 
 
+def bucket_start(ts: F.Column, seconds: int, offset_seconds: int = 0) -> F.Column:
+    """Start of the epoch-aligned (plus offset) bucket of ``seconds`` holding
+    ``ts``; an expression, so several bucket sizes can be taken in one pass."""
+    size = seconds * 1_000_000
+    off = (offset_seconds % seconds) * 1_000_000
+    micros = F.unix_micros(ts) - F.lit(off)
+    return F.timestamp_micros(F.floor(micros / F.lit(size)).cast("bigint") * F.lit(size) + F.lit(off))
+
+
 def tumbling_counts(df: DataFrame, ts: str, key: str, seconds: int, count_name: str,
                     offset_seconds: int = 0, start_name: str = "window_start",
                     end_name: str = "window_end") -> DataFrame:

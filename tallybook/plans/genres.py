@@ -181,3 +181,20 @@ SELECT genre, rank, movie_id, title, genres, n_ratings, avg_rating FROM (
          movie_id, title, genres, n_ratings, avg_rating FROM by_genre WHERE n_ratings > 10)
 WHERE rank <= 10
 """
+
+
+def load_catalogue_csv(spark: SparkSession, csv_path: str, kind: str = "movies",
+                       out_dir: str | None = None) -> DataFrame:
+    """Load a headered film (``kind='movies'``) or ratings (``kind='ratings'``)
+    CSV file with its declared schema bound by position.
+
+    Malformed lines are dropped and written, for review, under
+    ``out_dir/dropped_lines``; the loaded rows are returned.
+    """
+    from tallybook.sources import csv_io
+
+    out_dir = out_dir or job_dir(spark, f"{kind}_csv_load")
+    reader = csv_io.read_movies_csv if kind == "movies" else csv_io.read_ratings_csv
+    rows, dropped = reader(spark, csv_path)
+    dropped.write.mode("overwrite").text(f"{out_dir}/dropped_lines")
+    return rows
