@@ -20,7 +20,8 @@ ROUTED_SCHEMA = "msg_id BIGINT, received_at TIMESTAMP, topic STRING, value STRIN
 
 def status_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        available_now: bool = True, kafka_servers: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       feed_glob: str = "status_feed.parquet") -> DataFrame:
     """Classify every message of the feed stream and publish plain posts
     (``Tweets`` <- screen name) and routed reposts (``Retweets`` <- original id).
 
@@ -50,7 +51,7 @@ def status_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None
         finally:
             classified.unpersist()
 
-    stream = read_feed_stream(spark, tables_dir, max_files_per_trigger)
+    stream = read_feed_stream(spark, tables_dir, max_files_per_trigger, feed_glob)
     writer = (stream.writeStream.foreachBatch(publish)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
     run(writer, available_now, "1 second")
@@ -76,7 +77,8 @@ def _window_keys(posts: DataFrame, sizes_minutes) -> DataFrame:
 def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             sizes_minutes=(1, 10), top_n: int = 100, interval: str = "30 seconds",
                             watermark: str | None = None, available_now: bool = True,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            feed_glob: str = "status_feed.parquet") -> DataFrame:
     """Count plain posts per author in tumbling 1- and 10-minute windows of
     arrival time, updating every ``interval``.
 
@@ -87,7 +89,7 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
     arrival is ever dropped; with one, state older than it is released.
     """
     out_dir = out_dir or job_dir(spark, "author_window_counts")
-    posts = S.plain_posts(S.decode(read_feed_stream(spark, tables_dir, max_files_per_trigger)))
+    posts = S.plain_posts(S.decode(read_feed_stream(spark, tables_dir, max_files_per_trigger, feed_glob)))
     if watermark:
         posts = posts.withWatermark("received_at", watermark)
     counts = (_window_keys(posts, sizes_minutes)
@@ -114,7 +116,8 @@ PROGRESS_SCHEMA = "lo BIGINT, hi BIGINT, batch_id BIGINT"
 
 def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        top_n: int = 10, report_n: int = 5, interval: str = "60 seconds",
-                       available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                       available_now: bool = True, max_files_per_trigger: int | None = None,
+                       feed_glob: str = "status_feed.parquet") -> DataFrame:
     """Running repost totals per tracked post with minute snapshots, a
     leaderboard every minute and the 15-minute top-posts report.
 
@@ -167,7 +170,7 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
         finally:
             totals.unpersist()
 
-    stream = read_feed_stream(spark, tables_dir, max_files_per_trigger)
+    stream = read_feed_stream(spark, tables_dir, max_files_per_trigger, feed_glob)
     writer = (stream.writeStream.foreachBatch(update)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
     run(writer, available_now, interval)
