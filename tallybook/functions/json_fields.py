@@ -7,7 +7,7 @@ which a schema-driven ``from_json`` cannot do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,16 @@ def parse_json(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text_col: str, name: str = "_v") -> DataFrame:
+    """Adds column ``name``: the VARIANT of ``text_col``, parsed once per row.
+
+    The parse sits in a one-element generator, which filters on values derived
+    from it cannot be pushed below; otherwise the optimizer would inline (and
+    re-run) the parse inside every pushed-down predicate.
+    """
+    return df.select("*", F.explode(F.array(parse_json(F.col(text_col)))).alias(name))
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` parsed and its top-level value is an object."""
     return parsed.isNotNull() & text.rlike(r"^\s*\{")

@@ -42,8 +42,7 @@ def _string_or_none(value):
     return value if isinstance(value, str) else None
 
 
-@F.pandas_udf(RECORD_FIELDS)
-def _record_fields(lines: pd.Series) -> pd.DataFrame:
+def _record_fields_batch(lines: pd.Series) -> pd.DataFrame:
     parsed, asins, titles = [], [], []
     for line in lines:
         record = decode_record(line)
@@ -53,6 +52,12 @@ def _record_fields(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"parsed": parsed, "asin": asins, "title": titles})
 
 
+# Marked non-deterministic only so that the optimizer evaluates it once per row:
+# a filter on its result is otherwise pushed below the projection by inlining,
+# which runs the Python decoder a second time.
+_record_fields = F.pandas_udf(_record_fields_batch, RECORD_FIELDS).asNondeterministic()
+
+
 def record_fields(line: Column) -> Column:
     """struct(parsed, asin, title): ``parsed`` tells whether the line is a dict
     literal or JSON object; ``asin`` and ``title`` are set only when they are

@@ -42,8 +42,7 @@ def decode(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
     :data:`DECODED_COLUMNS`.  Absent or null fields are null; ids are 64-bit.
     """
     text = F.col(payload_col)
-    return (feed
-            .withColumn("_v", J.parse_json(text))
+    return (J.with_parsed(feed, payload_col)
             .select(*feed.columns,
                     J.is_json_object(text, F.col("_v")).alias("is_object"),
                     J.typed(F.col("_v"), "$.id", "bigint").alias("status_id"),

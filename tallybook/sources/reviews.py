@@ -26,15 +26,14 @@ def check_reviews(lines: DataFrame, line_col: str = "line") -> DataFrame:
     or null), ``bad_rating`` (not a JSON number; integers are numbers).
     """
     text = F.col(line_col)
-    v = J.parse_json(text)
+    v = F.col("_v")
     asin_type = J.field_type(v, "$.asin")
     rating_type = J.field_type(v, "$.overall")
     reason = (F.when(~J.is_json_object(text, v), F.lit(NOT_JSON))
               .when(asin_type.isNull() | (asin_type != "STRING"), F.lit(NO_ASIN))
               .when(rating_type.isNull() | (rating_type == "VOID"), F.lit(NO_RATING))
               .when(~J.is_number_type(rating_type), F.lit(BAD_RATING)))
-    return (lines
-            .withColumn("_v", v)
+    return (J.with_parsed(lines, line_col)
             .withColumn("reason", reason)
             .withColumn("asin", F.when(F.col("reason").isNull(),
                                        J.typed(F.col("_v"), "$.asin", "string")))
