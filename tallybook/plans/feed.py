@@ -269,3 +269,246 @@ def producer_log_check_job(spark: SparkSession, tables_dir: str, out_dir: str |
     L.unnamed_post_lines(posts).select("line_id", "line").write.mode("overwrite").parquet(f"{out_dir}/unmatched")
     counts = L.author_line_counts(posts)
     return with_positions(counts, [F.col("screen_name").desc()]).select("screen_name", "n_lines", "position")
+
+
+# ---------------------------------------------------------------------------
+# Equivalent SQL (DuckDB dialect) with the default parameters; used by the
+# tests as an independent statement of the results.
+
+_DECODED_SQL = """
+WITH msgs AS (
+  SELECT msg_id, received_at, payload,
+         coalesce(json_valid(payload), false) AND json_type(payload) = 'OBJECT' AS is_object
+  FROM status_feed
+), decoded AS (
+  SELECT msg_id, received_at, payload, is_object,
+    CASE WHEN is_object THEN TRY_CAST(json_extract_string(payload, '$.id') AS BIGINT) END AS status_id,
+    CASE WHEN is_object THEN try_strptime(json_extract_string(payload, '$.created_at'),
+                                          '%a %b %d %H:%M:%S %z %Y') END AS created_at,
+    CASE WHEN is_object THEN coalesce(json_type(payload, '$.user'), 'NULL') <> 'NULL' ELSE false END AS has_user,
+    CASE WHEN is_object THEN TRY_CAST(json_extract_string(payload, '$.user.id') AS BIGINT) END AS user_id,
+    CASE WHEN is_object THEN json_extract_string(payload, '$.user.screen_name') END AS screen_name,
+    CASE WHEN is_object THEN TRY_CAST(json_extract_string(payload, '$.in_reply_to_status_id') AS BIGINT) END AS reply_to_status_id,
+    CASE WHEN is_object THEN TRY_CAST(json_extract_string(payload, '$.in_reply_to_user_id') AS BIGINT) END AS reply_to_user_id,
+    CASE WHEN is_object THEN coalesce(json_type(payload, '$.retweeted_status'), 'NULL') <> 'NULL' ELSE false END AS has_retweet,
+    CASE WHEN is_object THEN TRY_CAST(json_extract_string(payload, '$.retweeted_status.id') AS BIGINT) END AS retweeted_status_id,
+    CASE WHEN is_object THEN json_extract_string(payload, '$.retweeted_status.id_str') END AS retweeted_id_str,
+    CASE WHEN is_object THEN TRY_CAST(json_extract_string(payload, '$.retweeted_status.user.id') AS BIGINT) END AS retweeted_user_id,
+    CASE WHEN is_object THEN json_extract_string(payload, '$.text') END AS text,
+    CASE WHEN is_object THEN json_extract_string(payload, '$.extended_tweet.full_text') END AS full_text
+  FROM msgs
+), tracked AS (SELECT DISTINCT user_id FROM tracked_accounts
+), kinds AS (
+  SELECT d.*,
+    CASE WHEN NOT is_object THEN 'malformed'
+         WHEN NOT has_user THEN 'no_user'
+         WHEN coalesce(reply_to_status_id, 0) <> 0 THEN 'reply'
+         WHEN has_retweet AND user_id IN (SELECT user_id FROM tracked) THEN 'own_retweet'
+         WHEN has_retweet AND NOT coalesce(retweeted_user_id IN (SELECT user_id FROM tracked), false) THEN 'foreign_retweet'
+         WHEN has_retweet THEN 'retweet'
+         ELSE 'tweet' END AS kind
+  FROM decoded d
+), reposts AS (
+  SELECT msg_id, received_at, user_id, TRY_CAST(retweeted_id_str AS BIGINT) AS post_id
+  FROM kinds WHERE kind = 'retweet'
+), posts AS (
+  SELECT msg_id, received_at, created_at, screen_name FROM kinds WHERE kind = 'tweet'
+)
+"""
+
+
+def _bucket_sql(col: str, seconds: int) -> str:
+    return f"to_timestamp(floor(epoch_us({col}) / {seconds * 1_000_000}) * {seconds})"
+
+
+DECODE_STATUSES_SQL = _DECODED_SQL + """
+SELECT msg_id, received_at, status_id, created_at, user_id, screen_name, reply_to_status_id,
+       reply_to_user_id, retweeted_status_id, retweeted_user_id, text, full_text
+FROM decoded WHERE is_object
+"""
+
+STATUS_PAYLOAD_QUARANTINE_SQL = _DECODED_SQL + """
+SELECT msg_id, received_at, payload FROM msgs WHERE NOT is_object
+"""
+
+CLASSIFY_STATUSES_SQL = _DECODED_SQL + "SELECT msg_id, kind FROM kinds"
+
+ROUTED_MESSAGES_SQL = _DECODED_SQL + """
+SELECT msg_id, received_at,
+       CASE WHEN kind = 'tweet' THEN 'Tweets' ELSE 'Retweets' END AS topic,
+       CASE WHEN kind = 'tweet' THEN screen_name ELSE retweeted_id_str END AS value
+FROM kinds WHERE kind IN ('tweet', 'retweet')
+"""
+
+UNKNOWN_AUTHORS_SQL = _DECODED_SQL + """
+SELECT msg_id, user_id, screen_name FROM kinds
+WHERE kind = 'tweet' AND NOT coalesce(user_id IN (SELECT user_id FROM tracked), false)
+"""
+
+FOLLOW_TRACKED_SQL = _DECODED_SQL + """
+, flagged AS (
+  SELECT msg_id,
+    coalesce(user_id IN (SELECT user_id FROM tracked), false) AS by_author,
+    coalesce(reply_to_user_id IN (SELECT user_id FROM tracked), false) AS by_reply,
+    coalesce(retweeted_user_id IN (SELECT user_id FROM tracked), false) AS by_repost,
+    coalesce(lower(nullif(regexp_extract(text, '^@([\\p{L}\\p{Nd}_]+)', 1), ''))
+             IN (SELECT lower(screen_name) FROM tracked_accounts), false) AS by_mention
+  FROM decoded WHERE has_user)
+SELECT msg_id, CASE WHEN by_author THEN 'author' WHEN by_reply THEN 'reply'
+                    WHEN by_repost THEN 'repost' ELSE 'mention' END AS reason
+FROM flagged WHERE by_author OR by_reply OR by_repost OR by_mention
+"""
+
+TRACKED_SCREEN_NAMES_SQL = """
+SELECT user_id, screen_name,
+       CAST(row_number() OVER (ORDER BY screen_name, user_id) AS INT) AS position
+FROM (SELECT DISTINCT user_id, screen_name FROM tracked_accounts)
+"""
+
+DISTINCT_STATUSES_SQL = _DECODED_SQL + """
+SELECT status_id, arg_min(msg_id, (received_at, msg_id)) AS msg_id, min(received_at) AS received_at
+FROM decoded WHERE is_object AND status_id IS NOT NULL GROUP BY status_id
+"""
+
+STATUS_KIND_COUNTS_SQL = _DECODED_SQL + """
+SELECT date_trunc('hour', received_at) AS hour_start, kind, count(*) AS n_messages
+FROM kinds GROUP BY 1, 2
+"""
+
+LATE_STATUS_ARRIVALS_SQL = _DECODED_SQL + """
+SELECT msg_id, status_id, created_at, received_at,
+       (epoch_us(received_at) - epoch_us(created_at)) / 1000000.0 AS delay_seconds
+FROM decoded
+WHERE is_object AND status_id IS NOT NULL AND created_at IS NOT NULL
+  AND (epoch_us(received_at) - epoch_us(created_at)) / 1000000.0 > 60
+"""
+
+
+def _author_counts_sql(col: str, seconds: int, start: str = "window_start", end: str = "window_end") -> str:
+    return _DECODED_SQL + f"""
+SELECT {_bucket_sql(col, seconds)} AS {start},
+       {_bucket_sql(col, seconds)} + INTERVAL {seconds} SECOND AS {end},
+       screen_name, count(*) AS n_posts
+FROM posts WHERE {col} IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+AUTHOR_COUNTS_1MIN_SQL = _author_counts_sql("received_at", 60)
+AUTHOR_COUNTS_10MIN_SQL = _author_counts_sql("received_at", 600)
+AUTHOR_COUNTS_PER_BATCH_SQL = _author_counts_sql("received_at", 30, "batch_start", "batch_end")
+AUTHOR_COUNTS_EVENT_TIME_SQL = _author_counts_sql("created_at", 60)
+
+AUTHOR_COUNTS_SLIDING_SQL = _DECODED_SQL + f"""
+, sizes(window_minutes) AS (VALUES (1), (10))
+, spread AS (
+  SELECT s.window_minutes, p.screen_name,
+         {_bucket_sql('p.received_at', 30)} - INTERVAL 30 SECOND * k.k AS window_start
+  FROM posts p CROSS JOIN sizes s,
+       LATERAL (SELECT unnest(generate_series(0, s.window_minutes * 2 - 1)) AS k) k)
+SELECT CAST(window_minutes AS INT) AS window_minutes, window_start,
+       window_start + INTERVAL 1 MINUTE * window_minutes AS window_end, screen_name, count(*) AS n_posts
+FROM spread GROUP BY 1, 2, 3, 4
+"""
+
+RANKED_AUTHOR_COUNTS_SQL = _DECODED_SQL + f"""
+, counts AS (SELECT {_bucket_sql('received_at', 60)} AS window_start, screen_name, count(*) AS n_posts
+             FROM posts GROUP BY 1, 2)
+SELECT window_start, rank, screen_name, n_posts FROM (
+  SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n_posts DESC, screen_name) AS INT) AS rank,
+         screen_name, n_posts FROM counts)
+WHERE rank <= 100
+"""
+
+REPOST_COUNTS_PER_BATCH_SQL = _DECODED_SQL + f"""
+SELECT {_bucket_sql('received_at', 60)} AS batch_start,
+       {_bucket_sql('received_at', 60)} + INTERVAL 60 SECOND AS batch_end, post_id, count(*) AS n_reposts
+FROM reposts GROUP BY 1, 2, 3
+"""
+
+REPOST_WINDOW_COUNTS_SQL = _DECODED_SQL + f"""
+SELECT {_bucket_sql('received_at', 900)} AS window_start,
+       {_bucket_sql('received_at', 900)} + INTERVAL 15 MINUTE AS window_end, post_id, count(*) AS n_reposts
+FROM reposts GROUP BY 1, 2, 3
+"""
+
+_TOTALS_SQL = _DECODED_SQL + f"""
+, bounds AS (SELECT date_trunc('minute', min(received_at)) + INTERVAL 1 MINUTE AS first_tick,
+                    date_trunc('minute', max(received_at)) + INTERVAL 1 MINUTE AS last_tick
+             FROM status_feed)
+, ticks AS (SELECT unnest(generate_series(first_tick, last_tick, INTERVAL 1 MINUTE)) AS snapshot_at FROM bounds)
+, totals AS (SELECT t.snapshot_at, r.post_id, count(*) AS total
+             FROM ticks t JOIN reposts r ON r.received_at < t.snapshot_at GROUP BY 1, 2)
+, maxima AS (SELECT {_bucket_sql("snapshot_at - INTERVAL 1 MINUTE", 900)} AS window_start, post_id,
+                    max(total) AS max_total FROM totals GROUP BY 1, 2)
+"""
+
+REPOST_RUNNING_TOTALS_SQL = _TOTALS_SQL + "SELECT snapshot_at, post_id, total FROM totals"
+
+REPOST_LEADERBOARD_SQL = _TOTALS_SQL + """
+SELECT snapshot_at, rank, post_id, total FROM (
+  SELECT snapshot_at, CAST(row_number() OVER (PARTITION BY snapshot_at ORDER BY total DESC, post_id) AS INT) AS rank,
+         post_id, total FROM totals)
+WHERE rank <= 10
+"""
+
+REPOST_WINDOW_MAX_SQL = _TOTALS_SQL + """
+SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end, post_id, max_total FROM maxima
+"""
+
+TOP_POSTS_REPORT_SQL = _TOTALS_SQL + """
+, ranked AS (
+  SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY max_total DESC, post_id) AS INT) AS rank,
+         post_id, max_total FROM maxima)
+SELECT r.window_start, r.window_start + INTERVAL 15 MINUTE AS window_end, r.rank, r.post_id,
+       r.max_total AS total, a.screen_name, coalesce(a.full_text, a.text) AS text, a.post_id IS NULL AS deleted
+FROM ranked r LEFT JOIN post_archive a ON a.post_id = r.post_id
+WHERE r.rank <= 5
+"""
+
+APPROX_TOP_REPOSTED_POSTS_SQL = _DECODED_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY est_total DESC, post_id) AS INT) AS rank, post_id, est_total
+FROM (SELECT post_id, count(*) AS est_total FROM reposts GROUP BY post_id)
+ORDER BY est_total DESC, post_id LIMIT 10
+"""
+
+_LOG_SQL = """
+WITH posts AS (
+  SELECT line_id, line, regexp_matches(line, '@.*\\[') AS has_name,
+         regexp_extract(line, '^[^@]*@(.*)\\[', 1) AS screen_name
+  FROM producer_log WHERE regexp_matches(line, 'tweet from|tweet #[0-9]+ from'))
+"""
+
+PRODUCER_LOG_UNMATCHED_SQL = _LOG_SQL + "SELECT line_id, line FROM posts WHERE NOT has_name"
+
+PRODUCER_LOG_CHECK_SQL = _LOG_SQL + """
+SELECT screen_name, n_lines, CAST(row_number() OVER (ORDER BY screen_name DESC) AS INT) AS position
+FROM (SELECT screen_name, count(*) AS n_lines FROM posts WHERE has_name GROUP BY screen_name)
+"""
+
+ORACLES = {
+    "decode_statuses": DECODE_STATUSES_SQL,
+    "status_payload_quarantine": STATUS_PAYLOAD_QUARANTINE_SQL,
+    "classify_statuses": CLASSIFY_STATUSES_SQL,
+    "routed_messages": ROUTED_MESSAGES_SQL,
+    "unknown_authors": UNKNOWN_AUTHORS_SQL,
+    "follow_tracked": FOLLOW_TRACKED_SQL,
+    "tracked_screen_names": TRACKED_SCREEN_NAMES_SQL,
+    "distinct_statuses": DISTINCT_STATUSES_SQL,
+    "status_kind_counts": STATUS_KIND_COUNTS_SQL,
+    "late_status_arrivals": LATE_STATUS_ARRIVALS_SQL,
+    "author_counts_1min": AUTHOR_COUNTS_1MIN_SQL,
+    "author_counts_10min": AUTHOR_COUNTS_10MIN_SQL,
+    "author_counts_per_batch": AUTHOR_COUNTS_PER_BATCH_SQL,
+    "author_counts_event_time": AUTHOR_COUNTS_EVENT_TIME_SQL,
+    "author_counts_sliding": AUTHOR_COUNTS_SLIDING_SQL,
+    "ranked_author_counts": RANKED_AUTHOR_COUNTS_SQL,
+    "repost_counts_per_batch": REPOST_COUNTS_PER_BATCH_SQL,
+    "repost_window_counts": REPOST_WINDOW_COUNTS_SQL,
+    "repost_running_totals": REPOST_RUNNING_TOTALS_SQL,
+    "repost_leaderboard": REPOST_LEADERBOARD_SQL,
+    "repost_window_max": REPOST_WINDOW_MAX_SQL,
+    "top_posts_report": TOP_POSTS_REPORT_SQL,
+    "approx_top_reposted_posts": APPROX_TOP_REPOSTED_POSTS_SQL,
+    "producer_log_unmatched": PRODUCER_LOG_UNMATCHED_SQL,
+    "producer_log_check_job": PRODUCER_LOG_CHECK_SQL,
+}
