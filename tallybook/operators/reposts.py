@@ -43,21 +43,22 @@ def minute_increments(reposts: DataFrame, ts: str = "received_at") -> DataFrame:
 
 def _dense_running_sum(increments: DataFrame, step_col: str, last_step: int, step: str,
                        total_col: str) -> DataFrame:
-    """Per post, one row per step from its first increment up to ``last_step``,
-    with the running sum of increments in ``total_col``."""
-    firsts = increments.groupBy("post_id").agg(F.min(step_col).alias("_first"))
-    grid = firsts.select(
-        "post_id",
-        F.explode(F.sequence(F.col("_first"), F.timestamp_seconds(F.lit(last_step)),
-                             F.expr(f"INTERVAL {step}"))).alias(step_col),
-        F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("_grid"))
-    steps = increments.select("post_id", step_col, "n", F.lit(False).alias("_grid"))
-    w = (Window.partitionBy("post_id").orderBy(step_col)
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return (grid.unionByName(steps)
-            .withColumn(total_col, F.sum("n").over(w))
-            .where(F.col("_grid"))
-            .select(step_col, "post_id", total_col))
+    """Per post, one row per step from its first increment up to ``last_step``
+    (epoch seconds), with the running sum of increments in ``total_col``.
+
+    ``increments`` holds at most one row per (post_id, step).  One window over
+    them gives each row its running total and the next row's step; the row is
+    then expanded to every step until that next one, so the input is read once
+    and only the (small) increments are sorted.
+    """
+    interval = F.expr(f"INTERVAL {step}")
+    w = Window.partitionBy("post_id").orderBy(step_col)
+    running = (increments
+               .withColumn(total_col, F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+               .withColumn("_next", F.lead(step_col).over(w)))
+    until = F.coalesce(F.col("_next") - interval, F.timestamp_seconds(F.lit(last_step)))
+    return running.select(F.explode(F.sequence(F.col(step_col), until, interval)).alias(step_col),
+                          "post_id", F.col(total_col).cast("bigint").alias(total_col))
 
 
 def running_totals(reposts: DataFrame, last_tick: int, ts: str = "received_at") -> DataFrame:

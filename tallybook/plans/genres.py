@@ -85,14 +85,15 @@ def _as_report(df: DataFrame, report: str) -> DataFrame:
 
 
 def genre_reports(spark: SparkSession, tables_dir: str, genres: Sequence[str] = DEFAULT_GENRES,
-                  n: int = 10, min_ratings: int = 10) -> dict[str, DataFrame]:
+                  n: int = 10, min_ratings: int = 10, stats: DataFrame | None = None) -> dict[str, DataFrame]:
     """The five reports over one reading of the inputs, keyed by report name.
 
-    All rankings share one per-film aggregate; within a single plan Spark reuses
-    its shuffle rather than recomputing it per report.
+    All rankings share one per-film aggregate (``stats``, computed here when
+    not given); within a single plan Spark reuses its shuffle.
     """
     movies = _movies(spark, tables_dir)
-    stats = G.film_stats(movies, _ratings(spark, tables_dir))
+    if stats is None:
+        stats = G.film_stats(movies, _ratings(spark, tables_dir))
     return {
         "films_per_genre": G.count_films_per_genre(movies, genres),
         "most_rated": G.most_rated(stats, genres, n),
@@ -107,12 +108,16 @@ def genre_report_job(spark: SparkSession, tables_dir: str, genres: Sequence[str]
     """Films per genre plus the most, least, best and worst rated n films of
     each requested genre.
 
-    Each report is written on its own, sorted by genre and rank, under
+    The ratings are aggregated once into per-film statistics, written under
+    ``out_dir/film_stats`` (one row per film) and ranked from there.  Each
+    report is written on its own, sorted by genre and rank, under
     ``out_dir/<report>``; the union of all five (with a ``report`` column) is
     returned.
     """
     out_dir = out_dir or job_dir(spark, "genre_report")
-    reports = genre_reports(spark, tables_dir, genres, n, min_ratings)
+    _stats(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/film_stats")
+    stats = spark.read.parquet(f"{out_dir}/film_stats")
+    reports = genre_reports(spark, tables_dir, genres, n, min_ratings, stats)
     for name, df in reports.items():
         order = ["genre"] if name == "films_per_genre" else ["genre", "rank"]
         _as_report(df, name).orderBy(*order).write.mode("overwrite").parquet(f"{out_dir}/{name}")

@@ -35,11 +35,12 @@ def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -
 
 
 def read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
-    """All micro-batch outputs under ``base`` (empty when none were written)."""
+    """All micro-batch outputs under ``base`` with their ``batch_id`` (empty
+    when none were written); ``schema`` includes ``batch_id BIGINT``."""
     local = base.removeprefix("file:")
     if "://" not in base and not os.path.isdir(local):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(base).drop("batch_id")
+    return spark.read.schema(schema).parquet(base)
 
 
 def run(writer, available_now: bool, interval: str):

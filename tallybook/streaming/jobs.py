@@ -1,11 +1,14 @@
 """The three feed jobs as streams: routing, author window counts and the repost
-counter.  Each returns its final result as a DataFrame once a replay finishes.
+counter.  With ``available_now=True`` each replays what is there and returns its
+final result as a DataFrame; otherwise it starts the stream on its trigger
+interval and returns the running :class:`StreamingQuery`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.operators import reposts as R
 from tallybook.operators import statuses as S
@@ -21,7 +24,7 @@ ROUTED_SCHEMA = "msg_id BIGINT, received_at TIMESTAMP, topic STRING, value STRIN
 def status_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        available_now: bool = True, kafka_servers: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       feed_glob: str = "status_feed.parquet") -> DataFrame:
+                       feed_glob: str = "status_feed.parquet") -> DataFrame | StreamingQuery:
     """Classify every message of the feed stream and publish plain posts
     (``Tweets`` <- screen name) and routed reposts (``Retweets`` <- original id).
 
@@ -54,7 +57,9 @@ def status_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     stream = read_feed_stream(spark, tables_dir, max_files_per_trigger, feed_glob)
     writer = (stream.writeStream.foreachBatch(publish)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
-    run(writer, available_now, "1 second")
+    query = run(writer, available_now, "1 second")
+    if not available_now:
+        return query
     return read_batches(spark, f"{out_dir}/topics", ROUTED_SCHEMA).drop("batch_id")
 
 
@@ -78,7 +83,7 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
                             sizes_minutes=(1, 10), top_n: int = 100, interval: str = "30 seconds",
                             watermark: str | None = None, available_now: bool = True,
                             max_files_per_trigger: int | None = None,
-                            feed_glob: str = "status_feed.parquet") -> DataFrame:
+                            feed_glob: str = "status_feed.parquet") -> DataFrame | StreamingQuery:
     """Count plain posts per author in tumbling 1- and 10-minute windows of
     arrival time, updating every ``interval``.
 
@@ -104,7 +109,9 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(emit)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
-    run(writer, available_now, interval)
+    query = run(writer, available_now, interval)
+    if not available_now:
+        return query
     updates = read_batches(spark, f"{out_dir}/updates", COUNTS_SCHEMA)
     return (updates.groupBy("window_minutes", "window_start", "window_end", "screen_name")
             .agg(F.max("n_posts").alias("n_posts")))
@@ -112,75 +119,94 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 INCREMENTS_SCHEMA = "post_id BIGINT, tick TIMESTAMP, n BIGINT, batch_id BIGINT"
 PROGRESS_SCHEMA = "lo BIGINT, hi BIGINT, batch_id BIGINT"
+STATE_SCHEMA = "post_id BIGINT, total BIGINT, batch_id BIGINT"
 
 
 def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        top_n: int = 10, report_n: int = 5, interval: str = "60 seconds",
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       feed_glob: str = "status_feed.parquet") -> DataFrame:
+                       feed_glob: str = "status_feed.parquet") -> DataFrame | StreamingQuery:
     """Running repost totals per tracked post with minute snapshots, a
     leaderboard every minute and the 15-minute top-posts report.
 
-    Per micro-batch the routed reposts are reduced to per-(post, minute)
-    increments under ``out_dir/increments`` and the batch's arrival span under
-    ``out_dir/progress``; both replace their own folder on a retry.  The totals
-    of every tick the batch completes are then written as one snapshot folder
-    per tick under ``out_dir/snapshots`` (posts without new reposts included,
-    empty minutes too) and the top ``top_n`` per tick under
-    ``out_dir/leaderboard``.  The report, with authors and texts from
-    ``post_archive`` and deleted posts flagged, is returned at the end.
+    Per micro-batch: the routed reposts are reduced to per-(post, minute)
+    increments (``out_dir/increments``) and the batch's arrival span is noted
+    (``out_dir/progress``).  The totals of every tick the batch completes are
+    the previous batch's per-post totals (``out_dir/state``) plus this batch's
+    increments, so a batch costs the number of posts plus its own rows, never
+    the whole history.  They are written under ``out_dir/snapshots`` (one
+    ``snapshot_at`` per tick with every post's total; an empty minute is a row
+    with a null post) with the top ``top_n`` per tick under
+    ``out_dir/leaderboard``.  Every output sits in a folder named by the batch
+    id and is replaced when the batch is retried.  The report, with authors and
+    texts from ``post_archive`` and deleted posts flagged, is returned at the end.
     """
     out_dir = out_dir or job_dir(spark, "repost_counter")
     tracked_ids = S.member_ids(tracked_table(spark, tables_dir))
     archive = load_table(spark, tables_dir, "post_archive").select("post_id", "screen_name", "text", "full_text")
 
-    def ticks_done(upto_batch: int | None) -> tuple[int, int] | None:
-        progress = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out_dir}/progress")
-        if upto_batch is not None:
-            progress = progress.where(F.col("batch_id") <= upto_batch)
+    def span_through(batch_id: int | None) -> tuple[int, int] | None:
+        """First and last arrival minute (epoch seconds) of batches up to
+        ``batch_id`` (all batches for None)."""
+        progress = read_batches(spark, f"{out_dir}/progress", PROGRESS_SCHEMA)
+        if batch_id is not None:
+            progress = progress.where(F.col("batch_id") <= batch_id)
         row = progress.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
         return None if row["lo"] is None else (row["lo"], row["hi"])
 
+    def previous_state(batch_id: int) -> DataFrame:
+        return (read_batches(spark, f"{out_dir}/state", STATE_SCHEMA)
+                .where(F.col("batch_id") == batch_id - 1).select("post_id", "total"))
+
     def update(batch: DataFrame, batch_id: int) -> None:
         reposts = S.routed_reposts(S.classify(S.with_tracking(S.decode(batch), tracked_ids)))
         write_batch(R.minute_increments(reposts), f"{out_dir}/increments", batch_id)
         span = batch.agg(F.unix_seconds(F.date_trunc("minute", F.min("received_at"))).alias("lo"),
                          F.unix_seconds(F.date_trunc("minute", F.max("received_at"))).alias("hi"))
         write_batch(span.where(F.col("lo").isNotNull()), f"{out_dir}/progress", batch_id)
-        now = ticks_done(batch_id)
-        if now is None:
-            return
-        before = ticks_done(batch_id - 1) if batch_id > 0 else None
-        first_new = (before[1] + 60 + 60) if before else now[0] + 60
-        last_new = now[1] + 60
-        if last_new < first_new:
+        incs = (spark.read.schema(INCREMENTS_SCHEMA).parquet(f"{out_dir}/increments/batch_id={batch_id}")
+                .select("post_id", "tick", "n"))
+        prior = previous_state(batch_id)
+        now = span_through(batch_id)
+        before = span_through(batch_id - 1) if batch_id > 0 else None
+        first_new = (before[1] + 120) if before else (now[0] + 60 if now else None)
+        last_new = now[1] + 60 if now else None
+        if now is None or last_new < first_new:
+            # No tick completes: carry the increments into the state.
+            carried = (prior.unionByName(incs.select("post_id", F.col("n").alias("total")))
+                       .groupBy("post_id").agg(F.sum("total").cast("bigint").alias("total")))
+            write_batch(carried, f"{out_dir}/state", batch_id)
             return
-        incs = read_batches(spark, f"{out_dir}/increments", INCREMENTS_SCHEMA).where(F.col("batch_id") <= batch_id)
-        incs = incs.groupBy("post_id", "tick").agg(F.sum("n").alias("n"))
-        totals = (R._dense_running_sum(incs, "tick", last_new, "1 MINUTE", "total")
-                  .where(F.col("tick") >= F.timestamp_seconds(F.lit(first_new)))
-                  .withColumnRenamed("tick", "snapshot_at"))
-        totals = totals.persist()
+        start = F.timestamp_seconds(F.lit(first_new))
+        # Earlier totals and any increment before the first new tick count from it.
+        combined = (prior.select("post_id", start.alias("tick"), F.col("total").alias("n"))
+                    .unionByName(incs.withColumn("tick", F.greatest("tick", start)))
+                    .groupBy("post_id", "tick").agg(F.sum("n").alias("n")))
+        totals = (R._dense_running_sum(combined, "tick", last_new, "1 MINUTE", "total")
+                  .withColumnRenamed("tick", "snapshot_at").persist())
         try:
-            ticks = spark.range(first_new, last_new + 60, 60).select(
-                F.timestamp_seconds("id").alias("snapshot_at"))
+            ticks = spark.range(first_new, last_new + 60, 60).select(F.timestamp_seconds("id").alias("snapshot_at"))
             write_batch(ticks.join(totals, "snapshot_at", "left").sortWithinPartitions("snapshot_at"),
                         f"{out_dir}/snapshots", batch_id)
             write_batch(R.leaderboard(totals, top_n), f"{out_dir}/leaderboard", batch_id)
+            write_batch(totals.where(F.col("snapshot_at") == F.timestamp_seconds(F.lit(last_new)))
+                        .select("post_id", "total"), f"{out_dir}/state", batch_id)
         finally:
             totals.unpersist()
 
     stream = read_feed_stream(spark, tables_dir, max_files_per_trigger, feed_glob)
     writer = (stream.writeStream.foreachBatch(update)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
-    run(writer, available_now, interval)
-    bounds = ticks_done(None)
+    query = run(writer, available_now, interval)
+    if not available_now:
+        return query
+    bounds = span_through(None)
     if bounds is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, rank int, "
                                          "post_id bigint, total bigint, screen_name string, text string, "
                                          "deleted boolean")
     last_tick = bounds[1] + 60
-    incs = read_batches(spark, f"{out_dir}/increments", INCREMENTS_SCHEMA)
+    incs = read_batches(spark, f"{out_dir}/increments", INCREMENTS_SCHEMA).drop("batch_id")
     # Each increment stands for n reposts that first count at its tick; their
     # 15-minute window is that of the minute before the tick.
     counted = incs.select("post_id", (F.col("tick") - F.expr("INTERVAL 1 MINUTE")).alias("received_at"), "n")
