@@ -28,8 +28,10 @@ def status_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Classify every message of the feed stream and publish plain posts
     (``Tweets`` <- screen name) and routed reposts (``Retweets`` <- original id).
 
-    Per micro-batch: routed rows go to ``out_dir/topics`` (or, with
-    ``kafka_servers``, to Kafka topics as UTF-8 values), plain posts by
+    Per micro-batch: each routed value is published as a UTF-8 text line
+    under ``out_dir/published/.../topic=<topic>`` (and, with ``kafka_servers``,
+    to the Kafka topic of that name), the routed rows are kept with their
+    message ids under ``out_dir/topics``, plain posts by
     untracked authors to ``out_dir/unknown_authors``, every other message with
     its kind to ``out_dir/dropped`` and malformed payloads to
     ``out_dir/malformed``.  Progress is checkpointed under ``out_dir/_checkpoint``.
@@ -45,6 +47,8 @@ def status_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                 (routed.select("topic", F.encode("value", "UTF-8").alias("value"))
                  .write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).save())
             write_batch(routed, f"{out_dir}/topics", batch_id)
+            (routed.select("topic", "value").write.mode("overwrite").partitionBy("topic")
+             .option("encoding", "UTF-8").text(f"{out_dir}/published/batch_id={batch_id}"))
             write_batch(S.unknown_authors(classified).select("msg_id", "user_id", "screen_name"),
                         f"{out_dir}/unknown_authors", batch_id)
             write_batch(classified.where(~F.col("kind").isin(S.TWEET, S.RETWEET))

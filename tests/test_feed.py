@@ -181,3 +181,17 @@ def test_log_lines_parsing(spark):
     posts = L.post_lines(spark.createDataFrame(lines, "line_id long, line string"))
     got = {r.line_id: r.screen_name for r in posts.collect()}
     assert got == {1: "alpha", 2: "alpha", 3: None, 5: "we[ird"}
+
+
+def test_distinct_reposter_estimates_within_bounds(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    est = FP.approx_distinct_reposters(spark, mid_dir)
+    reposts = FP._routed_reposts(spark, mid_dir)
+    exact = (reposts.groupBy(F.window("received_at", "15 minutes").start.alias("window_start"), "post_id")
+             .agg(F.countDistinct("user_id").alias("exact")))
+    rows = est.join(exact, ["window_start", "post_id"], "full").collect()
+    assert rows and all(r.n_reposters is not None and r.exact is not None for r in rows)
+    within5 = sum(abs(r.n_reposters - r.exact) <= 0.05 * r.exact + 1 for r in rows)
+    assert within5 >= 0.95 * len(rows)
+    assert all(abs(r.n_reposters - r.exact) <= 0.15 * r.exact + 1 for r in rows)
