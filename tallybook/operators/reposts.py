@@ -41,7 +41,7 @@ def minute_increments(reposts: DataFrame, ts: str = "received_at") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _dense_running_sum(increments: DataFrame, step_col: str, last_step: int, step: str,
+def dense_running_sum(increments: DataFrame, step_col: str, last_step: int, step: str,
                        total_col: str) -> DataFrame:
     """Per post, one row per step from its first increment up to ``last_step``
     (epoch seconds), with the running sum of increments in ``total_col``.
@@ -66,7 +66,7 @@ def running_totals(reposts: DataFrame, last_tick: int, ts: str = "received_at")
     to ``last_tick`` (epoch seconds); idle posts keep their row and totals never
     fall."""
     incs = minute_increments(reposts, ts)
-    return (_dense_running_sum(incs, "tick", last_tick, "1 MINUTE", "total")
+    return (dense_running_sum(incs, "tick", last_tick, "1 MINUTE", "total")
             .withColumnRenamed("tick", "snapshot_at")
             .select("snapshot_at", "post_id", "total"))
 
@@ -93,7 +93,7 @@ def window_max(reposts: DataFrame, last_tick: int, ts: str = "received_at",
                   .agg(weight.cast("bigint").alias("n")))
     span = minutes * 60
     last_start = (last_tick - 60) // span * span
-    return (_dense_running_sum(per_window, "window_start", last_start, f"{minutes} MINUTES", "max_total")
+    return (dense_running_sum(per_window, "window_start", last_start, f"{minutes} MINUTES", "max_total")
             .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES"))
             .select("window_start", "window_end", "post_id", "max_total"))
 

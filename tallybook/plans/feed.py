@@ -39,11 +39,13 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classified_feed(feed_table(spark, tables_dir), tracked_table(spark, tables_dir))
 
 
-def _routed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def routed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded plain posts of the feed (routed whoever the author is)."""
     return S.plain_posts(S.decode(feed_table(spark, tables_dir)))
 
 
-def _routed_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def routed_reposts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded reposts of tracked accounts' posts by untracked users."""
     return S.routed_reposts(_classified(spark, tables_dir))
 
 
@@ -122,14 +124,14 @@ def routed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def author_counts_per_batch(spark: SparkSession, tables_dir: str, seconds: int = 30) -> DataFrame:
     """Plain posts per author in each ``seconds`` batch interval of arrival."""
-    return W.tumbling_counts(_routed_posts(spark, tables_dir), "received_at", "screen_name",
+    return W.tumbling_counts(routed_posts(spark, tables_dir), "received_at", "screen_name",
                              seconds, "n_posts", start_name="batch_start", end_name="batch_end")
 
 
 def author_counts(spark: SparkSession, tables_dir: str, minutes: int = 1,
                   offset_minutes: int = 0) -> DataFrame:
     """Plain posts per author in tumbling windows of ``minutes`` of arrival."""
-    return W.tumbling_counts(_routed_posts(spark, tables_dir), "received_at", "screen_name",
+    return W.tumbling_counts(routed_posts(spark, tables_dir), "received_at", "screen_name",
                              minutes * 60, "n_posts", offset_seconds=offset_minutes * 60)
 
 
@@ -144,7 +146,7 @@ def author_counts_10min(spark: SparkSession, tables_dir: str, offset_minutes: in
 def author_counts_sliding(spark: SparkSession, tables_dir: str,
                           sizes_minutes: Sequence[int] = (1, 10), slide_seconds: int = 30) -> DataFrame:
     """Plain posts per author over the last 1 and 10 minutes, every 30 seconds."""
-    posts = _routed_posts(spark, tables_dir)
+    posts = routed_posts(spark, tables_dir)
     parts = [W.sliding_counts(posts, "received_at", "screen_name", m * 60, slide_seconds, "n_posts")
              .select(F.lit(m).cast("int").alias("window_minutes"), "*") for m in sizes_minutes]
     out = parts[0]
@@ -162,7 +164,7 @@ def ranked_author_counts(spark: SparkSession, tables_dir: str, n: int = 100) ->
 
 def author_counts_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain posts per author in 1-minute windows of creation time."""
-    posts = _routed_posts(spark, tables_dir).where(F.col("created_at").isNotNull())
+    posts = routed_posts(spark, tables_dir).where(F.col("created_at").isNotNull())
     return W.tumbling_counts(posts, "created_at", "screen_name", 60, "n_posts")
 
 
@@ -183,13 +185,13 @@ def author_window_counts(posts: DataFrame, sizes_minutes: Sequence[int] = (1, 10
 
 def repost_counts_per_batch(spark: SparkSession, tables_dir: str, seconds: int = 60) -> DataFrame:
     """Routed reposts per original post in each ``seconds`` batch of arrival."""
-    return W.tumbling_counts(_routed_reposts(spark, tables_dir), "received_at", "post_id", seconds,
+    return W.tumbling_counts(routed_reposts(spark, tables_dir), "received_at", "post_id", seconds,
                              "n_reposts", start_name="batch_start", end_name="batch_end")
 
 
 def repost_window_counts(spark: SparkSession, tables_dir: str, minutes: int = 15) -> DataFrame:
     """Routed reposts per post within each window, counted afresh."""
-    return W.tumbling_counts(_routed_reposts(spark, tables_dir), "received_at", "post_id",
+    return W.tumbling_counts(routed_reposts(spark, tables_dir), "received_at", "post_id",
                              minutes * 60, "n_reposts")
 
 
@@ -240,12 +242,12 @@ def top_posts_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
 
 def approx_distinct_reposters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct reposting accounts per post and 15-minute window."""
-    return R.distinct_reposters(_routed_reposts(spark, tables_dir))
+    return R.distinct_reposters(routed_reposts(spark, tables_dir))
 
 
 def approx_top_reposted_posts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most reposted tracked posts over the whole feed."""
-    return R.most_reposted(_routed_reposts(spark, tables_dir), k)
+    return R.most_reposted(routed_reposts(spark, tables_dir), k)
 
 
 # ---------------------------------------------------------------------------

@@ -50,3 +50,21 @@ def run(writer, available_now: bool, interval: str):
         query.awaitTermination()
         return query
     return writer.trigger(processingTime=interval).start()
+
+
+def read_topic_stream(spark: SparkSession, published_dir: str, topic: str,
+                      kafka_servers: str | None = None) -> DataFrame:
+    """Messages of one routed topic as a stream of ``value`` strings.
+
+    Reads the per-topic text files the routing job publishes under
+    ``published_dir``, or, with ``kafka_servers``, the Kafka topic itself
+    (message values decoded as UTF-8).
+    """
+    if kafka_servers:
+        return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+                .option("subscribe", topic).load()
+                .select(F.col("value").cast("string").alias("value"), F.col("timestamp").alias("ts")))
+    return (spark.readStream.option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.txt").text(published_dir)
+            .where(F.input_file_name().contains(f"/topic={topic}/"))
+            .select("value"))

@@ -186,7 +186,7 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
         combined = (prior.select("post_id", start.alias("tick"), F.col("total").alias("n"))
                     .unionByName(incs.withColumn("tick", F.greatest("tick", start)))
                     .groupBy("post_id", "tick").agg(F.sum("n").alias("n")))
-        totals = (R._dense_running_sum(combined, "tick", last_new, "1 MINUTE", "total")
+        totals = (R.dense_running_sum(combined, "tick", last_new, "1 MINUTE", "total")
                   .withColumnRenamed("tick", "snapshot_at").persist())
         try:
             ticks = spark.range(first_new, last_new + 60, 60).select(F.timestamp_seconds("id").alias("snapshot_at"))

@@ -187,7 +187,7 @@ def test_distinct_reposter_estimates_within_bounds(spark, mid_dir):
     from pyspark.sql import functions as F
 
     est = FP.approx_distinct_reposters(spark, mid_dir)
-    reposts = FP._routed_reposts(spark, mid_dir)
+    reposts = FP.routed_reposts(spark, mid_dir)
     exact = (reposts.groupBy(F.window("received_at", "15 minutes").start.alias("window_start"), "post_id")
              .agg(F.countDistinct("user_id").alias("exact")))
     rows = est.join(exact, ["window_start", "post_id"], "full").collect()

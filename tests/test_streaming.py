@@ -47,10 +47,24 @@ def test_jobs_resume_after_restart(spark, small_dir):
     routed, counts, report = run_all()
 
     _same(routed, FP.routed_messages(spark, small_dir))
-    batch_counts = FP.author_window_counts(FP._routed_posts(spark, small_dir))
+    batch_counts = FP.author_window_counts(FP.routed_posts(spark, small_dir))
     _same(counts.select(*batch_counts.columns), batch_counts)
     _same(report, FP.top_posts_report(spark, small_dir))
     assert len([d for d in os.listdir(f"{outs['route']}/topics") if d.startswith("batch_id=")]) == 2
     snapshots = (spark.read.parquet(f"{outs['reposts']}/snapshots").where(F.col("post_id").isNotNull())
                  .select("snapshot_at", "post_id", "total"))
     _same(snapshots, FP.repost_running_totals(spark, small_dir))
+
+
+def test_published_topic_reads_back_as_stream(spark, small_dir):
+    from tallybook.streaming.feed_stream import read_topic_stream
+
+    out = tempfile.mkdtemp(prefix="route-")
+    routed = SJ.status_routing_job(spark, small_dir, out_dir=out)
+    for topic in ("Tweets", "Retweets"):
+        name = f"topic_{topic.lower()}"
+        query = (read_topic_stream(spark, f"{out}/published", topic).writeStream.format("memory")
+                 .queryName(name).trigger(availableNow=True).start())
+        query.awaitTermination()
+        got = sorted(r.value for r in spark.sql(f"SELECT value FROM {name}").collect())
+        assert got == sorted(r.value for r in routed.where(F.col("topic") == topic).collect())
