@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.operators.windows import top_n_per_window
+from tallybook.session import shared_dir
 
 WINDOW_MINUTES = 15
 
@@ -42,14 +43,15 @@ def minute_increments(reposts: DataFrame, ts: str = "received_at") -> DataFrame:
 
 
 def dense_running_sum(increments: DataFrame, step_col: str, last_step: int, step: str,
-                       total_col: str) -> DataFrame:
+                      total_col: str, stop_col: str | None = None) -> DataFrame:
     """Per post, one row per step from its first increment up to ``last_step``
     (epoch seconds), with the running sum of increments in ``total_col``.
 
     ``increments`` holds at most one row per (post_id, step).  One window over
     them gives each row its running total and the next row's step; the row is
     then expanded to every step until that next one, so the input is read once
-    and only the (small) increments are sorted.
+    and only the (small) increments are sorted.  With ``stop_col`` (a
+    per-post timestamp on the increments) no step after it is produced.
     """
     interval = F.expr(f"INTERVAL {step}")
     w = Window.partitionBy("post_id").orderBy(step_col)
@@ -57,6 +59,9 @@ def dense_running_sum(increments: DataFrame, step_col: str, last_step: int, step
                .withColumn(total_col, F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                .withColumn("_next", F.lead(step_col).over(w)))
     until = F.coalesce(F.col("_next") - interval, F.timestamp_seconds(F.lit(last_step)))
+    if stop_col:
+        until = F.least(until, F.col(stop_col))
+        running = running.where(F.col(step_col) <= F.col(stop_col))
     return running.select(F.explode(F.sequence(F.col(step_col), until, interval)).alias(step_col),
                           "post_id", F.col(total_col).cast("bigint").alias(total_col))
 
@@ -77,6 +82,59 @@ def leaderboard(totals: DataFrame, n: int = 10) -> DataFrame:
             .select("snapshot_at", "rank", "post_id", "total"))
 
 
+def leaderboard_from_reposts(reposts: DataFrame, last_tick: int, n: int = 10, pool_factor: int = 4,
+                             ts: str = "received_at") -> DataFrame:
+    """Top n posts per minute tick by running total, without expanding every
+    post to every tick.
+
+    Totals only grow.  The n-th largest total at tick T among a pool of the
+    posts with the largest final totals is a lower bound L(T) on the n-th
+    largest total of all posts, and it never falls.  A post whose final total
+    is below L(T) cannot rank at T or later, so its ticks are cut at the first
+    hour whose bound exceeds its final total.  L comes from the pool's own
+    per-tick totals (pool size x ticks rows); its hourly minimum (one number
+    per hour of the feed) is the only thing brought to the driver.  The result
+    equals :func:`leaderboard` over the full running totals.
+    """
+    shared_dir(reposts.sparkSession)
+    incs = minute_increments(reposts, ts).checkpoint(eager=True)
+    finals = incs.groupBy("post_id").agg(F.sum("n").alias("_final"))
+    pool = finals.orderBy(F.col("_final").desc(), F.col("post_id").asc()).limit(pool_factor * n)
+    pool_totals = dense_running_sum(incs.join(F.broadcast(pool.select("post_id")), "post_id", "left_semi"),
+                                    "tick", last_tick, "1 MINUTE", "total")
+    nth = (top_n_per_window(pool_totals, "tick", "total", "post_id", n)
+           .where(F.col("rank") == n)
+           .groupBy(F.unix_seconds(F.date_trunc("hour", "tick")).alias("hour"))
+           .agg(F.min("total").alias("bound"), F.count(F.lit(1)).alias("ticks")))
+    hours = hourly_bounds([(r["hour"], r["bound"], r["ticks"]) for r in nth.collect()], last_tick)
+    stop = F.timestamp_seconds(F.lit(last_tick))
+    if hours:
+        values = F.array(*[F.lit(b) for _, b in hours])
+        starts = F.array(*[F.timestamp_seconds(F.lit(h)) for h, _ in hours])
+        at_most = F.size(F.filter(values, lambda b: b <= F.col("_final")))
+        cut = F.when(at_most < len(hours), F.element_at(starts, at_most + 1) - F.expr("INTERVAL 1 MINUTE"))
+        stop = F.coalesce(cut, stop)
+    candidates = incs.join(finals.select("post_id", stop.alias("_stop")), "post_id")
+    totals = (dense_running_sum(candidates, "tick", last_tick, "1 MINUTE", "total", stop_col="_stop")
+              .withColumnRenamed("tick", "snapshot_at"))
+    return leaderboard(totals, n)
+
+
+def hourly_bounds(rows: list[tuple[int, int, int]], last_tick: int) -> list[tuple[int, int]]:
+    """(hour start, bound) for the hours in which every tick has a bound, in
+    time order; ``rows`` are (hour start, minimum bound, ticks with a bound).
+
+    An hour with a tick lacking a bound (fewer than n pool posts yet) is left
+    out, which only weakens the pruning.
+    """
+    kept = []
+    for hour, bound, ticks in sorted(rows):
+        expected = min(60, (last_tick - hour) // 60 + 1)
+        if ticks == expected:
+            kept.append((hour, bound))
+    return kept
+
+
 def window_max(reposts: DataFrame, last_tick: int, ts: str = "received_at",
                minutes: int = WINDOW_MINUTES, count_col: str | None = None) -> DataFrame:
     """Largest running total per post in each epoch-aligned window of ``minutes``

@@ -219,7 +219,7 @@ def repost_leaderboard(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
     reposts, last = _reposts_and_last_tick(spark, tables_dir)
     if last is None:
         return _empty(spark, "snapshot_at timestamp, rank int, post_id bigint, total bigint")
-    return R.leaderboard(R.running_totals(reposts, last), n)
+    return R.leaderboard_from_reposts(reposts, last, n)
 
 
 def repost_window_max(spark: SparkSession, tables_dir: str) -> DataFrame:

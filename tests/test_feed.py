@@ -195,3 +195,17 @@ def test_distinct_reposter_estimates_within_bounds(spark, mid_dir):
     within5 = sum(abs(r.n_reposters - r.exact) <= 0.05 * r.exact + 1 for r in rows)
     assert within5 >= 0.95 * len(rows)
     assert all(abs(r.n_reposters - r.exact) <= 0.15 * r.exact + 1 for r in rows)
+
+
+def test_pruned_leaderboard_equals_dense_with_ties(spark):
+    # Made-up reposts: many posts with equal totals so ties decide the ranks.
+    rows = []
+    for post in range(1, 40):
+        for k in range(post % 7 + 1):
+            rows.append((f"2026-01-01 0{k % 3}:{(post * 7 + k * 13) % 60:02d}:05", post))
+    reposts = _events(spark, rows)
+    last = R.tick_bounds(reposts)[1]
+    for n in (1, 3, 10):
+        dense = R.leaderboard(R.running_totals(reposts, last), n)
+        pruned = R.leaderboard_from_reposts(reposts, last, n, pool_factor=1)
+        assert sorted(map(tuple, dense.collect())) == sorted(map(tuple, pruned.collect()))
