@@ -71,10 +71,10 @@ COUNTS_SCHEMA = ("window_minutes INT, window_start TIMESTAMP, window_end TIMESTA
                  "screen_name STRING, n_posts BIGINT, batch_id BIGINT")
 
 
-def _window_keys(posts: DataFrame, sizes_minutes) -> DataFrame:
+def _window_keys(posts: DataFrame, sizes_minutes, time_col: str = "received_at") -> DataFrame:
     """One row per (post, window size) with that size's tumbling window."""
     keys = F.array(*[F.struct(F.lit(m).cast("int").alias("window_minutes"),
-                              W.bucket_start(F.col("received_at"), m * 60).alias("start"),
+                              W.bucket_start(F.col(time_col), m * 60).alias("start"),
                               F.lit(m * 60).alias("seconds"))
                      for m in sizes_minutes])
     return (posts.select(F.explode(keys).alias("k"), "screen_name")
@@ -85,24 +85,32 @@ def _window_keys(posts: DataFrame, sizes_minutes) -> DataFrame:
 
 def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             sizes_minutes=(1, 10), top_n: int = 100, interval: str = "30 seconds",
-                            watermark: str | None = None, available_now: bool = True,
+                            lateness_seconds: int | None = None, available_now: bool = True,
                             max_files_per_trigger: int | None = None,
-                            feed_glob: str = "status_feed.parquet") -> DataFrame | StreamingQuery:
+                            feed_glob: str = "status_feed.parquet",
+                            time_col: str = "received_at") -> DataFrame | StreamingQuery:
     """Count plain posts per author in tumbling 1- and 10-minute windows of
-    arrival time, updating every ``interval``.
+    arrival time (or, with ``time_col='created_at'``, of creation time),
+    updating every ``interval``.
 
     One streaming aggregation keeps the counts of both window sizes as state;
     each trigger's changed counts are written under ``out_dir/updates`` and the
     top ``top_n`` authors of each changed window under ``out_dir/top``.  The
-    final count of a key is its latest update.  Without ``watermark`` no late
-    arrival is ever dropped; with one, state older than it is released.
+    final count of a key is its latest update.  Without ``lateness_seconds`` no
+    late arrival is ever dropped and state is kept for every window; with it,
+    the watermark trails the latest window start by that lateness plus the
+    largest window size and the state of older windows is released.  A post
+    later than that may still count when its window had no state left, and
+    is ignored when the window's earlier count is larger: the final count is
+    the largest update of each window.
     """
     out_dir = out_dir or job_dir(spark, "author_window_counts")
     posts = S.plain_posts(S.decode(read_feed_stream(spark, tables_dir, max_files_per_trigger, feed_glob)))
-    if watermark:
-        posts = posts.withWatermark("received_at", watermark)
-    counts = (_window_keys(posts, sizes_minutes)
-              .groupBy("window_minutes", "window_start", "window_end", "screen_name")
+    keyed = _window_keys(posts.where(F.col(time_col).isNotNull()), sizes_minutes, time_col)
+    if lateness_seconds is not None:
+        delay = lateness_seconds + 60 * max(sizes_minutes)
+        keyed = keyed.withWatermark("window_start", f"{delay} seconds")
+    counts = (keyed.groupBy("window_minutes", "window_start", "window_end", "screen_name")
               .agg(F.count(F.lit(1)).alias("n_posts")))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -117,6 +125,7 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
     if not available_now:
         return query
     updates = read_batches(spark, f"{out_dir}/updates", COUNTS_SCHEMA)
+    # Counts only grow, so a key's latest update is its largest.
     return (updates.groupBy("window_minutes", "window_start", "window_end", "screen_name")
             .agg(F.max("n_posts").alias("n_posts")))
 
@@ -126,6 +135,23 @@ PROGRESS_SCHEMA = "lo BIGINT, hi BIGINT, batch_id BIGINT"
 STATE_SCHEMA = "post_id BIGINT, total BIGINT, batch_id BIGINT"
 
 
+def author_counts_event_time_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                    lateness_seconds: int = 7200, **options) -> DataFrame | StreamingQuery:
+    """Plain posts per author in 1-minute windows of creation time, as a stream.
+
+    The watermark trails the latest window seen by ``lateness_seconds`` (plus
+    the window size), so a post delivered up to that long after it was written
+    is still counted, while the state of older windows is released.  The feed
+    delivers posts at most 90 minutes late, hence the default of two hours.
+    """
+    out_dir = out_dir or job_dir(spark, "author_counts_event_time")
+    result = author_window_count_job(spark, tables_dir, out_dir=out_dir, sizes_minutes=(1,),
+                                     lateness_seconds=lateness_seconds, time_col="created_at", **options)
+    if isinstance(result, StreamingQuery):
+        return result
+    return result.drop("window_minutes")
+
+
 def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        top_n: int = 10, report_n: int = 5, interval: str = "60 seconds",
                        available_now: bool = True, max_files_per_trigger: int | None = None,

@@ -68,3 +68,37 @@ def test_published_topic_reads_back_as_stream(spark, small_dir):
         query.awaitTermination()
         got = sorted(r.value for r in spark.sql(f"SELECT value FROM {name}").collect())
         assert got == sorted(r.value for r in routed.where(F.col("topic") == topic).collect())
+
+
+def test_event_time_stream_counts_late_posts(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="event-time-")
+    streamed = SJ.author_counts_event_time_stream(spark, small_dir, out_dir=out)
+    _same(streamed.select("window_start", "window_end", "screen_name", "n_posts"),
+          FP.author_counts_event_time(spark, small_dir))
+
+
+def _feed_in_files(spark, source_dir, hours):
+    """The feed of ``source_dir`` as one file per ``hours`` of arrival time,
+    named in arrival order."""
+    work = tempfile.mkdtemp(prefix="feed-files-")
+    tables = f"{work}/tables"
+    os.makedirs(tables)
+    feed = spark.read.parquet(f"{source_dir}/status_feed.parquet")
+    chunk = F.floor(F.unix_seconds("received_at") / (hours * 3600)).cast("long")
+    feed.withColumn("chunk", chunk).write.partitionBy("chunk").parquet(f"{work}/chunks")
+    names = sorted((n for n in os.listdir(f"{work}/chunks") if n.startswith("chunk=")), key=lambda n: int(n[6:]))
+    for i, name in enumerate(names):
+        part = next(f for f in os.listdir(f"{work}/chunks/{name}") if f.endswith(".parquet"))
+        target = f"{tables}/status_feed_{name[6:]}.parquet"
+        shutil.copy(f"{work}/chunks/{name}/{part}", target)
+        # A file stream takes new files in modification-time order.
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    return tables
+
+
+def test_event_time_watermark_keeps_late_posts(spark, mid_dir):
+    tables = _feed_in_files(spark, mid_dir, 2)
+    batch = FP.author_counts_event_time(spark, mid_dir)
+    kept = SJ.author_counts_event_time_stream(spark, tables, out_dir=tempfile.mkdtemp(), feed_glob=FEED_GLOB,
+                                              max_files_per_trigger=1)
+    _same(kept.select(*batch.columns), batch)
