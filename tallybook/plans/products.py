@@ -125,7 +125,7 @@ def product_average_rating_job(spark: SparkSession, tables_dir: str,
     checked = _checked_reviews(spark, tables_dir)
     try:
         _write_rejects(checked, None, out_dir)
-        csv_io.write_csv(_ratings_from(checked), f"{out_dir}/avg_rating")
+        csv_io.write_csv(_ratings_from(checked), f"{out_dir}/avg_rating", mode="overwrite")
     finally:
         checked.unpersist()
     return csv_io.read_headerless_csv(spark, f"{out_dir}/avg_rating", AVG_RATING_SCHEMA)
@@ -142,7 +142,7 @@ def titled_rating_job(spark: SparkSession, tables_dir: str,
     try:
         _write_rejects(checked, decoded, out_dir)
         named = P.attach_titles(_ratings_from(checked), _titles_from(decoded))
-        csv_io.write_csv(named, f"{out_dir}/named_rating")
+        csv_io.write_csv(named, f"{out_dir}/named_rating", mode="overwrite")
     finally:
         checked.unpersist()
         decoded.unpersist()
@@ -155,15 +155,16 @@ def title_search_job(spark: SparkSession, tables_dir: str, word: str = DEFAULT_W
     ``word`` (case-insensitive, whole title).
 
     Its input is the CSV that job 2 writes from the tables; lines are parsed by
-    CSV rules, so quoted commas never shift fields.  Matching lines are written
+    CSV rules, so quoted commas (and carriage returns) never shift fields.  A
+    title holding a line feed would span two lines and is not matched.  Matching lines are written
     as text under ``out_dir/filtered``.
     """
     out_dir = out_dir or job_dir(spark, "title_search")
     titled_rating_job(spark, tables_dir, out_dir=out_dir)
-    lines = csv_io.read_lines(spark, f"{out_dir}/named_rating")
+    lines = csv_io.read_lines(spark, f"{out_dir}/named_rating", csv_io.LINE_SEP)
     parsed = csv_io.parse_csv_lines(lines, NAMED_RATING_SCHEMA)
     matched = P.search_titles(parsed, word)
-    csv_io.write_lines(matched, f"{out_dir}/filtered")
+    csv_io.write_lines(matched, f"{out_dir}/filtered", mode="overwrite")
     return matched.select("asin", "title", "rating", "line")
 
 
@@ -183,7 +184,7 @@ def product_rating_search_job(spark: SparkSession, tables_dir: str, word: str =
         _write_rejects(checked, decoded, out_dir)
         titles = P.search_titles(_titles_from(decoded), word)
         found = P.attach_titles(_ratings_from(checked), titles)
-        csv_io.write_csv(found, f"{out_dir}/search", single_file=True)
+        csv_io.write_csv(found, f"{out_dir}/search", single_file=True, mode="overwrite")
     finally:
         checked.unpersist()
         decoded.unpersist()

@@ -15,27 +15,39 @@ from pyspark.sql import types as T
 
 from tallybook.functions.text import RFC4180_OPTIONS
 
+# Records end with a line feed.  Fixing it also stops the multi-line reader
+# from guessing the separator from a carriage return inside a quoted field.
+LINE_SEP = "\n"
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headerless RFC 4180 CSV, replacing earlier output at ``path``."""
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+    """Headerless RFC 4180 CSV at ``path``; ``mode='overwrite'`` replaces an
+    earlier output there (jobs use it only for their own output folders)."""
     out = df.repartition(1) if single_file else df
-    (out.write.mode("overwrite").options(**RFC4180_OPTIONS)
+    (out.write.mode(mode).options(**RFC4180_OPTIONS).option("lineSep", LINE_SEP)
         .option("header", "false").option("emptyValue", '""').csv(path))
 
 
-def write_lines(df: DataFrame, path: str, col: str = "line") -> None:
-    """Writes one text line per row, unchanged, replacing earlier output."""
-    df.select(col).write.mode("overwrite").text(path)
+def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "errorifexists") -> None:
+    """Writes one text line per row, unchanged; ``mode`` as for :func:`write_csv`."""
+    df.select(col).write.mode(mode).text(path)
+
 
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """One row per text line: (line).
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line: (line)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    By default a line ends at LF, CRLF or CR.  With ``line_sep`` only that
+    separator ends a line, and one trailing CR (from CRLF files) is removed.
+    """
+    if line_sep is None:
+        return spark.read.text(path).withColumnRenamed("value", "line")
+    return (spark.read.option("lineSep", line_sep).text(path)
+            .select(F.regexp_replace("value", "\r$", "").alias("line")))
 
 
 def read_headerless_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Headerless RFC 4180 CSV written by :func:`write_csv`, bound to ``schema``."""
-    return (spark.read.schema(schema).options(**RFC4180_OPTIONS)
+    return (spark.read.schema(schema).options(**RFC4180_OPTIONS).option("lineSep", LINE_SEP)
             .option("header", "false").option("mode", "FAILFAST")
             .option("multiLine", "true").csv(path))
 
@@ -63,7 +75,7 @@ def read_headered_csv(spark: SparkSession, path: str, schema: str, header: str,
     names = [f.name for f in T.StructType.fromDDL(schema).fields]
     options = dict(RFC4180_OPTIONS, mode="PERMISSIVE", nullValue=null_token,
                    columnNameOfCorruptRecord="_malformed")
-    lines = read_lines(spark, path).where(F.col("line") != F.lit(header))
+    lines = read_lines(spark, path, LINE_SEP).where(F.col("line") != F.lit(header))
     parsed = lines.withColumn("_rec", F.from_csv(F.col("line"), schema + ", _malformed STRING", options))
     rows = parsed.where(F.col("_rec._malformed").isNull()).select(
         *[F.col(f"_rec.{n}").alias(n) for n in names])

@@ -18,7 +18,7 @@ from tallybook.operators import windows as W
 from tallybook.operators.positions import with_positions
 from tallybook.sources import csv_io
 
-SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 
 # Text with the characters CSV quoting has to deal with.
 awkward_text = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\'é&;=') + ["é", "中"]), min_size=1,
