@@ -11,10 +11,10 @@ the number of reposts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.operators.windows import top_n_per_window
+from tallybook.operators.windows import bucket_start, top_n_per_window
 from tallybook.session import shared_dir
 
 WINDOW_MINUTES = 15
@@ -24,16 +24,20 @@ def tick_bounds(feed: DataFrame, ts: str = "received_at") -> tuple[int, int] | N
     """First and last tick in epoch seconds: the first minute boundary strictly
     after the earliest and after the latest ``ts`` of the feed.  One aggregate
     row is fetched; None for an empty feed."""
-    row = feed.agg(F.unix_seconds(F.date_trunc("minute", F.min(ts))).alias("lo"),
-                   F.unix_seconds(F.date_trunc("minute", F.max(ts))).alias("hi")).first()
+    row = feed.agg(epoch_minute(F.min(ts)).alias("lo"), epoch_minute(F.max(ts)).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     return row["lo"] + 60, row["hi"] + 60
 
 
-def first_tick_after(ts: str) -> F.Column:
+def epoch_minute(ts: Column) -> Column:
+    """Epoch seconds of the minute holding ``ts`` (independent of time zone)."""
+    return F.unix_seconds(bucket_start(ts, 60))
+
+
+def first_tick_after(ts: str) -> Column:
     """The first minute boundary strictly after ``ts``."""
-    return F.date_trunc("minute", F.col(ts)) + F.expr("INTERVAL 1 MINUTE")
+    return bucket_start(F.col(ts), 60) + F.expr("INTERVAL 1 MINUTE")
 
 
 def minute_increments(reposts: DataFrame, ts: str = "received_at") -> DataFrame:
@@ -104,7 +108,7 @@ def leaderboard_from_reposts(reposts: DataFrame, last_tick: int, n: int = 10, po
                                     "tick", last_tick, "1 MINUTE", "total")
     nth = (top_n_per_window(pool_totals, "tick", "total", "post_id", n)
            .where(F.col("rank") == n)
-           .groupBy(F.unix_seconds(F.date_trunc("hour", "tick")).alias("hour"))
+           .groupBy(F.unix_seconds(bucket_start(F.col("tick"), 3600)).alias("hour"))
            .agg(F.min("total").alias("bound"), F.count(F.lit(1)).alias("ticks")))
     hours = hourly_bounds([(r["hour"], r["bound"], r["ticks"]) for r in nth.collect()], last_tick)
     stop = F.timestamp_seconds(F.lit(last_tick))

@@ -7,7 +7,7 @@ from bucket counts instead of replicating raw rows into every window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,7 +15,7 @@ def _interval(seconds: int) -> str:
     return f"{seconds} seconds"
 
 
-def bucket_start(ts: F.Column, seconds: int, offset_seconds: int = 0) -> F.Column:
+def bucket_start(ts: Column, seconds: int, offset_seconds: int = 0) -> Column:
     """Start of the epoch-aligned (plus offset) bucket of ``seconds`` holding
     ``ts``; an expression, so several bucket sizes can be taken in one pass."""
     size = seconds * 1_000_000

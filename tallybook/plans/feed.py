@@ -102,7 +102,7 @@ def distinct_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per arrival hour and kind."""
     return (_classified(spark, tables_dir)
-            .groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "kind")
+            .groupBy(W.bucket_start(F.col("received_at"), 3600).alias("hour_start"), "kind")
             .agg(F.count(F.lit(1)).alias("n_messages")))
 
 

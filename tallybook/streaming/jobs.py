@@ -191,8 +191,8 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     def update(batch: DataFrame, batch_id: int) -> None:
         reposts = S.routed_reposts(S.classify(S.with_tracking(S.decode(batch), tracked_ids)))
         write_batch(R.minute_increments(reposts), f"{out_dir}/increments", batch_id)
-        span = batch.agg(F.unix_seconds(F.date_trunc("minute", F.min("received_at"))).alias("lo"),
-                         F.unix_seconds(F.date_trunc("minute", F.max("received_at"))).alias("hi"))
+        span = batch.agg(R.epoch_minute(F.min("received_at")).alias("lo"),
+                         R.epoch_minute(F.max("received_at")).alias("hi"))
         write_batch(span.where(F.col("lo").isNotNull()), f"{out_dir}/progress", batch_id)
         incs = (spark.read.schema(INCREMENTS_SCHEMA).parquet(f"{out_dir}/increments/batch_id={batch_id}")
                 .select("post_id", "tick", "n"))

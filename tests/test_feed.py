@@ -209,3 +209,22 @@ def test_pruned_leaderboard_equals_dense_with_ties(spark):
         dense = R.leaderboard(R.running_totals(reposts, last), n)
         pruned = R.leaderboard_from_reposts(reposts, last, n, pool_factor=1)
         assert sorted(map(tuple, dense.collect())) == sorted(map(tuple, pruned.collect()))
+
+
+@pytest.mark.parametrize("query", [FP.status_kind_counts, FP.author_counts_1min, FP.repost_running_totals,
+                                   FP.repost_leaderboard, FP.top_posts_report, FP.late_status_arrivals])
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, query):
+    from pyspark.sql import functions as F
+
+    def instants():
+        df = query(spark, small_dir)
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    utc = instants()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = instants()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
