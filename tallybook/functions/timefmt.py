@@ -14,8 +14,3 @@ STATUS_TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 def parse_status_time(text: Column) -> Column:
     """TIMESTAMP of a status ``created_at`` string; null when it does not parse."""
     return F.try_to_timestamp(F.substring(text, 5, 64), F.lit(STATUS_TIME_PATTERN))
-
-
-def epoch_seconds(ts: Column) -> Column:
-    """Seconds since the epoch, with fractions."""
-    return F.unix_micros(ts) / F.lit(1_000_000.0)

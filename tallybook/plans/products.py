@@ -114,17 +114,26 @@ def titled_rating_csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Jobs with file outputs
 
 
+class InvalidReviewLines(ValueError):
+    """Raised by a strict run when review lines fail validation."""
+
+
 def product_average_rating_job(spark: SparkSession, tables_dir: str,
-                               out_dir: str | None = None) -> DataFrame:
+                               out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Job 1: mean rating per product, written as headerless CSV ``asin,rating``.
 
     Invalid review lines are set aside with their reason under
-    ``out_dir/review_rejects``; the ratings go to ``out_dir/avg_rating``.
+    ``out_dir/review_rejects``; the ratings go to ``out_dir/avg_rating``.  With
+    ``strict`` the job stops after writing the rejects if there are any.
     """
     out_dir = out_dir or job_dir(spark, "product_average_rating")
     checked = _checked_reviews(spark, tables_dir)
     try:
         _write_rejects(checked, None, out_dir)
+        if strict:
+            bad = spark.read.parquet(f"{out_dir}/review_rejects").count()
+            if bad:
+                raise InvalidReviewLines(f"{bad} invalid review lines, listed under {out_dir}/review_rejects")
         csv_io.write_csv(_ratings_from(checked), f"{out_dir}/avg_rating", mode="overwrite")
     finally:
         checked.unpersist()
@@ -169,13 +178,14 @@ def title_search_job(spark: SparkSession, tables_dir: str, word: str = DEFAULT_W
 
 
 def product_rating_search_job(spark: SparkSession, tables_dir: str, word: str = DEFAULT_WORD,
-                              out_dir: str | None = None) -> DataFrame:
+                              out_dir: str | None = None, unique: bool = False) -> DataFrame:
     """The whole search as one plan: reviews -> mean rating -> titles -> search,
     written as one headerless RFC 4180 CSV file under ``out_dir/search``.
 
     Invalid review lines (with reasons) and unparsable metadata lines are
     written beside it.  The search filter runs on the metadata side before the
-    join, so only matching titles are shuffled.
+    join, so only matching titles are shuffled.  With ``unique`` a product on
+    several metadata lines keeps only its smallest matching title.
     """
     out_dir = out_dir or job_dir(spark, "product_rating_search")
     checked = _checked_reviews(spark, tables_dir)
@@ -183,6 +193,8 @@ def product_rating_search_job(spark: SparkSession, tables_dir: str, word: str =
     try:
         _write_rejects(checked, decoded, out_dir)
         titles = P.search_titles(_titles_from(decoded), word)
+        if unique:
+            titles = P.one_title_per_product(titles)
         found = P.attach_titles(_ratings_from(checked), titles)
         csv_io.write_csv(found, f"{out_dir}/search", single_file=True, mode="overwrite")
     finally:

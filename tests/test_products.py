@@ -149,3 +149,16 @@ def test_title_search_job_keeps_lines(spark, small_dir):
         assert next(csv.reader(io.StringIO(r.line)))[1] == r.title
     expected = [t for t in _brute_titled(spark, small_dir) if "case" in t[1].lower()]
     assert normalise([(r.asin, r.title, r.rating) for r in rows]) == normalise(expected)
+
+
+def test_strict_run_stops_on_invalid_lines(spark, small_dir, scratch):
+    with pytest.raises(PP.InvalidReviewLines):
+        PP.product_average_rating_job(spark, small_dir, out_dir=scratch, strict=True)
+    assert os.path.isdir(f"{scratch}/review_rejects")
+
+
+def test_unique_search_keeps_one_title_per_product(spark, small_dir):
+    rows = PP.product_rating_search_job(spark, small_dir, unique=True).collect()
+    assert len({r.asin for r in rows}) == len(rows)
+    every = PP.product_rating_search_job(spark, small_dir).collect()
+    assert {r.asin for r in rows} == {r.asin for r in every}
