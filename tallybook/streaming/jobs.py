@@ -167,9 +167,12 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     the whole history.  They are written under ``out_dir/snapshots`` (one
     ``snapshot_at`` per tick with every post's total; an empty minute is a row
     with a null post) with the top ``top_n`` per tick under
-    ``out_dir/leaderboard``.  Every output sits in a folder named by the batch
-    id and is replaced when the batch is retried.  The report, with authors and
-    texts from ``post_archive`` and deleted posts flagged, is returned at the end.
+    ``out_dir/leaderboard``; each 15-minute window closed by the batch's ticks
+    gets its top ``report_n`` posts, with authors and texts from
+    ``post_archive`` and deleted posts flagged, under ``out_dir/reports``.
+    Every output sits in a folder named by the batch id and is replaced when the
+    batch is retried.  A replay returns the report of every window, the last
+    one ranked at the final tick.
     """
     out_dir = out_dir or job_dir(spark, "repost_counter")
     tracked_ids = S.member_ids(tracked_table(spark, tables_dir))
@@ -221,6 +224,13 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
             write_batch(R.leaderboard(totals, top_n), f"{out_dir}/leaderboard", batch_id)
             write_batch(totals.where(F.col("snapshot_at") == F.timestamp_seconds(F.lit(last_new)))
                         .select("post_id", "total"), f"{out_dir}/state", batch_id)
+            # Every 15-minute boundary among the new ticks closes a window:
+            # its report ranks the totals at that tick.
+            span = R.WINDOW_MINUTES * 60
+            closing = totals.where(F.unix_seconds("snapshot_at") % span == 0).select(
+                F.timestamp_seconds(F.unix_seconds("snapshot_at") - span).alias("window_start"),
+                F.col("snapshot_at").alias("window_end"), "post_id", F.col("total").alias("max_total"))
+            write_batch(R.top_posts(closing, archive, report_n), f"{out_dir}/reports", batch_id)
         finally:
             totals.unpersist()
 

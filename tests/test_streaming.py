@@ -54,6 +54,10 @@ def test_jobs_resume_after_restart(spark, small_dir):
     snapshots = (spark.read.parquet(f"{outs['reposts']}/snapshots").where(F.col("post_id").isNotNull())
                  .select("snapshot_at", "post_id", "total"))
     _same(snapshots, FP.repost_running_totals(spark, small_dir))
+    closed = spark.read.parquet(f"{outs['reposts']}/reports").drop("batch_id")
+    last_tick = snapshots.agg(F.max("snapshot_at")).first()[0]
+    _same(closed, report.where(F.col("window_end") <= F.lit(last_tick)))
+    assert closed.count() > 0
 
 
 def test_published_topic_reads_back_as_stream(spark, small_dir):
