@@ -203,3 +203,24 @@ def load_catalogue_csv(spark: SparkSession, csv_path: str, kind: str = "movies",
     rows, dropped = reader(spark, csv_path)
     dropped.write.mode("overwrite").text(f"{out_dir}/dropped_lines")
     return rows
+
+_REPORT_TAIL = """
+SELECT 'films_per_genre' AS report, genre, CAST(NULL AS INT) AS rank, CAST(NULL AS BIGINT) AS movie_id,
+       CAST(NULL AS VARCHAR) AS title, CAST(NULL AS VARCHAR) AS genres, CAST(NULL AS BIGINT) AS n_ratings,
+       CAST(NULL AS DOUBLE) AS avg_rating, n_movies FROM fpg
+UNION ALL SELECT 'most_rated', genre, rank, movie_id, title, genres, n_ratings, NULL, NULL FROM most
+UNION ALL SELECT 'least_rated', genre, rank, movie_id, title, genres, n_ratings, NULL, NULL FROM least
+UNION ALL SELECT 'best_rated', genre, rank, movie_id, title, genres, n_ratings, avg_rating, NULL FROM best
+UNION ALL SELECT 'worst_rated', genre, rank, movie_id, title, genres, n_ratings, avg_rating, NULL FROM worst
+"""
+
+
+def _as_cte(sql: str) -> str:
+    return sql.split(_FILMS_SQL, 1)[1]
+
+
+GENRE_REPORT_SQL = (_FILMS_SQL + ", fpg AS (" + _as_cte(FILMS_PER_GENRE_SQL) + ")"
+                    + ", most AS (" + _as_cte(MOST_RATED_SQL) + ")"
+                    + ", least AS (" + _as_cte(LEAST_RATED_SQL) + ")"
+                    + ", best AS (" + _as_cte(BEST_RATED_SQL) + ")"
+                    + ", worst AS (" + _as_cte(WORST_RATED_SQL) + ")" + _REPORT_TAIL)

@@ -91,3 +91,7 @@ def test_csv_loader_drops_malformed_lines(spark, small_dir, scratch, kind):
     assert rows.exceptAll(table).count() == 0 and table.exceptAll(rows).count() == 0
     dropped = spark.read.text(f"{scratch}/out/dropped_lines").collect()
     assert sorted(r.value for r in dropped) == sorted(bad)
+
+
+def test_report_job_matches_sql(spark, mid_dir, scratch):
+    assert_same_rows(GP.genre_report_job(spark, mid_dir, out_dir=scratch), mid_dir, GP.GENRE_REPORT_SQL)
