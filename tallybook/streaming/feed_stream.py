@@ -24,6 +24,21 @@ def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger
     return reader.parquet(tables_dir)
 
 
+def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A child session for one streaming job, sharing the cluster and caches.
+
+    Adaptive execution does not re-plan streaming micro-batches, so their
+    shuffle width (and the number of state-store partitions, fixed at a
+    query's first start) comes from ``spark.sql.shuffle.partitions``.  The
+    child session sets it to ``partitions`` (default: one per task slot)
+    without touching the caller's settings.
+    """
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions",
+                   str(partitions or max(1, spark.sparkContext.defaultParallelism)))
+    return child
+
+
 def batch_path(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}"
 

@@ -1,7 +1,8 @@
 """The three feed jobs as streams: routing, author window counts and the repost
 counter.  With ``available_now=True`` each replays what is there and returns its
 final result as a DataFrame; otherwise it starts the stream on its trigger
-interval and returns the running :class:`StreamingQuery`.
+interval and returns the running :class:`StreamingQuery`.  Each runs in a child
+session whose shuffle width is ``partitions`` (see ``stream_session``).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tallybook.operators import statuses as S
 from tallybook.operators import windows as W
 from tallybook.plans.feed import tracked_table
 from tallybook.session import job_dir
-from tallybook.streaming.feed_stream import read_batches, read_feed_stream, run, write_batch
+from tallybook.streaming.feed_stream import read_batches, read_feed_stream, run, stream_session, write_batch
 from tallybook.tables import load_table
 
 ROUTED_SCHEMA = "msg_id BIGINT, received_at TIMESTAMP, topic STRING, value STRING, batch_id BIGINT"
@@ -24,7 +25,8 @@ ROUTED_SCHEMA = "msg_id BIGINT, received_at TIMESTAMP, topic STRING, value STRIN
 def status_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        available_now: bool = True, kafka_servers: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       feed_glob: str = "status_feed.parquet") -> DataFrame | StreamingQuery:
+                       feed_glob: str = "status_feed.parquet",
+                       partitions: int | None = None) -> DataFrame | StreamingQuery:
     """Classify every message of the feed stream and publish plain posts
     (``Tweets`` <- screen name) and routed reposts (``Retweets`` <- original id).
 
@@ -36,6 +38,7 @@ def status_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     its kind to ``out_dir/dropped`` and malformed payloads to
     ``out_dir/malformed``.  Progress is checkpointed under ``out_dir/_checkpoint``.
     """
+    spark = stream_session(spark, partitions)
     out_dir = out_dir or job_dir(spark, "status_routing")
     tracked_ids = S.member_ids(tracked_table(spark, tables_dir))
 
@@ -88,7 +91,8 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
                             lateness_seconds: int | None = None, available_now: bool = True,
                             max_files_per_trigger: int | None = None,
                             feed_glob: str = "status_feed.parquet",
-                            time_col: str = "received_at") -> DataFrame | StreamingQuery:
+                            time_col: str = "received_at",
+                            partitions: int | None = None) -> DataFrame | StreamingQuery:
     """Count plain posts per author in tumbling 1- and 10-minute windows of
     arrival time (or, with ``time_col='created_at'``, of creation time),
     updating every ``interval``.
@@ -104,6 +108,7 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
     is ignored when the window's earlier count is larger: the final count is
     the largest update of each window.
     """
+    spark = stream_session(spark, partitions)
     out_dir = out_dir or job_dir(spark, "author_window_counts")
     posts = S.plain_posts(S.decode(read_feed_stream(spark, tables_dir, max_files_per_trigger, feed_glob)))
     keyed = _window_keys(posts.where(F.col(time_col).isNotNull()), sizes_minutes, time_col)
@@ -155,7 +160,8 @@ def author_counts_event_time_stream(spark: SparkSession, tables_dir: str, out_di
 def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        top_n: int = 10, report_n: int = 5, interval: str = "60 seconds",
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       feed_glob: str = "status_feed.parquet") -> DataFrame | StreamingQuery:
+                       feed_glob: str = "status_feed.parquet",
+                       partitions: int | None = None) -> DataFrame | StreamingQuery:
     """Running repost totals per tracked post with minute snapshots, a
     leaderboard every minute and the 15-minute top-posts report.
 
@@ -174,6 +180,7 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     batch is retried.  A replay returns the report of every window, the last
     one ranked at the final tick.
     """
+    spark = stream_session(spark, partitions)
     out_dir = out_dir or job_dir(spark, "repost_counter")
     tracked_ids = S.member_ids(tracked_table(spark, tables_dir))
     archive = load_table(spark, tables_dir, "post_archive").select("post_id", "screen_name", "text", "full_text")
