@@ -86,59 +86,84 @@ def leaderboard(totals: DataFrame, n: int = 10) -> DataFrame:
             .select("snapshot_at", "rank", "post_id", "total"))
 
 
-def leaderboard_from_reposts(reposts: DataFrame, last_tick: int, n: int = 10, pool_factor: int = 4,
-                             ts: str = "received_at") -> DataFrame:
-    """Top n posts per minute tick by running total, without expanding every
-    post to every tick.
-
-    Totals only grow.  The n-th largest total at tick T among a pool of the
-    posts with the largest final totals is a lower bound L(T) on the n-th
-    largest total of all posts, and it never falls.  A post whose final total
-    is below L(T) cannot rank at T or later, so its ticks are cut at the first
-    hour whose bound exceeds its final total.  L comes from the pool's own
-    per-tick totals (pool size x ticks rows); its hourly minimum (one number
-    per hour of the feed) is the only thing brought to the driver.  The result
-    equals :func:`leaderboard` over the full running totals.
+def top_running_totals(increments: DataFrame, step_col: str, last_step: int, step_seconds: int,
+                       n: int, pool_factor: int = 4, period_seconds: int = 3600) -> DataFrame:
+    """Top n posts at every step by running total (ties by post_id), without
+    expanding every post to every step.
+
+    ``increments`` holds (post_id, ``step_col``, n), at most one row per post
+    and step.  Totals only grow.  The n-th largest total at step T among a
+    pool of the posts with the largest final totals is a lower bound L(T) on
+    the n-th largest total of all posts, and it never falls.  A post whose
+    final total is below L(T) cannot rank at T or later, so its steps are cut
+    at the first period whose bound exceeds its final total.  L comes from the
+    pool's own totals (pool size x steps rows); one number per period is
+    brought to the driver.  The result equals ranking the full running totals.
+    Adds ``total`` and ``rank``.
     """
-    shared_dir(reposts.sparkSession)
-    incs = minute_increments(reposts, ts).checkpoint(eager=True)
+    step = f"{step_seconds} SECONDS"
+    shared_dir(increments.sparkSession)
+    incs = increments.select("post_id", step_col, "n").checkpoint(eager=True)
     finals = incs.groupBy("post_id").agg(F.sum("n").alias("_final"))
     pool = finals.orderBy(F.col("_final").desc(), F.col("post_id").asc()).limit(pool_factor * n)
     pool_totals = dense_running_sum(incs.join(F.broadcast(pool.select("post_id")), "post_id", "left_semi"),
-                                    "tick", last_tick, "1 MINUTE", "total")
-    nth = (top_n_per_window(pool_totals, "tick", "total", "post_id", n)
+                                    step_col, last_step, step, "total")
+    nth = (top_n_per_window(pool_totals, step_col, "total", "post_id", n)
            .where(F.col("rank") == n)
-           .groupBy(F.unix_seconds(bucket_start(F.col("tick"), 3600)).alias("hour"))
-           .agg(F.min("total").alias("bound"), F.count(F.lit(1)).alias("ticks")))
-    hours = hourly_bounds([(r["hour"], r["bound"], r["ticks"]) for r in nth.collect()], last_tick)
-    stop = F.timestamp_seconds(F.lit(last_tick))
-    if hours:
-        values = F.array(*[F.lit(b) for _, b in hours])
-        starts = F.array(*[F.timestamp_seconds(F.lit(h)) for h, _ in hours])
+           .groupBy(F.unix_seconds(bucket_start(F.col(step_col), period_seconds)).alias("period"))
+           .agg(F.min("total").alias("bound"), F.count(F.lit(1)).alias("steps")))
+    periods = period_bounds([(r["period"], r["bound"], r["steps"]) for r in nth.collect()],
+                            last_step, step_seconds, period_seconds)
+    stop = F.timestamp_seconds(F.lit(last_step))
+    if periods:
+        values = F.array(*[F.lit(b) for _, b in periods])
+        starts = F.array(*[F.timestamp_seconds(F.lit(p)) for p, _ in periods])
         at_most = F.size(F.filter(values, lambda b: b <= F.col("_final")))
-        cut = F.when(at_most < len(hours), F.element_at(starts, at_most + 1) - F.expr("INTERVAL 1 MINUTE"))
+        cut = F.when(at_most < len(periods), F.element_at(starts, at_most + 1) - F.expr(f"INTERVAL {step}"))
         stop = F.coalesce(cut, stop)
     candidates = incs.join(finals.select("post_id", stop.alias("_stop")), "post_id")
-    totals = (dense_running_sum(candidates, "tick", last_tick, "1 MINUTE", "total", stop_col="_stop")
-              .withColumnRenamed("tick", "snapshot_at"))
-    return leaderboard(totals, n)
+    totals = dense_running_sum(candidates, step_col, last_step, step, "total", stop_col="_stop")
+    return top_n_per_window(totals, step_col, "total", "post_id", n)
 
 
-def hourly_bounds(rows: list[tuple[int, int, int]], last_tick: int) -> list[tuple[int, int]]:
-    """(hour start, bound) for the hours in which every tick has a bound, in
-    time order; ``rows`` are (hour start, minimum bound, ticks with a bound).
-
-    An hour with a tick lacking a bound (fewer than n pool posts yet) is left
-    out, which only weakens the pruning.
-    """
+def period_bounds(rows: list[tuple[int, int, int]], last_step: int, step_seconds: int,
+                  period_seconds: int) -> list[tuple[int, int]]:
+    """(period start, bound) for the periods in which every step has a bound,
+    in time order; ``rows`` are (period start, minimum bound, steps with a
+    bound).  A period with a step lacking a bound (fewer than n pool posts
+    yet) is left out, which only weakens the pruning."""
+    per_period = period_seconds // step_seconds
     kept = []
-    for hour, bound, ticks in sorted(rows):
-        expected = min(60, (last_tick - hour) // 60 + 1)
-        if ticks == expected:
-            kept.append((hour, bound))
+    for start, bound, steps in sorted(rows):
+        if steps == min(per_period, (last_step - start) // step_seconds + 1):
+            kept.append((start, bound))
     return kept
 
 
+def leaderboard_from_reposts(reposts: DataFrame, last_tick: int, n: int = 10, pool_factor: int = 4,
+                             ts: str = "received_at") -> DataFrame:
+    """Top n posts per minute tick by running total (see
+    :func:`top_running_totals`); equals :func:`leaderboard` over the full
+    running totals."""
+    ranked = top_running_totals(minute_increments(reposts, ts), "tick", last_tick, 60, n, pool_factor)
+    return ranked.select(F.col("tick").alias("snapshot_at"), "rank", "post_id", "total")
+
+
+def window_increments(reposts: DataFrame, ts: str = "received_at", minutes: int = WINDOW_MINUTES,
+                      count_col: str | None = None) -> DataFrame:
+    """(post_id, window_start, n): reposts per post and epoch-aligned window;
+    with ``count_col`` each row stands for that many reposts."""
+    weight = F.sum(count_col) if count_col else F.count(F.lit(1))
+    return (reposts.groupBy("post_id", bucket_start(F.col(ts), minutes * 60).alias("window_start"))
+            .agg(weight.cast("bigint").alias("n")))
+
+
+def last_window_start(last_tick: int, minutes: int = WINDOW_MINUTES) -> int:
+    """Start (epoch seconds) of the window holding the last tick minus a minute."""
+    span = minutes * 60
+    return (last_tick - 60) // span * span
+
+
 def window_max(reposts: DataFrame, last_tick: int, ts: str = "received_at",
                minutes: int = WINDOW_MINUTES, count_col: str | None = None) -> DataFrame:
     """Largest running total per post in each epoch-aligned window of ``minutes``
@@ -149,12 +174,8 @@ def window_max(reposts: DataFrame, last_tick: int, ts: str = "received_at",
     computed from per-window counts with a running sum, without per-tick rows.
     With ``count_col`` each row stands for that many reposts.
     """
-    size = f"{minutes} minutes"
-    weight = F.sum(count_col) if count_col else F.count(F.lit(1))
-    per_window = (reposts.groupBy("post_id", F.window(F.col(ts), size).start.alias("window_start"))
-                  .agg(weight.cast("bigint").alias("n")))
-    span = minutes * 60
-    last_start = (last_tick - 60) // span * span
+    per_window = window_increments(reposts, ts, minutes, count_col)
+    last_start = last_window_start(last_tick, minutes)
     return (dense_running_sum(per_window, "window_start", last_start, f"{minutes} MINUTES", "max_total")
             .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES"))
             .select("window_start", "window_end", "post_id", "max_total"))
@@ -163,7 +184,26 @@ def window_max(reposts: DataFrame, last_tick: int, ts: str = "received_at",
 def top_posts(maxima: DataFrame, archive: DataFrame, n: int = 5) -> DataFrame:
     """Top n posts per window by ``max_total`` (ties by post_id) with author and
     text from the archive; a post missing there is kept and flagged deleted."""
-    top = top_n_per_window(maxima, "window_start", "max_total", "post_id", n)
+    return with_archive(top_n_per_window(maxima, "window_start", "max_total", "post_id", n), archive)
+
+
+def top_posts_from_reposts(reposts: DataFrame, last_tick: int, archive: DataFrame, n: int = 5,
+                           ts: str = "received_at", minutes: int = WINDOW_MINUTES,
+                           count_col: str | None = None) -> DataFrame:
+    """:func:`top_posts` over :func:`window_max`, ranked without expanding every
+    post to every window (see :func:`top_running_totals`)."""
+    ranked = top_running_totals(window_increments(reposts, ts, minutes, count_col), "window_start",
+                                last_window_start(last_tick, minutes), minutes * 60, n,
+                                period_seconds=24 * 3600)
+    top = ranked.select("window_start",
+                        (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end"),
+                        "post_id", F.col("total").alias("max_total"), "rank")
+    return with_archive(top, archive)
+
+
+def with_archive(top: DataFrame, archive: DataFrame) -> DataFrame:
+    """Ranked (window_start, window_end, rank, post_id, max_total) rows with the
+    archived author and text; a missing post is kept and flagged deleted."""
     looked_up = archive.select("post_id", F.col("screen_name").alias("_name"),
                                F.coalesce("full_text", "text").alias("_text"),
                                F.lit(True).alias("_found"))

@@ -237,7 +237,7 @@ def top_posts_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
         return _empty(spark, "window_start timestamp, window_end timestamp, rank int, post_id bigint, "
                              "total bigint, screen_name string, text string, deleted boolean")
     archive = load_table(spark, tables_dir, "post_archive").select("post_id", "screen_name", "text", "full_text")
-    return R.top_posts(R.window_max(reposts, last), archive, n)
+    return R.top_posts_from_reposts(reposts, last, archive, n)
 
 
 def approx_distinct_reposters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -257,4 +257,4 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     # Each increment stands for n reposts that first count at its tick; their
     # 15-minute window is that of the minute before the tick.
     counted = incs.select("post_id", (F.col("tick") - F.expr("INTERVAL 1 MINUTE")).alias("received_at"), "n")
-    return R.top_posts(R.window_max(counted, last_tick, count_col="n"), archive, report_n)
+    return R.top_posts_from_reposts(counted, last_tick, archive, report_n, count_col="n")

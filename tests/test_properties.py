@@ -100,3 +100,17 @@ def test_running_totals_match_python(spark, rows):
     pruned = R.leaderboard_from_reposts(df, last, 2, pool_factor=1).collect()
     dense = R.leaderboard(R.running_totals(df, last), 2).collect()
     assert sorted(map(tuple, pruned)) == sorted(map(tuple, dense))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 6 * 3600), st.integers(1, 9)), min_size=1, max_size=60),
+       st.integers(1, 4))
+def test_pruned_window_ranking_equals_full(spark, rows, n):
+    df = spark.createDataFrame([(base + dt.timedelta(seconds=s), p) for s, p in rows],
+                               "received_at timestamp, post_id long")
+    archive = spark.createDataFrame([(p, f"a{p}", f"t{p}", None) for p in range(1, 9, 2)],
+                                    "post_id long, screen_name string, text string, full_text string")
+    last = R.tick_bounds(df)[1]
+    full = R.top_posts(R.window_max(df, last), archive, n).collect()
+    pruned = R.top_posts_from_reposts(df, last, archive, n).collect()
+    assert sorted(map(tuple, full)) == sorted(map(tuple, pruned))
