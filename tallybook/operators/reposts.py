@@ -86,8 +86,14 @@ def leaderboard(totals: DataFrame, n: int = 10) -> DataFrame:
             .select("snapshot_at", "rank", "post_id", "total"))
 
 
+# Up to this many (post, step) rows the running totals are ranked directly;
+# beyond it, posts that can no longer rank are cut off first.
+DENSE_RANKING_ROWS = 20_000_000
+
+
 def top_running_totals(increments: DataFrame, step_col: str, last_step: int, step_seconds: int,
-                       n: int, pool_factor: int = 4, period_seconds: int = 3600) -> DataFrame:
+                       n: int, pool_factor: int = 4, period_seconds: int = 3600,
+                       dense_rows: int = DENSE_RANKING_ROWS) -> DataFrame:
     """Top n posts at every step by running total (ties by post_id), without
     expanding every post to every step.
 
@@ -99,11 +105,17 @@ def top_running_totals(increments: DataFrame, step_col: str, last_step: int, ste
     at the first period whose bound exceeds its final total.  L comes from the
     pool's own totals (pool size x steps rows); one number per period is
     brought to the driver.  The result equals ranking the full running totals.
-    Adds ``total`` and ``rank``.
+    When posts x steps is at most ``dense_rows`` the full totals are ranked
+    directly, which is cheaper at that size.  Adds ``total`` and ``rank``.
     """
     step = f"{step_seconds} SECONDS"
     shared_dir(increments.sparkSession)
     incs = increments.select("post_id", step_col, "n").checkpoint(eager=True)
+    size = incs.agg(F.countDistinct("post_id").alias("posts"),
+                    F.unix_seconds(F.min(step_col)).alias("first")).first()
+    if size["posts"] == 0 or size["posts"] * ((last_step - size["first"]) // step_seconds + 1) <= dense_rows:
+        return top_n_per_window(dense_running_sum(incs, step_col, last_step, step, "total"),
+                                step_col, "total", "post_id", n)
     finals = incs.groupBy("post_id").agg(F.sum("n").alias("_final"))
     pool = finals.orderBy(F.col("_final").desc(), F.col("post_id").asc()).limit(pool_factor * n)
     pool_totals = dense_running_sum(incs.join(F.broadcast(pool.select("post_id")), "post_id", "left_semi"),
@@ -141,11 +153,12 @@ def period_bounds(rows: list[tuple[int, int, int]], last_step: int, step_seconds
 
 
 def leaderboard_from_reposts(reposts: DataFrame, last_tick: int, n: int = 10, pool_factor: int = 4,
-                             ts: str = "received_at") -> DataFrame:
+                             ts: str = "received_at", dense_rows: int = DENSE_RANKING_ROWS) -> DataFrame:
     """Top n posts per minute tick by running total (see
     :func:`top_running_totals`); equals :func:`leaderboard` over the full
     running totals."""
-    ranked = top_running_totals(minute_increments(reposts, ts), "tick", last_tick, 60, n, pool_factor)
+    ranked = top_running_totals(minute_increments(reposts, ts), "tick", last_tick, 60, n, pool_factor,
+                                dense_rows=dense_rows)
     return ranked.select(F.col("tick").alias("snapshot_at"), "rank", "post_id", "total")
 
 
@@ -189,12 +202,12 @@ def top_posts(maxima: DataFrame, archive: DataFrame, n: int = 5) -> DataFrame:
 
 def top_posts_from_reposts(reposts: DataFrame, last_tick: int, archive: DataFrame, n: int = 5,
                            ts: str = "received_at", minutes: int = WINDOW_MINUTES,
-                           count_col: str | None = None) -> DataFrame:
+                           count_col: str | None = None, dense_rows: int = DENSE_RANKING_ROWS) -> DataFrame:
     """:func:`top_posts` over :func:`window_max`, ranked without expanding every
     post to every window (see :func:`top_running_totals`)."""
     ranked = top_running_totals(window_increments(reposts, ts, minutes, count_col), "window_start",
                                 last_window_start(last_tick, minutes), minutes * 60, n,
-                                period_seconds=24 * 3600)
+                                period_seconds=24 * 3600, dense_rows=dense_rows)
     top = ranked.select("window_start",
                         (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end"),
                         "post_id", F.col("total").alias("max_total"), "rank")

@@ -109,23 +109,22 @@ def genre_report_job(spark: SparkSession, tables_dir: str, genres: Sequence[str]
     each requested genre.
 
     The ratings are aggregated once into per-film statistics, written under
-    ``out_dir/film_stats`` (one row per film) and ranked from there.  Each
-    report is written on its own, sorted by genre and rank, under
-    ``out_dir/<report>``; the union of all five (with a ``report`` column) is
-    returned.
+    ``out_dir/film_stats`` (one row per film) and ranked from there.  The five
+    reports are written in one pass, each on its own under
+    ``out_dir/reports/report=<name>`` sorted by genre and rank; their union
+    (with a ``report`` column) is returned.
     """
     out_dir = out_dir or job_dir(spark, "genre_report")
     _stats(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/film_stats")
     stats = spark.read.parquet(f"{out_dir}/film_stats")
     reports = genre_reports(spark, tables_dir, genres, n, min_ratings, stats)
+    union = None
     for name, df in reports.items():
-        order = ["genre"] if name == "films_per_genre" else ["genre", "rank"]
-        _as_report(df, name).orderBy(*order).write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    written = [spark.read.parquet(f"{out_dir}/{name}") for name in reports]
-    result = written[0]
-    for df in written[1:]:
-        result = result.unionByName(df)
-    return result
+        part = _as_report(df, name)
+        union = part if union is None else union.unionByName(part)
+    (union.repartition("report").sortWithinPartitions("genre", "rank")
+     .write.mode("overwrite").partitionBy("report").parquet(f"{out_dir}/reports"))
+    return spark.read.parquet(f"{out_dir}/reports").select(*REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

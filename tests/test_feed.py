@@ -207,7 +207,7 @@ def test_pruned_leaderboard_equals_dense_with_ties(spark):
     last = R.tick_bounds(reposts)[1]
     for n in (1, 3, 10):
         dense = R.leaderboard(R.running_totals(reposts, last), n)
-        pruned = R.leaderboard_from_reposts(reposts, last, n, pool_factor=1)
+        pruned = R.leaderboard_from_reposts(reposts, last, n, pool_factor=1, dense_rows=0)
         assert sorted(map(tuple, dense.collect())) == sorted(map(tuple, pruned.collect()))
 
 

@@ -35,8 +35,8 @@ def test_report_job_is_union_of_reports(spark, mid_dir, scratch):
     assert out.columns == GP.REPORT_COLUMNS
     parts = {r.report: r.n for r in out.groupBy("report").agg(F.count("*").alias("n")).collect()}
     assert parts["films_per_genre"] == 3
-    for name in ("most_rated", "least_rated", "best_rated", "worst_rated"):
-        assert os.path.isdir(f"{scratch}/{name}")
+    for name in ("films_per_genre", "most_rated", "least_rated", "best_rated", "worst_rated"):
+        assert os.path.isdir(f"{scratch}/reports/report={name}")
         assert parts[name] == GP.genre_reports(spark, mid_dir)[name].count()
 
 

@@ -97,7 +97,7 @@ def test_running_totals_match_python(spark, rows):
             if n:
                 want[(tick, post)] = n
     assert got == want
-    pruned = R.leaderboard_from_reposts(df, last, 2, pool_factor=1).collect()
+    pruned = R.leaderboard_from_reposts(df, last, 2, pool_factor=1, dense_rows=0).collect()
     dense = R.leaderboard(R.running_totals(df, last), 2).collect()
     assert sorted(map(tuple, pruned)) == sorted(map(tuple, dense))
 
@@ -112,5 +112,5 @@ def test_pruned_window_ranking_equals_full(spark, rows, n):
                                     "post_id long, screen_name string, text string, full_text string")
     last = R.tick_bounds(df)[1]
     full = R.top_posts(R.window_max(df, last), archive, n).collect()
-    pruned = R.top_posts_from_reposts(df, last, archive, n).collect()
+    pruned = R.top_posts_from_reposts(df, last, archive, n, dense_rows=0).collect()
     assert sorted(map(tuple, full)) == sorted(map(tuple, pruned))
