@@ -104,7 +104,7 @@ def top_running_totals(increments: DataFrame, step_col: str, last_step: int, ste
     final total is below L(T) cannot rank at T or later, so its steps are cut
     at the first period whose bound exceeds its final total.  L comes from the
     pool's own totals (pool size x steps rows); one number per period is
-    brought to the driver.  The result equals ranking the full running totals.
+    brought to the Spark driver.  The result equals ranking the full running totals.
     When posts x steps is at most ``dense_rows`` the full totals are ranked
     directly, which is cheaper at that size.  Adds ``total`` and ``rank``.
     """
