@@ -162,3 +162,12 @@ def test_unique_search_keeps_one_title_per_product(spark, small_dir):
     assert len({r.asin for r in rows}) == len(rows)
     every = PP.product_rating_search_job(spark, small_dir).collect()
     assert {r.asin for r in rows} == {r.asin for r in every}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_titled_rating_job_matches_brute_force(spark, data_root, folder, scratch):
+    tables = os.path.join(data_root, folder)
+    got = [tuple(r) for r in PP.titled_rating_job(spark, tables, out_dir=scratch).collect()]
+    assert normalise(got) == normalise(_brute_titled(spark, tables))
+    rejects = spark.read.parquet(f"{scratch}/meta_rejects")
+    assert rejects.count() == PP.product_meta_rejects(spark, tables).count()
