@@ -92,7 +92,7 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
                             max_files_per_trigger: int | None = None,
                             feed_glob: str = "status_feed.parquet",
                             time_col: str = "received_at",
-                            partitions: int | None = None) -> DataFrame | StreamingQuery:
+                            partitions: int | None = None, show_rows: int = 0) -> DataFrame | StreamingQuery:
     """Count plain posts per author in tumbling 1- and 10-minute windows of
     arrival time (or, with ``time_col='created_at'``, of creation time),
     updating every ``interval``.
@@ -106,7 +106,8 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
     largest window size and the state of older windows is released.  A post
     later than that may still count when its window had no state left, and
     is ignored when the window's earlier count is larger: the final count is
-    the largest update of each window.
+    the largest update of each window.  With ``show_rows`` each trigger also
+    prints that many of its top rows to the console.
     """
     spark = stream_session(spark, partitions)
     out_dir = out_dir or job_dir(spark, "author_window_counts")
@@ -123,6 +124,9 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
         ranked = W.top_n_per_window(batch.withColumn("_w", F.struct("window_minutes", "window_start")),
                                     "_w", "n_posts", "screen_name", top_n).drop("_w")
         write_batch(ranked, f"{out_dir}/top", batch_id)
+        if show_rows:
+            (ranked.orderBy("window_minutes", "window_start", "rank")
+             .show(show_rows, truncate=False))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(emit)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
@@ -161,7 +165,7 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                        top_n: int = 10, report_n: int = 5, interval: str = "60 seconds",
                        available_now: bool = True, max_files_per_trigger: int | None = None,
                        feed_glob: str = "status_feed.parquet",
-                       partitions: int | None = None) -> DataFrame | StreamingQuery:
+                       partitions: int | None = None, show_rows: int = 0) -> DataFrame | StreamingQuery:
     """Running repost totals per tracked post with minute snapshots, a
     leaderboard every minute and the 15-minute top-posts report.
 
@@ -178,7 +182,8 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     ``post_archive`` and deleted posts flagged, under ``out_dir/reports``.
     Every output sits in a folder named by the batch id and is replaced when the
     batch is retried.  A replay returns the report of every window, the last
-    one ranked at the final tick.
+    one ranked at the final tick.  With ``show_rows`` each batch prints that
+    many rows of its latest leaderboard and of its reports to the console.
     """
     spark = stream_session(spark, partitions)
     out_dir = out_dir or job_dir(spark, "repost_counter")
@@ -238,6 +243,11 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                 F.timestamp_seconds(F.unix_seconds("snapshot_at") - span).alias("window_start"),
                 F.col("snapshot_at").alias("window_end"), "post_id", F.col("total").alias("max_total"))
             write_batch(R.top_posts(closing, archive, report_n), f"{out_dir}/reports", batch_id)
+            if show_rows:
+                latest = F.timestamp_seconds(F.lit(last_new))
+                R.leaderboard(totals.where(F.col("snapshot_at") == latest), top_n).orderBy("rank").show(show_rows)
+                (spark.read.parquet(f"{out_dir}/reports/batch_id={batch_id}")
+                 .orderBy("window_start", "rank").show(show_rows, truncate=False))
         finally:
             totals.unpersist()
 
