@@ -230,8 +230,12 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
         totals = (R.dense_running_sum(combined, "tick", last_new, "1 MINUTE", "total")
                   .withColumnRenamed("tick", "snapshot_at").persist())
         try:
+            # Minutes before any post has a total get one marker row (null post).
             ticks = spark.range(first_new, last_new + 60, 60).select(F.timestamp_seconds("id").alias("snapshot_at"))
-            write_batch(ticks.join(totals, "snapshot_at", "left").sortWithinPartitions("snapshot_at"),
+            empty = (ticks.join(totals.select("snapshot_at").distinct(), "snapshot_at", "left_anti")
+                     .select("snapshot_at", F.lit(None).cast("bigint").alias("post_id"),
+                             F.lit(None).cast("bigint").alias("total")))
+            write_batch(totals.select("snapshot_at", "post_id", "total").unionByName(empty),
                         f"{out_dir}/snapshots", batch_id)
             write_batch(R.leaderboard(totals, top_n), f"{out_dir}/leaderboard", batch_id)
             write_batch(totals.where(F.col("snapshot_at") == F.timestamp_seconds(F.lit(last_new)))
