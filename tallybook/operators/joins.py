@@ -1,0 +1,52 @@
+"""Joins of large row sets to per-key tables that survive hot keys.
+
+When one key (a film with a third of all ratings, a very active user) holds a
+large share of the rows, a shuffled join sends all of its rows to one task.
+``skew_aware_join`` finds such keys first, joins their rows map-side against a
+broadcast of just their few matching rows, and shuffles only the remaining
+keys.  The result is the same as the plain join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it holds more rows than this share of a shuffle partition's
+# fair share, and at least this many rows.
+HOT_SHARE = 0.5
+MIN_HOT_ROWS = 1_000
+# At most this many hot keys are split off (they are broadcast).
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(big: DataFrame, key: str, min_rows: int | None = None) -> list:
+    """Keys of ``big`` holding more than ``min_rows`` rows (default: half of
+    an even share of one shuffle partition, and at least :data:`MIN_HOT_ROWS`),
+    most frequent first, at most :data:`MAX_HOT_KEYS`.  Counts are combined
+    map-side; only the hot keys reach the Spark driver."""
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    if min_rows is None:
+        partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        min_rows = max(MIN_HOT_ROWS, int(HOT_SHARE * total / max(partitions, 1)))
+    rows = (counts.where(F.col("_n") > min_rows).where(F.col(key).isNotNull())
+            .orderBy(F.col("_n").desc()).limit(MAX_HOT_KEYS).collect())
+    return [r[key] for r in rows]
+
+
+def skew_aware_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                    hot: list | None = None) -> DataFrame:
+    """``big.join(small, key, how)`` (how: inner or left), with the rows of hot
+    keys joined against a broadcast of their matching ``small`` rows and only
+    the other keys shuffled.  ``small`` is a per-key table; ``hot`` defaults
+    to :func:`hot_keys` of ``big``."""
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    hot = hot_keys(big, key) if hot is None else hot
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_side = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
+    cold_side = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
+    return hot_side.unionByName(cold_side)

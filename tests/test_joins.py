@@ -1,0 +1,37 @@
+"""The skew-aware join equals the plain join and keeps hot keys off the shuffle."""
+
+from __future__ import annotations
+
+import pytest
+
+from tallybook.operators.joins import hot_keys, skew_aware_join
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    # Made-up rows: key 8 holds a third of them; a null key and an unmatched key too.
+    rows = [(8, i) for i in range(3000)] + [(k % 400, i) for k, i in zip(range(6000), range(6000))]
+    rows += [(None, 1), (999_999, 2)]
+    big = spark.createDataFrame(rows, "key long, v long")
+    small = spark.createDataFrame([(k, f"name{k}") for k in range(0, 400, 2)], "key long, name string")
+    return big, small
+
+
+def test_hot_key_found(skewed):
+    big, _ = skewed
+    assert hot_keys(big, "key", min_rows=100) == [8]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_equals_plain_join(skewed, how):
+    big, small = skewed
+    plain = big.join(small, "key", how)
+    split = skew_aware_join(big, small, "key", how, hot=hot_keys(big, "key", min_rows=100))
+    assert sorted(map(tuple, split.select(*plain.columns).collect()), key=repr) == \
+        sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_hot_rows_join_by_broadcast(skewed):
+    big, small = skewed
+    plan = skew_aware_join(big, small, "key", hot=[8])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
