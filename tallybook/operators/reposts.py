@@ -228,9 +228,10 @@ def with_archive(top: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def distinct_reposters(reposts: DataFrame, ts: str = "received_at",
-                       minutes: int = WINDOW_MINUTES, rsd: float = 0.01) -> DataFrame:
+                       minutes: int = WINDOW_MINUTES, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct reposting accounts per post and window (HyperLogLog++
-    with relative standard deviation ``rsd``)."""
+    with relative standard deviation ``rsd``; 0.02 keeps 4,096 registers per
+    group, and small counts are exact up to hash collisions)."""
     w = F.window(F.col(ts), f"{minutes} minutes")
     return (reposts.groupBy(w.alias("_w"), "post_id")
             .agg(F.approx_count_distinct("user_id", rsd).alias("n_reposters"))
