@@ -45,10 +45,17 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
             .select(F.regexp_replace("value", "\r$", "").alias("line")))
 
 
+# Null token for reading files that hold no nulls: it cannot occur in text, so
+# a quoted empty field reads back as an empty string rather than null.
+NO_NULLS = "\u0000"
+
+
 def read_headerless_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Headerless RFC 4180 CSV written by :func:`write_csv`, bound to ``schema``."""
+    """Headerless RFC 4180 CSV written by :func:`write_csv`, bound to ``schema``
+    (values are never null; ``""`` reads back as an empty string)."""
     return (spark.read.schema(schema).options(**RFC4180_OPTIONS).option("lineSep", LINE_SEP)
             .option("header", "false").option("mode", "FAILFAST")
+            .option("nullValue", NO_NULLS).option("emptyValue", "")
             .option("multiLine", "true").csv(path))
 
 
@@ -56,7 +63,8 @@ def parse_csv_lines(lines: DataFrame, schema: str, line_col: str = "line") -> Da
     """Parses each text line as one CSV record by CSV rules (quotes honoured),
     keeping the line itself; fields come out under ``schema``'s names."""
     names = [f.name for f in T.StructType.fromDDL(schema).fields]
-    return (lines.withColumn("_rec", F.from_csv(F.col(line_col), schema, RFC4180_OPTIONS))
+    options = dict(RFC4180_OPTIONS, nullValue=NO_NULLS, emptyValue="")
+    return (lines.withColumn("_rec", F.from_csv(F.col(line_col), schema, options))
             .select(*[F.col(f"_rec.{n}").alias(n) for n in names], *lines.columns))
 
 

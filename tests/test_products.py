@@ -133,7 +133,8 @@ def test_csv_lines_read_back_exactly(spark, small_dir):
 def test_csv_round_trip_with_awkward_titles(spark, scratch):
     # Made-up titles with commas, quotes, padding and a line break.
     data = [("0000000001", 'Case, "Pro" edition', 4.25), ("0000000002", "  padded  ", 1.0 / 3),
-            ("0000000003", "two\nlines", 2.0), ("0000000004", "\r", 3.5), ("0000000005", "a\r\nb", 1.0)]
+            ("0000000003", "two\nlines", 2.0), ("0000000004", "\r", 3.5), ("0000000005", "a\r\nb", 1.0),
+            ("", "empty asin", 2.5), (" 0000000006 ", "null", 4.0)]
     df = spark.createDataFrame(data, PP.NAMED_RATING_SCHEMA)
     csv_io.write_csv(df, f"{scratch}/out", single_file=True)
     back = csv_io.read_headerless_csv(spark, f"{scratch}/out", PP.NAMED_RATING_SCHEMA)

@@ -21,7 +21,7 @@ from tallybook.sources import csv_io
 SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 
 # Text with the characters CSV quoting has to deal with.
-awkward_text = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\'é&;=') + ["é", "中"]), min_size=1,
+awkward_text = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\'é&;=') + ["é", "中"]), min_size=0,
                        max_size=12)
 ratings = st.floats(min_value=1.0, max_value=5.0, allow_nan=False)
 
