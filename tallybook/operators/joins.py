@@ -35,6 +35,25 @@ def hot_keys(big: DataFrame, key: str, min_rows: int | None = None) -> list:
     return [r[key] for r in rows]
 
 
+def hot_keys_of(big: DataFrame, keys: list[str]) -> dict[str, list]:
+    """:func:`hot_keys` for several key columns at once: one count of ``big``
+    for the threshold, then one grouping-sets pass that counts every key
+    column (each combined map-side).  In the rows of key k's set every other
+    key is null, so each row names one key value; a null value of k itself is
+    never hot."""
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    min_rows = max(MIN_HOT_ROWS, int(HOT_SHARE * big.count() / max(partitions, 1)))
+    counts = (big.groupingSets([[k] for k in keys], *keys)
+              .agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > min_rows))
+    found = {k: [] for k in keys}
+    for row in counts.orderBy(F.col("_n").desc()).limit(MAX_HOT_KEYS * len(keys)).collect():
+        present = [k for k in keys if row[k] is not None]
+        if len(present) == 1 and len(found[present[0]]) < MAX_HOT_KEYS:
+            found[present[0]].append(row[present[0]])
+    return found
+
+
 def skew_aware_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                     hot: list | None = None) -> DataFrame:
     """``big.join(small, key, how)`` (how: inner or left), with the rows of hot

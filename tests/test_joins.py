@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallybook.operators.joins import hot_keys, skew_aware_join
+from tallybook.operators.joins import hot_keys, hot_keys_of, skew_aware_join
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +35,12 @@ def test_hot_rows_join_by_broadcast(skewed):
     big, small = skewed
     plan = skew_aware_join(big, small, "key", hot=[8])._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_hot_keys_of_several_columns(spark):
+    # Made-up pairs: user 1 and film 5 are hot, nothing else is.
+    rows = [(1, i % 50) for i in range(3000)] + [(i % 70 + 2, 5) for i in range(2500)] + \
+           [(i + 100, i % 40 + 100) for i in range(500)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long")
+    hot = hot_keys_of(df, ["user_id", "movie_id"])
+    assert hot == {"user_id": [1], "movie_id": [5]}
