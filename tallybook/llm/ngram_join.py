@@ -130,18 +130,19 @@ def _prefixes(docs: DataFrame, id_col: str, text_col: str, size: int, percent: i
 def _product(postings: DataFrame, percent: int, leaders: bool) -> DataFrame:
     """Candidate pairs ``(a, b)`` of one product over the blocks of ``postings``.
 
-    ``postings`` has a row ``(ngram, component, id, n)`` for each entry of the matrix.
+    ``postings`` has a row ``(ngram, component, id, n, pos)`` for each entry of the matrix:
+    the set's size and the n-gram's place in its order.
     With ``leaders`` a column pairs its smallest id with the others; otherwise it pairs
     all ids of different components.
     """
 
-    def count(ngram, component, ids, n):
+    def count(ngram, component, ids, n, place):
         """Overlaps of the pairs in complete columns, summed over these columns."""
         first = np.flatnonzero(np.diff(ngram, prepend=ngram[0] - 1))
         size = np.diff(np.append(first, len(ngram)))
         low = np.minimum.reduceat(component, first)
         mixed = np.repeat(low != np.maximum.reduceat(component, first), size)
-        ids, n, component = ids[mixed], n[mixed], component[mixed]
+        ids, n, component, place = ids[mixed], n[mixed], component[mixed], place[mixed]
         size = size[mixed[first]]
         ahead = np.repeat(np.cumsum(size), size) - np.arange(len(ids)) - 1
         found = []
@@ -155,27 +156,34 @@ def _product(postings: DataFrame, percent: int, leaders: bool) -> DataFrame:
                 step += 1
                 here = here[ahead[here] >= step]
                 if sum(len(x) for x, _ in found) > 4_000_000:
-                    yield from total(ids, n, component, found)
+                    yield from total(ids, n, component, place, found)
                     found = []
-        yield from total(ids, n, component, found)
+        yield from total(ids, n, component, place, found)
 
-    def total(ids, n, component, found):
+    def total(ids, n, component, place, found):
         if not found:
             return
         x, y = (np.concatenate(side) for side in zip(*found))
         near = ((component[x] != component[y])
                 & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])))
         x, y = x[near], y[near]
+        # A similar pair has at least ``least`` common n-grams among the first ones of both
+        # sets: as many as an overlap may lack, and ``least`` more.
+        overlap = _least_overlap(n[x], n[y], percent)
+        spare = [n[z] - _least_shared(n[z], percent) + 1 - (n[z] - overlap) for z in (x, y)]
+        least = (np.minimum(*spare) + 2) // 3
+        early = (place[x] < n[x] - overlap + least) & (place[y] < n[y] - overlap + least)
+        x, y, least = x[early], y[early], least[early]
         if not len(x):
             return
         known, local = np.unique(ids, return_inverse=True)
         pair, at, times = np.unique(local[x] * len(known) + local[y], return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array(known[pair // len(known)]), pa.array(known[pair % len(known)]),
-             pa.array(n[x[at]]), pa.array(n[y[at]]), pa.array(times)], names=["a", "b", "na", "nb", "common"])
+             pa.array(least[at]), pa.array(times)], names=["a", "b", "least", "common"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = [np.zeros(0, np.int64)] * 4
+        rest = [np.zeros(0, np.int64)] * 5
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -187,17 +195,11 @@ def _product(postings: DataFrame, percent: int, leaders: bool) -> DataFrame:
         if len(rest[0]):
             yield from count(*rest)
 
-    pairs = (postings.repartition("ngram").sortWithinPartitions("ngram", "id")
-             .mapInArrow(run, "a long, b long, na long, nb long, common long")
-             .groupBy("a", "b").agg(F.max("na").alias("na"), F.max("nb").alias("nb"),
-                                    F.sum("common").alias("common")))
-    # Of the n - least + 1 n-grams of a set that enter, n - overlap may be missing in the other.
-    overlap = F.ceil((F.col("na") + F.col("nb")) * percent / (100 + percent) - 1e-9)
-
-    def least(n: str):
-        return overlap - F.ceil(F.col(n) * percent / 100 - 1e-9) + 1
-
-    return pairs.filter(F.col("common") >= F.least(least("na"), least("nb"))).select("a", "b")
+    return (postings.select("ngram", "component", "id", "n", "pos")
+            .repartition("ngram").sortWithinPartitions("ngram", "id")
+            .mapInArrow(run, "a long, b long, least long, common long")
+            .groupBy("a", "b").agg(F.max("least").alias("least"), F.sum("common").alias("common"))
+            .filter("common >= least").select("a", "b"))
 
 
 def _links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
@@ -252,7 +254,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     found = cut(_prefixes(docs, id_col, text_col, size, percent))
     sets = cut(found.filter("n > 0 and id is not null").groupBy("hash1", "hash2").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("ngrams").alias("ngrams")))
-    entries = F.explode("ngrams").alias("ngram")
+    entries = F.posexplode("ngrams").alias("pos", "ngram")
 
     alone = sets.select(entries, F.col("id").alias("component"), "id", "n")
     near = cut(_links(cut(_product(alone, percent, leaders=True)), docs, id_col, text_col, size, percent))
