@@ -55,7 +55,8 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str,
 
 
 def with_columns(df: DataFrame, text_col: str, fields: list[T.StructField],
-                 compute: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+                 compute: Callable[[pa.RecordBatch], list[pa.Array]],
+                 max_bytes: int = PIECE_BYTES) -> DataFrame:
     """``df`` plus ``fields``, which ``compute`` returns as Arrow arrays for each
     piece of rows.  A column of ``df`` with the name of a new one is replaced."""
     new = {f.name for f in fields}
@@ -63,7 +64,7 @@ def with_columns(df: DataFrame, text_col: str, fields: list[T.StructField],
     names = [f.name for f in kept] + [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, text_col):
+        for piece in pieces(batches, text_col, max_bytes):
             old = [piece.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays(old + compute(piece), names=names)
 

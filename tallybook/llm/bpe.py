@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 
 from tallybook.llm.arrays import gather_runs, text_bytes, with_columns
 
+# Texts encoded together: enough to share most words, few enough for their strings.
+ENCODE_BYTES = 4 << 20
+
 NO_RANK = np.iinfo(np.int64).max
 
 # White space that separates words: the Unicode property, without the ASCII file,
@@ -184,7 +187,7 @@ def encode(df: DataFrame, tokenizer: str, text_col: str = "text", out_col: str =
         ends = np.concatenate([[0], np.cumsum(size)])
         return [pa.ListArray.from_arrays(pa.array(ends[text_at], pa.int32()), pa.array(out, pa.int32()))]
 
-    return with_columns(df, text_col, [T.StructField(out_col, T.ArrayType(T.IntegerType()))], ids)
+    return with_columns(df, text_col, [T.StructField(out_col, T.ArrayType(T.IntegerType()))], ids, ENCODE_BYTES)
 
 
 def decode(df: DataFrame, tokenizer: str, ids_col: str = "token_ids", out_col: str = "decoded") -> DataFrame:

@@ -155,7 +155,7 @@ def _product(postings: DataFrame, percent: int, leaders: bool) -> DataFrame:
                 found.append((here, here + step))
                 step += 1
                 here = here[ahead[here] >= step]
-                if sum(len(x) for x, _ in found) > 4_000_000:
+                if sum(len(x) for x, _ in found) > 1_000_000:
                     yield from total(ids, n, component, place, found)
                     found = []
         yield from total(ids, n, component, place, found)
