@@ -13,8 +13,12 @@ from collections import Counter
 from hashlib import blake2b
 
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tallybook.llm.arrays import with_columns
 
 # A paragraph's sentences, in parts of at most this many characters.
 PHRASE = re.compile(r"[^.!?]{1,48}[.!?]*|[.!?]+")
@@ -80,13 +84,14 @@ def changed_paragraphs(a: str, b: str) -> list[int]:
     return changed
 
 
-def fingerprint(text: str | Column) -> Column:
-    """The fingerprint of each whole text of a column; null and empty texts share one."""
-
-    def trees(texts: pd.Series) -> pd.Series:
-        return pd.Series([merkle_tree(t) for t in texts], dtype=object)
-
-    return F.pandas_udf(trees, "string")(text)
+def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``df`` plus the fingerprints of whole texts; ``columns`` names the text column of each
+    new one.  Null and empty texts share one fingerprint.  A column of ``df`` with the name of
+    a new one is replaced."""
+    for out_col, text_col in columns.items():
+        df = with_columns(df, text_col, [T.StructField(out_col, T.StringType())], lambda piece, text_col=text_col: [
+            pa.array(map(merkle_tree, piece.column(text_col).to_pylist()), pa.string())])
+    return df
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:

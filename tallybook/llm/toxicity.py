@@ -54,11 +54,14 @@ def _fit(text_features: list[np.ndarray], labels: np.ndarray, max_features: int,
     bias = float(np.log((positive + 1) / (n - positive + 1)))
     if not 0 < positive < n:
         return np.zeros(0, np.int64), np.zeros(0), bias
-    size = np.fromiter(map(len, text_features), np.int64, n)
-    column, row = np.concatenate(text_features), np.repeat(np.arange(n), size)
     width = len(LENGTHS) << BITS
-    toxic = np.bincount(column, labels[row], width)
-    clean = np.bincount(column, 1 - labels[row], width)
+    counts = np.zeros((2, width))
+    for begin in range(0, n, 256):
+        for label in (0, 1):
+            own = [f for f, y in zip(text_features[begin:begin + 256], labels[begin:begin + 256]) if y == label]
+            if own:
+                counts[label] += np.bincount(np.concatenate(own), minlength=width)
+    clean, toxic = counts
     ratio = np.log((toxic + 1) / (positive + 2)) - np.log((clean + 1) / (n - positive + 2))
     # The features whose counts tell most between the labels, by their G statistic.
     share = positive / n
@@ -70,8 +73,8 @@ def _fit(text_features: list[np.ndarray], labels: np.ndarray, max_features: int,
     chosen = chosen[gain[chosen] > 2]
     number = np.full(width, -1)
     number[chosen] = np.arange(len(chosen))
-    kept = number[column] >= 0
-    column, row = number[column[kept]], row[kept]
+    columns = [c[c >= 0] for c in (number[f] for f in text_features)]
+    column, row = np.concatenate(columns), np.repeat(np.arange(n), [len(c) for c in columns])
     scale = ratio[chosen]
     weight, speed = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     weight[-1], square = bias, np.zeros(len(chosen) + 1)
