@@ -88,10 +88,10 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``df`` plus the fingerprints of whole texts; ``columns`` names the text column of each
     new one.  Null and empty texts share one fingerprint.  A column of ``df`` with the name of
     a new one is replaced."""
-    for out_col, text_col in columns.items():
-        df = with_columns(df, text_col, [T.StructField(out_col, T.StringType())], lambda piece, text_col=text_col: [
-            pa.array(map(merkle_tree, piece.column(text_col).to_pylist()), pa.string())])
-    return df
+    fields = [T.StructField(name, T.StringType()) for name in columns]
+    return with_columns(df, next(iter(columns.values())), fields, lambda piece: [
+        pa.array(map(merkle_tree, piece.column(text_col).to_pylist()), pa.string())
+        for text_col in columns.values()])
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:

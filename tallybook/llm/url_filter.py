@@ -144,9 +144,10 @@ def fit_url_model(labelled: DataFrame, url_col: str = "url", accept_col: str = "
     good, bad = steps["good"].to_numpy(float), (steps["all"] - steps["good"]).to_numpy(float)
     if not good.sum() or not bad.sum():
         return UrlModel(counts, 0.0)
-    # Accept from the step on that sets the two kinds apart best, half a step below it.
+    # Accept from the step on that sets the two kinds apart best; halfway to the one before.
     right = good[::-1].cumsum()[::-1] / good.sum() + (bad.cumsum() - bad) / bad.sum()
-    return UrlModel(counts, float(steps["at"][int(right.argmax())]) - 0.005)
+    best = int(right.argmax())
+    return UrlModel(counts, float(steps["at"][max(best - 1, 0):best + 1].mean()))
 
 
 def _scored(urls: DataFrame, counts: list, url_col: str) -> DataFrame:
