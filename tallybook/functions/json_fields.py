@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 
 def parse_json(text: Column) -> Column:
-    """VARIANT of ``text``, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text`` when all of it is one JSON value, else null.
+
+    The parser stops after the first value, so the text is read as the first of two
+    elements of an array; anything after its value breaks that form.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == "#end#"
+    return F.when(whole, F.variant_get(both, "$[0]", "variant"))
 
 
 def with_parsed(df: DataFrame, text_col: str, name: str = "_v") -> DataFrame:
@@ -21,8 +27,10 @@ def with_parsed(df: DataFrame, text_col: str, name: str = "_v") -> DataFrame:
 
     The parse sits in a one-element generator, which filters on values derived
     from it cannot be pushed below; otherwise the optimizer would inline (and
-    re-run) the parse inside every pushed-down predicate.
+    re-run) the parse inside every pushed-down predicate.  Of a repeated key the last
+    value counts, which is a setting of the session.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.select("*", F.explode(F.array(parse_json(F.col(text_col)))).alias(name))
 
 

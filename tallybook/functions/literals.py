@@ -29,17 +29,20 @@ def decode_record(line: str | None) -> dict | None:
     if line is None:
         return None
     try:
-        value = ast.literal_eval(line)
-    except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
+        value = json.loads(line)  # first, since only JSON joins "\\ud83d\\ude00" and reads "\\/" as a slash
+    except (ValueError, RecursionError):
         try:
-            value = json.loads(line)
-        except (ValueError, RecursionError):
+            value = ast.literal_eval(line)
+        except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
             return None
     return value if isinstance(value, dict) else None
 
 
 def _string_or_none(value):
-    return value if isinstance(value, str) else None
+    """A string in valid Unicode: halves of a surrogate pair are joined, single ones replaced."""
+    if not isinstance(value, str):
+        return None
+    return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def _record_fields_batch(lines: pd.Series) -> pd.DataFrame:

@@ -26,9 +26,6 @@ TWEET = "tweet"
 TWEETS_TOPIC = "Tweets"
 RETWEETS_TOPIC = "Retweets"
 
-# Largest member table that is broadcast to every task.
-BROADCAST_MEMBERS_LIMIT = 1_000_000
-
 DECODED_COLUMNS = ["msg_id", "received_at", "status_id", "created_at", "user_id", "screen_name",
                    "reply_to_status_id", "reply_to_user_id", "retweeted_status_id",
                    "retweeted_user_id", "text", "full_text"]
@@ -63,11 +60,8 @@ def decode(feed: DataFrame, payload_col: str = "payload") -> DataFrame:
 
 
 def member_ids(members: DataFrame, key: str = "user_id") -> DataFrame:
-    """Distinct member keys, hinted for broadcast when their count is within
-    :data:`BROADCAST_MEMBERS_LIMIT` (checked with one small count)."""
-    ids = members.select(key).where(F.col(key).isNotNull()).distinct()
-    n = ids.limit(BROADCAST_MEMBERS_LIMIT + 1).count()
-    return F.broadcast(ids) if n <= BROADCAST_MEMBERS_LIMIT else ids
+    """Distinct member keys; Spark broadcasts them in joins while they are small."""
+    return members.select(key).where(F.col(key).isNotNull()).distinct()
 
 
 def flag_members(df: DataFrame, key: Column, ids: DataFrame, flag: str) -> DataFrame:

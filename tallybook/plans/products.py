@@ -163,16 +163,15 @@ def title_search_job(spark: SparkSession, tables_dir: str, word: str = DEFAULT_W
     """Job 3: keep, unchanged, the titled-rating CSV lines whose title contains
     ``word`` (case-insensitive, whole title).
 
-    Its input is the CSV that job 2 writes from the tables; lines are parsed by
-    CSV rules, so quoted commas (and carriage returns) never shift fields.  A
-    title holding a line feed would span two lines and is not matched.  Matching lines are written
-    as text under ``out_dir/filtered``.
+    Its input is the CSV that job 2 writes from the tables; records are read by
+    CSV rules, so commas and line breaks within quotes never shift fields, and a title
+    with a line feed is matched as a whole.  Matching records are written as text under
+    ``out_dir/filtered``.
     """
     out_dir = out_dir or job_dir(spark, "title_search")
     titled_rating_job(spark, tables_dir, out_dir=out_dir)
-    lines = csv_io.read_lines(spark, f"{out_dir}/named_rating", csv_io.LINE_SEP)
-    parsed = csv_io.parse_csv_lines(lines, NAMED_RATING_SCHEMA)
-    matched = P.search_titles(parsed, word)
+    records = csv_io.read_headerless_csv(spark, f"{out_dir}/named_rating", NAMED_RATING_SCHEMA)
+    matched = P.with_csv_line(P.search_titles(records, word))
     csv_io.write_lines(matched, f"{out_dir}/filtered", mode="overwrite")
     return matched.select("asin", "title", "rating", "line")
 

@@ -8,7 +8,6 @@ setting gets a fresh private folder, so tests and notebooks work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,9 +70,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of a job under the shared folder."""
+    """A new, unique path for one run of a job under the shared folder; the first
+    write there makes the folder."""
     base = shared_dir(spark)
-    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system Spark finds it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(jvm_path) and files.getFileStatus(jvm_path).isDirectory()

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.session import is_folder
+
 FEED_SCHEMA = "msg_id BIGINT, received_at TIMESTAMP, payload STRING"
 
 
 def read_feed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
                      file_name: str = "status_feed.parquet") -> DataFrame:
-    """The ``status_feed`` Parquet file(s) in ``tables_dir`` as a stream.
+    """The ``status_feed`` Parquet table in ``tables_dir`` as a stream.
 
-    The folder is streamed with a file-name filter, since a file source needs a
-    directory; new files matching the name are picked up as they appear.
+    A table stored as a folder of part files is streamed itself.  A single file is
+    found in ``tables_dir`` by its name, which may hold wildcards, since a file source
+    needs a folder.  New files are picked up as they appear.
     """
-    reader = (spark.readStream.schema(FEED_SCHEMA)
-              .option("pathGlobFilter", file_name))
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    table = f"{tables_dir.rstrip('/')}/{file_name}"
+    if "*" not in file_name and is_folder(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", file_name).parquet(tables_dir)
 
 
 def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
@@ -52,8 +55,7 @@ def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -
 def read_batches(spark: SparkSession, base: str, schema: str) -> DataFrame:
     """All micro-batch outputs under ``base`` with their ``batch_id`` (empty
     when none were written); ``schema`` includes ``batch_id BIGINT``."""
-    local = base.removeprefix("file:")
-    if "://" not in base and not os.path.isdir(local):
+    if not is_folder(spark, base):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(base)
 

@@ -133,19 +133,20 @@ def test_running_totals_and_window_max_example(spark):
 
 
 def test_window_counts_example(spark):
-    # Timing of a recorded run with authors renamed; boundaries are half-open.
-    rows = [("2026-01-01 04:19:27", "a"), ("2026-01-01 04:20:21", "b"), ("2026-01-01 04:20:41", "c"),
-            ("2026-01-01 04:21:26", "d"), ("2026-01-01 04:22:13", "e"), ("2026-01-01 04:22:56", "c"),
-            ("2026-01-01 04:23:27", "a"), ("2026-01-01 04:24:25", "c"), ("2026-01-01 04:26:30", "b"),
-            ("2026-01-01 04:21:00", "z")]
+    # Made-up posts, some of them on a boundary; windows are half-open.
+    rows = [("2026-05-09 10:00:00", "kim"), ("2026-05-09 10:00:59", "kim"), ("2026-05-09 10:01:00", "lee"),
+            ("2026-05-09 10:03:30", "kim"), ("2026-05-09 10:09:59", "ola"), ("2026-05-09 10:10:00", "ola"),
+            ("2026-05-09 10:12:15", "lee")]
     df = spark.createDataFrame([(dt.datetime.fromisoformat(t).replace(tzinfo=UTC), k) for t, k in rows],
                                "received_at timestamp, screen_name string")
     one = {(r.window_end.strftime("%H:%M"), r.screen_name): r.n
            for r in W.tumbling_counts(df, "received_at", "screen_name", 60, "n").collect()}
-    assert one[("04:20", "a")] == 1 and one[("04:22", "z")] == 1 and ("04:26", "b") not in one
-    ten = {r.screen_name: r.n for r in W.tumbling_counts(df, "received_at", "screen_name", 600, "n", 420).collect()
-           if r.window_end.strftime("%H:%M") == "04:27"}
-    assert ten == {"c": 3, "a": 2, "b": 2, "d": 1, "e": 1, "z": 1}
+    assert one == {("10:01", "kim"): 2, ("10:02", "lee"): 1, ("10:04", "kim"): 1, ("10:10", "ola"): 1,
+                   ("10:11", "ola"): 1, ("10:13", "lee"): 1}
+    ten = {(r.window_end.strftime("%H:%M"), r.screen_name): r.n
+           for r in W.tumbling_counts(df, "received_at", "screen_name", 600, "n").collect()}
+    assert ten == {("10:10", "kim"): 3, ("10:10", "lee"): 1, ("10:10", "ola"): 1, ("10:20", "ola"): 1,
+                   ("10:20", "lee"): 1}
     sliding = W.sliding_counts(df, "received_at", "screen_name", 600, 30, "n")
     direct = (df.groupBy(__import__("pyspark.sql.functions", fromlist=["window"]).window(
         "received_at", "600 seconds", "30 seconds").alias("w"), "screen_name").count())

@@ -37,11 +37,11 @@ def test_review_reasons_on_made_up_lines(spark):
                    7: "no_rating", 8: "not_json", 9: "not_json", 10: "not_json"}
 
 
-def test_average_of_worked_example(spark):
-    lines = [(i, json.dumps({"asin": "0000000001", "overall": v})) for i, v in enumerate([5, 1, 3, 2, 1])]
+def test_average_counts_every_line(spark):
+    lines = [(i, json.dumps({"asin": "0000000001", "overall": v})) for i, v in enumerate([4, 4.5, 2, 3.5])]
     df = PP.P.average_rating(check_reviews(spark.createDataFrame(lines, "line_id long, line string"))
                              .where("reason IS NULL"))
-    assert [(r.asin, r.rating) for r in df.collect()] == [("0000000001", 2.4)]
+    assert [(r.asin, r.rating) for r in df.collect()] == [("0000000001", 3.5)]
 
 
 def _python_titles(rows):
@@ -172,3 +172,22 @@ def test_titled_rating_job_matches_brute_force(spark, data_root, folder, scratch
     assert normalise(got) == normalise(_brute_titled(spark, tables))
     rejects = spark.read.parquet(f"{scratch}/meta_rejects")
     assert rejects.count() == PP.product_meta_rejects(spark, tables).count()
+
+
+def test_json_lines_must_be_one_object(spark):
+    # Made-up faulty lines: text after the object, two objects, a repeated key.
+    lines = [(1, '{"asin": "a", "overall": 1.0} junk'), (2, '{"asin": "a", "overall": 1.0}{"b": 1}'),
+             (3, '{"asin": "a", "overall": 1.0}, {"b": 1}'), (4, '{"asin": "a", "overall": 1.0, "overall": 2.0}')]
+    rows = check_reviews(spark.createDataFrame(lines, "line_id long, line string")).collect()
+    assert {r.line_id: (r.reason, r.overall) for r in rows} == {
+        1: ("not_json", None), 2: ("not_json", None), 3: ("not_json", None), 4: (None, 2.0)}
+
+
+def test_json_metadata_with_escapes(spark):
+    from tallybook.functions.literals import record_fields
+    # Made-up records: an escaped emoji, half of one, and an escaped slash.
+    lines = [(r'{"asin": "1", "title": "\ud83d\ude00 case"}',), (r'{"asin": "2", "title": "\ud83d case"}',),
+             (r'{"asin": "3", "title": "USB\/HDMI"}',), (r"{'asin': '4', 'title': u'caf\xe9'}",)]
+    found = spark.createDataFrame(lines, "line string").select(record_fields("line").alias("r")).select("r.*")
+    assert {r.asin: r.title for r in found.collect()} == {
+        "1": "\U0001F600 case", "2": "� case", "3": "USB/HDMI", "4": "café"}

@@ -106,3 +106,12 @@ def test_event_time_watermark_keeps_late_posts(spark, mid_dir):
     kept = SJ.author_counts_event_time_stream(spark, tables, out_dir=tempfile.mkdtemp(), feed_glob=FEED_GLOB,
                                               max_files_per_trigger=1)
     _same(kept.select(*batch.columns), batch)
+
+
+def test_feed_table_of_part_files_and_uri_outputs(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="stream-folder-")
+    for name in ("tracked_accounts", "post_archive"):
+        shutil.copy(f"{small_dir}/{name}.parquet", work)
+    spark.read.parquet(f"{small_dir}/status_feed.parquet").repartition(3).write.parquet(f"{work}/status_feed.parquet")
+    _same(SJ.status_routing_job(spark, work, out_dir=f"file://{work}/routed"), FP.routed_messages(spark, small_dir))
+    _same(SJ.repost_counter_job(spark, work, out_dir=f"file://{work}/reposts"), FP.top_posts_report(spark, small_dir))
