@@ -56,7 +56,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str,
 
 def with_columns(df: DataFrame, text_col: str, fields: list[T.StructField],
                  compute: Callable[[pa.RecordBatch], list[pa.Array]],
-                 max_bytes: int = PIECE_BYTES) -> DataFrame:
+                 max_bytes: int = PIECE_BYTES // 2) -> DataFrame:
     """``df`` plus ``fields``, which ``compute`` returns as Arrow arrays for each
     piece of rows.  A column of ``df`` with the name of a new one is replaced."""
     new = {f.name for f in fields}
