@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.operators.windows import bucket_start, top_n_per_window
-from tallybook.session import shared_dir
+from tallybook.session import job_dir, shared_dir
 
 WINDOW_MINUTES = 15
 
@@ -86,14 +86,12 @@ def leaderboard(totals: DataFrame, n: int = 10) -> DataFrame:
             .select("snapshot_at", "rank", "post_id", "total"))
 
 
-# Up to this many (post, step) rows the running totals are ranked directly;
-# beyond it, posts that can no longer rank are cut off first.
-DENSE_RANKING_ROWS = 20_000_000
+# Running totals are pruned by one bound for each of this many periods of the feed.
+PRUNING_PERIODS = 64
 
 
 def top_running_totals(increments: DataFrame, step_col: str, last_step: int, step_seconds: int,
-                       n: int, pool_factor: int = 4, period_seconds: int = 3600,
-                       dense_rows: int = DENSE_RANKING_ROWS) -> DataFrame:
+                       n: int, pool_factor: int = 4) -> DataFrame:
     """Top n posts at every step by running total (ties by post_id), without
     expanding every post to every step.
 
@@ -103,26 +101,24 @@ def top_running_totals(increments: DataFrame, step_col: str, last_step: int, ste
     the n-th largest total of all posts, and it never falls.  A post whose
     final total is below L(T) cannot rank at T or later, so its steps are cut
     at the first period whose bound exceeds its final total.  L comes from the
-    pool's own totals (pool size x steps rows); one number per period is
-    brought to the Spark driver.  The result equals ranking the full running totals.
-    When posts x steps is at most ``dense_rows`` the full totals are ranked
-    directly, which is cheaper at that size.  Adds ``total`` and ``rank``.
+    pool's own totals (pool size x steps rows); one number for each of
+    :data:`PRUNING_PERIODS` periods is brought to the Spark driver.  The result
+    equals ranking the full running totals.  Adds ``total`` and ``rank``.
     """
     step = f"{step_seconds} SECONDS"
     shared_dir(increments.sparkSession)
     incs = increments.select("post_id", step_col, "n").checkpoint(eager=True)
-    size = incs.agg(F.countDistinct("post_id").alias("posts"),
-                    F.unix_seconds(F.min(step_col)).alias("first")).first()
-    if size["posts"] == 0 or size["posts"] * ((last_step - size["first"]) // step_seconds + 1) <= dense_rows:
-        return top_n_per_window(dense_running_sum(incs, step_col, last_step, step, "total"),
-                                step_col, "total", "post_id", n)
+    first = incs.agg(F.unix_seconds(F.min(step_col))).first()[0]
+    first = last_step if first is None else first
+    steps = (last_step - first) // step_seconds + 1
+    period_seconds = max(1, -(-steps // PRUNING_PERIODS)) * step_seconds
     finals = incs.groupBy("post_id").agg(F.sum("n").alias("_final"))
     pool = finals.orderBy(F.col("_final").desc(), F.col("post_id").asc()).limit(pool_factor * n)
     pool_totals = dense_running_sum(incs.join(F.broadcast(pool.select("post_id")), "post_id", "left_semi"),
                                     step_col, last_step, step, "total")
+    period = F.floor((F.unix_seconds(step_col) - first) / period_seconds) * period_seconds + first
     nth = (top_n_per_window(pool_totals, step_col, "total", "post_id", n)
-           .where(F.col("rank") == n)
-           .groupBy(F.unix_seconds(bucket_start(F.col(step_col), period_seconds)).alias("period"))
+           .where(F.col("rank") == n).groupBy(period.alias("period"))
            .agg(F.min("total").alias("bound"), F.count(F.lit(1)).alias("steps")))
     periods = period_bounds([(r["period"], r["bound"], r["steps"]) for r in nth.collect()],
                             last_step, step_seconds, period_seconds)
@@ -153,12 +149,11 @@ def period_bounds(rows: list[tuple[int, int, int]], last_step: int, step_seconds
 
 
 def leaderboard_from_reposts(reposts: DataFrame, last_tick: int, n: int = 10, pool_factor: int = 4,
-                             ts: str = "received_at", dense_rows: int = DENSE_RANKING_ROWS) -> DataFrame:
+                             ts: str = "received_at") -> DataFrame:
     """Top n posts per minute tick by running total (see
     :func:`top_running_totals`); equals :func:`leaderboard` over the full
     running totals."""
-    ranked = top_running_totals(minute_increments(reposts, ts), "tick", last_tick, 60, n, pool_factor,
-                                dense_rows=dense_rows)
+    ranked = top_running_totals(minute_increments(reposts, ts), "tick", last_tick, 60, n, pool_factor)
     return ranked.select(F.col("tick").alias("snapshot_at"), "rank", "post_id", "total")
 
 
@@ -202,12 +197,11 @@ def top_posts(maxima: DataFrame, archive: DataFrame, n: int = 5) -> DataFrame:
 
 def top_posts_from_reposts(reposts: DataFrame, last_tick: int, archive: DataFrame, n: int = 5,
                            ts: str = "received_at", minutes: int = WINDOW_MINUTES,
-                           count_col: str | None = None, dense_rows: int = DENSE_RANKING_ROWS) -> DataFrame:
+                           count_col: str | None = None) -> DataFrame:
     """:func:`top_posts` over :func:`window_max`, ranked without expanding every
     post to every window (see :func:`top_running_totals`)."""
     ranked = top_running_totals(window_increments(reposts, ts, minutes, count_col), "window_start",
-                                last_window_start(last_tick, minutes), minutes * 60, n,
-                                period_seconds=24 * 3600, dense_rows=dense_rows)
+                                last_window_start(last_tick, minutes), minutes * 60, n)
     top = ranked.select("window_start",
                         (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end"),
                         "post_id", F.col("total").alias("max_total"), "rank")
@@ -216,10 +210,17 @@ def top_posts_from_reposts(reposts: DataFrame, last_tick: int, archive: DataFram
 
 def with_archive(top: DataFrame, archive: DataFrame) -> DataFrame:
     """Ranked (window_start, window_end, rank, post_id, max_total) rows with the
-    archived author and text; a missing post is kept and flagged deleted."""
-    looked_up = archive.select("post_id", F.col("screen_name").alias("_name"),
-                               F.coalesce("full_text", "text").alias("_text"),
-                               F.lit(True).alias("_found"))
+    archived author and text; a missing post is kept and flagged deleted.
+
+    The ranked rows are written first, so Spark knows how few ids it looks for
+    and filters the archive by them where it is read."""
+    spark = top.sparkSession
+    path = job_dir(spark, "ranked_posts")
+    top.write.parquet(path)
+    top = spark.read.parquet(path)
+    looked_up = archive.join(top.select("post_id"), "post_id", "left_semi").select(
+        "post_id", F.col("screen_name").alias("_name"), F.coalesce("full_text", "text").alias("_text"),
+        F.lit(True).alias("_found"))
     return (top.join(looked_up, "post_id", "left")
             .select("window_start", "window_end", "rank", "post_id",
                     F.col("max_total").alias("total"), F.col("_name").alias("screen_name"),

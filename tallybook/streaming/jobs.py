@@ -15,8 +15,9 @@ from tallybook.operators import reposts as R
 from tallybook.operators import statuses as S
 from tallybook.operators import windows as W
 from tallybook.plans.feed import tracked_table
-from tallybook.session import job_dir
-from tallybook.streaming.feed_stream import read_batches, read_feed_stream, run, stream_session, write_batch
+from tallybook.session import is_folder, job_dir
+from tallybook.streaming.feed_stream import (batch_path, read_batches, read_feed_stream, run, stream_session,
+                                             write_batch)
 from tallybook.tables import load_table
 
 ROUTED_SCHEMA = "msg_id BIGINT, received_at TIMESTAMP, topic STRING, value STRING, batch_id BIGINT"
@@ -72,6 +73,8 @@ def status_routing_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 COUNTS_SCHEMA = ("window_minutes INT, window_start TIMESTAMP, window_end TIMESTAMP, "
                  "screen_name STRING, n_posts BIGINT, batch_id BIGINT")
+TOP_SCHEMA = ("window_minutes INT, window_start TIMESTAMP, window_end TIMESTAMP, screen_name STRING, "
+              "n_posts BIGINT, rank INT, hour BIGINT, batch_id BIGINT")
 
 
 def _window_keys(posts: DataFrame, sizes_minutes, time_col: str = "received_at") -> DataFrame:
@@ -99,7 +102,8 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
     One streaming aggregation keeps the counts of both window sizes as state;
     each trigger's changed counts are written under ``out_dir/updates`` and the
-    top ``top_n`` authors of each changed window under ``out_dir/top``.  The
+    top ``top_n`` of all authors in each changed window under ``out_dir/top``, by the
+    window's hour and the batch; a window's latest batch there is its current top.  The
     final count of a key is its latest update.  Without ``lateness_seconds`` no
     late arrival is ever dropped and state is kept for every window; with it,
     the watermark trails the latest window start by that lateness plus the
@@ -119,13 +123,34 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
     counts = (keyed.groupBy("window_minutes", "window_start", "window_end", "screen_name")
               .agg(F.count(F.lit(1)).alias("n_posts")))
 
+    def earlier_tops(changed: DataFrame, batch_id: int) -> DataFrame | None:
+        """Top authors that earlier batches found for the windows in ``changed``;
+        only the folders of these windows' hours are listed and read."""
+        hours = [row["hour"] for row in changed.select("hour").distinct().collect()] if batch_id else []
+        paths = [path for path in (f"{out_dir}/top/hour={hour}" for hour in hours) if is_folder(spark, path)]
+        if not paths:
+            return None
+        tops = spark.read.schema(TOP_SCHEMA).option("basePath", f"{out_dir}/top").parquet(*paths)
+        return (tops.where(F.col("batch_id") < batch_id)
+                .join(changed.select("window_minutes", "window_start"), ["window_minutes", "window_start"], "left_semi")
+                .select(changed.columns))
+
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/updates", batch_id)
-        ranked = W.top_n_per_window(batch.withColumn("_w", F.struct("window_minutes", "window_start")),
+        changed = (spark.read.schema(COUNTS_SCHEMA).parquet(batch_path(f"{out_dir}/updates", batch_id))
+                   .drop("batch_id").withColumn("hour", F.floor(F.unix_seconds("window_start") / 3600)))
+        # Counts only grow: an author who neither changed nor was among the top is not now.
+        before = earlier_tops(changed, batch_id)
+        known = changed if before is None else (
+            changed.unionByName(before).groupBy(*[c for c in changed.columns if c != "n_posts"])
+            .agg(F.max("n_posts").alias("n_posts")))
+        ranked = W.top_n_per_window(known.withColumn("_w", F.struct("window_minutes", "window_start")),
                                     "_w", "n_posts", "screen_name", top_n).drop("_w")
-        write_batch(ranked, f"{out_dir}/top", batch_id)
+        (ranked.withColumn("batch_id", F.lit(batch_id)).repartition("hour")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour", "batch_id").parquet(f"{out_dir}/top"))
         if show_rows:
-            (ranked.orderBy("window_minutes", "window_start", "rank")
+            (ranked.drop("hour").orderBy("window_minutes", "window_start", "rank")
              .show(show_rows, truncate=False))
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(emit)
@@ -140,8 +165,8 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 INCREMENTS_SCHEMA = "post_id BIGINT, tick TIMESTAMP, n BIGINT, batch_id BIGINT"
-PROGRESS_SCHEMA = "lo BIGINT, hi BIGINT, batch_id BIGINT"
-STATE_SCHEMA = "post_id BIGINT, total BIGINT, batch_id BIGINT"
+PROGRESS_SCHEMA = "last_minute BIGINT, batch_id BIGINT"
+STATE_SCHEMA = "post_id BIGINT, total BIGINT"
 
 
 def author_counts_event_time_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -170,19 +195,24 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     leaderboard every minute and the 15-minute top-posts report.
 
     Per micro-batch: the routed reposts are reduced to per-(post, minute)
-    increments (``out_dir/increments``) and the batch's arrival span is noted
-    (``out_dir/progress``).  The totals of every tick the batch completes are
-    the previous batch's per-post totals (``out_dir/state``) plus this batch's
-    increments, so a batch costs the number of posts plus its own rows, never
-    the whole history.  They are written under ``out_dir/snapshots`` (one
-    ``snapshot_at`` per tick with every post's total; an empty minute is a row
-    with a null post) with the top ``top_n`` per tick under
-    ``out_dir/leaderboard``; each 15-minute window closed by the batch's ticks
-    gets its top ``report_n`` posts, with authors and texts from
-    ``post_archive`` and deleted posts flagged, under ``out_dir/reports``.
+    increments (``out_dir/increments``).  The totals of the batch's ticks are the
+    previous batch's per-post totals (``out_dir/state``) plus these increments, so
+    a batch costs the number of posts plus its own rows, never the whole history.
+    They are written under ``out_dir/snapshots`` (one ``snapshot_at`` per tick with
+    every post's total; an empty minute is a row with a null post) with the top
+    ``top_n`` per tick under ``out_dir/leaderboard``; each 15-minute window that ends
+    gets its top ``report_n`` posts, with authors and texts from ``post_archive`` and
+    deleted posts flagged, under ``out_dir/reports``.
+
     Every output sits in a folder named by the batch id and is replaced when the
-    batch is retried.  A replay returns the report of every window, the last
-    one ranked at the final tick.  With ``show_rows`` each batch prints that
+    batch is retried.  A batch may end within a minute, so what belongs to its last
+    tick goes to the next batch's folder: that batch counts the tick again, with the
+    rest of the minute, and replaces it.  Batches are taken to come in order of
+    arrival; a repost older than the previous batch's last minute first counts at that
+    batch's last tick.
+
+    A replay returns the report of every window, the last one ranked at the final
+    tick; it holds for any order of batches.  With ``show_rows`` each batch prints that
     many rows of its latest leaderboard and of its reports to the console.
     """
     spark = stream_session(spark, partitions)
@@ -190,68 +220,60 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     tracked_ids = S.member_ids(tracked_table(spark, tables_dir))
     archive = load_table(spark, tables_dir, "post_archive").select("post_id", "screen_name", "text", "full_text")
 
-    def span_through(batch_id: int | None) -> tuple[int, int] | None:
-        """First and last arrival minute (epoch seconds) of batches up to
-        ``batch_id`` (all batches for None)."""
-        progress = read_batches(spark, f"{out_dir}/progress", PROGRESS_SCHEMA)
-        if batch_id is not None:
-            progress = progress.where(F.col("batch_id") <= batch_id)
-        row = progress.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-        return None if row["lo"] is None else (row["lo"], row["hi"])
-
-    def previous_state(batch_id: int) -> DataFrame:
-        return (read_batches(spark, f"{out_dir}/state", STATE_SCHEMA)
-                .where(F.col("batch_id") == batch_id - 1).select("post_id", "total"))
-
     def update(batch: DataFrame, batch_id: int) -> None:
         reposts = S.routed_reposts(S.classify(S.with_tracking(S.decode(batch), tracked_ids)))
         write_batch(R.minute_increments(reposts), f"{out_dir}/increments", batch_id)
-        span = batch.agg(R.epoch_minute(F.min("received_at")).alias("lo"),
-                         R.epoch_minute(F.max("received_at")).alias("hi"))
-        write_batch(span.where(F.col("lo").isNotNull()), f"{out_dir}/progress", batch_id)
-        incs = (spark.read.schema(INCREMENTS_SCHEMA).parquet(f"{out_dir}/increments/batch_id={batch_id}")
-                .select("post_id", "tick", "n"))
-        prior = previous_state(batch_id)
-        now = span_through(batch_id)
-        before = span_through(batch_id - 1) if batch_id > 0 else None
-        first_new = (before[1] + 120) if before else (now[0] + 60 if now else None)
-        last_new = now[1] + 60 if now else None
-        if now is None or last_new < first_new:
-            # No tick completes: carry the increments into the state.
-            carried = (prior.unionByName(incs.select("post_id", F.col("n").alias("total")))
-                       .groupBy("post_id").agg(F.sum("total").cast("bigint").alias("total")))
-            write_batch(carried, f"{out_dir}/state", batch_id)
+        incs = (spark.read.schema(INCREMENTS_SCHEMA).parquet(batch_path(f"{out_dir}/increments", batch_id))
+                .where(F.col("tick").isNotNull()).select("post_id", "tick", "n"))
+        low, high = batch.agg(R.epoch_minute(F.min("received_at")), R.epoch_minute(F.max("received_at"))).first()
+        prior, before = spark.createDataFrame([], STATE_SCHEMA), None
+        if batch_id:
+            prior = spark.read.schema(STATE_SCHEMA).parquet(batch_path(f"{out_dir}/state", batch_id - 1))
+            before = spark.read.parquet(batch_path(f"{out_dir}/progress", batch_id - 1)).first()["last_minute"]
+        minutes = [m for m in (before, high) if m is not None]
+        last_minute = max(minutes, default=None)
+        write_batch(spark.createDataFrame([(last_minute,)], "last_minute BIGINT"), f"{out_dir}/progress", batch_id)
+        if last_minute is None:
+            write_batch(prior, f"{out_dir}/state", batch_id)
             return
-        start = F.timestamp_seconds(F.lit(first_new))
-        # Earlier totals and any increment before the first new tick count from it.
+        # The previous batch's last tick is counted again: its minute may have gone on.
+        first_tick = (low if before is None else before) + 60
+        last_tick = last_minute + 60
+        start = F.timestamp_seconds(F.lit(first_tick))
         combined = (prior.select("post_id", start.alias("tick"), F.col("total").alias("n"))
                     .unionByName(incs.withColumn("tick", F.greatest("tick", start)))
                     .groupBy("post_id", "tick").agg(F.sum("n").alias("n")))
-        totals = (R.dense_running_sum(combined, "tick", last_new, "1 MINUTE", "total")
+        totals = (R.dense_running_sum(combined, "tick", last_tick, "1 MINUTE", "total")
                   .withColumnRenamed("tick", "snapshot_at").persist())
+
+        def write_ticks(rows: DataFrame, name: str, tick_col: str = "snapshot_at") -> None:
+            last = F.col(tick_col) == F.timestamp_seconds(F.lit(last_tick))
+            write_batch(rows.where(~last), f"{out_dir}/{name}", batch_id)
+            write_batch(rows.where(last), f"{out_dir}/{name}", batch_id + 1)
+
         try:
             # Minutes before any post has a total get one marker row (null post).
-            ticks = spark.range(first_new, last_new + 60, 60).select(F.timestamp_seconds("id").alias("snapshot_at"))
+            ticks = spark.range(first_tick, last_tick + 60, 60).select(F.timestamp_seconds("id").alias("snapshot_at"))
             empty = (ticks.join(totals.select("snapshot_at").distinct(), "snapshot_at", "left_anti")
                      .select("snapshot_at", F.lit(None).cast("bigint").alias("post_id"),
                              F.lit(None).cast("bigint").alias("total")))
-            write_batch(totals.select("snapshot_at", "post_id", "total").unionByName(empty),
-                        f"{out_dir}/snapshots", batch_id)
-            write_batch(R.leaderboard(totals, top_n), f"{out_dir}/leaderboard", batch_id)
-            write_batch(totals.where(F.col("snapshot_at") == F.timestamp_seconds(F.lit(last_new)))
-                        .select("post_id", "total"), f"{out_dir}/state", batch_id)
-            # Every 15-minute boundary among the new ticks closes a window:
-            # its report ranks the totals at that tick.
-            span = R.WINDOW_MINUTES * 60
-            closing = totals.where(F.unix_seconds("snapshot_at") % span == 0).select(
-                F.timestamp_seconds(F.unix_seconds("snapshot_at") - span).alias("window_start"),
-                F.col("snapshot_at").alias("window_end"), "post_id", F.col("total").alias("max_total"))
-            write_batch(R.top_posts(closing, archive, report_n), f"{out_dir}/reports", batch_id)
+            write_ticks(totals.select("snapshot_at", "post_id", "total").unionByName(empty), "snapshots")
+            write_ticks(R.leaderboard(totals, top_n), "leaderboard")
+            latest = totals.where(F.col("snapshot_at") == F.timestamp_seconds(F.lit(last_tick)))
+            write_batch(latest.select("post_id", "total"), f"{out_dir}/state", batch_id)
             if show_rows:
-                latest = F.timestamp_seconds(F.lit(last_new))
-                R.leaderboard(totals.where(F.col("snapshot_at") == latest), top_n).orderBy("rank").show(show_rows)
-                (spark.read.parquet(f"{out_dir}/reports/batch_id={batch_id}")
-                 .orderBy("window_start", "rank").show(show_rows, truncate=False))
+                R.leaderboard(latest, top_n).orderBy("rank").show(show_rows)
+            # Every 15-minute boundary among the ticks closes a window: its report
+            # ranks the totals at that tick.
+            span = R.WINDOW_MINUTES * 60
+            if last_tick // span * span >= first_tick:
+                closing = totals.where(F.unix_seconds("snapshot_at") % span == 0).select(
+                    F.timestamp_seconds(F.unix_seconds("snapshot_at") - span).alias("window_start"),
+                    F.col("snapshot_at").alias("window_end"), "post_id", F.col("total").alias("max_total"))
+                report = R.top_posts(closing, archive, report_n)
+                write_ticks(report, "reports", "window_end")
+                if show_rows:
+                    report.orderBy("window_start", "rank").show(show_rows, truncate=False)
         finally:
             totals.unpersist()
 
@@ -261,12 +283,13 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     query = run(writer, available_now, interval)
     if not available_now:
         return query
-    bounds = span_through(None)
-    if bounds is None:
+    last_minute = (read_batches(spark, f"{out_dir}/progress", PROGRESS_SCHEMA)
+                   .agg(F.max("last_minute")).first()[0])
+    if last_minute is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, rank int, "
                                          "post_id bigint, total bigint, screen_name string, text string, "
                                          "deleted boolean")
-    last_tick = bounds[1] + 60
+    last_tick = last_minute + 60
     incs = read_batches(spark, f"{out_dir}/increments", INCREMENTS_SCHEMA).drop("batch_id")
     # Each increment stands for n reposts that first count at its tick; their
     # 15-minute window is that of the minute before the tick.
