@@ -68,22 +68,37 @@ def parse_csv_lines(lines: DataFrame, schema: str, line_col: str = "line") -> Da
             .select(*[F.col(f"_rec.{n}").alias(n) for n in names], *lines.columns))
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """One row per CSV record with its text: (line).
+
+    Unlike a text line, a record goes on over line breaks within quotes.  The CSV reader
+    finds the records; declared to have one field, it hands back every longer one as it
+    stands.  A file is read by one task, so large files without such fields are better
+    read by lines.
+    """
+    records = (spark.read.schema("only STRING, record STRING").options(**RFC4180_OPTIONS)
+               .option("lineSep", LINE_SEP).option("multiLine", "true").option("mode", "PERMISSIVE")
+               .option("nullValue", NO_NULLS).option("columnNameOfCorruptRecord", "record").csv(path))
+    return records.select(F.coalesce("record", "only").alias("line"))
+
+
 def read_headered_csv(spark: SparkSession, path: str, schema: str, header: str,
-                      null_token: str = "null") -> tuple[DataFrame, DataFrame]:
+                      null_token: str = "null", multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Headered CSV with ``schema`` bound by position; malformed lines dropped.
 
-    Returns ``(rows, dropped)``.  Each text line is parsed by CSV rules into the
+    Returns ``(rows, dropped)``.  Each text line, or with ``multi_line`` each record
+    of :func:`read_records`, is parsed by CSV rules into the
     declared types; a line with too few or too many fields, or a field that does
     not convert, is malformed and goes to ``dropped`` as ``(line)``.  The header
     line (equal to ``header``) is skipped.  Because the malformed test is an
     explicit filter on the parse result, the rows kept are the same whichever
     columns a later step reads, and ``count()`` agrees with ``collect()``.
-    Records must not span physical lines.
     """
     names = [f.name for f in T.StructType.fromDDL(schema).fields]
     options = dict(RFC4180_OPTIONS, mode="PERMISSIVE", nullValue=null_token,
                    columnNameOfCorruptRecord="_malformed")
-    lines = read_lines(spark, path, LINE_SEP).where(F.col("line") != F.lit(header))
+    lines = read_records(spark, path) if multi_line else read_lines(spark, path, LINE_SEP)
+    lines = lines.where(F.col("line") != F.lit(header))
     parsed = lines.withColumn("_rec", F.from_csv(F.col("line"), schema + ", _malformed STRING", options))
     rows = parsed.where(F.col("_rec._malformed").isNull()).select(
         *[F.col(f"_rec.{n}").alias(n) for n in names])
@@ -98,8 +113,9 @@ RATINGS_CSV_HEADER = "userId,movieId,rating,timestamp"
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Film catalogue CSV (``movieId,title,genres``): ``(movies, dropped lines)``."""
-    return read_headered_csv(spark, path, MOVIES_CSV_SCHEMA, MOVIES_CSV_HEADER)
+    """Film catalogue CSV (``movieId,title,genres``): ``(movies, dropped records)``.
+    Titles may hold line breaks."""
+    return read_headered_csv(spark, path, MOVIES_CSV_SCHEMA, MOVIES_CSV_HEADER, multi_line=True)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

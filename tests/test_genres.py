@@ -95,3 +95,19 @@ def test_csv_loader_drops_malformed_lines(spark, small_dir, scratch, kind):
 
 def test_report_job_matches_sql(spark, mid_dir, scratch):
     assert_same_rows(GP.genre_report_job(spark, mid_dir, out_dir=scratch), mid_dir, GP.GENRE_REPORT_SQL)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_film_titles_with_line_breaks(spark, scratch, end):
+    # Made-up films; the third record is malformed and goes over two lines too.
+    records = ["movieId,title,genres", '1,"Two\nlines, ""quoted""",Drama', '2,Plain,null', 'x,"Bad\nid",Drama',
+               '3,"Ends in a return\r","A|B"', '4,"",Comedy', '6,,Comedy', 'alone', '5,too,many,fields']
+    with open(f"{scratch}/films.csv", "w", newline="", encoding="utf-8") as file:
+        file.write("".join(record + end for record in records))
+    rows = GP.load_catalogue_csv(spark, f"{scratch}/films.csv", "movies", out_dir=f"{scratch}/out")
+    assert sorted(map(tuple, rows.collect())) == [
+        (1, 'Two\nlines, "quoted"', "Drama"), (2, "Plain", None), (3, "Ends in a return\r", "A|B"), (4, "", "Comedy"),
+        (6, None, "Comedy")]
+    assert rows.count() == 5
+    dropped = spark.read.text(f"{scratch}/out/dropped_lines").collect()
+    assert sorted(" ".join(r.value for r in dropped).split()) == sorted('x,"Bad id",Drama alone 5,too,many,fields'.split())
