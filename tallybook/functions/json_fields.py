@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 
 def parse_json(text: Column) -> Column:
-    """VARIANT of ``text`` when all of it is one JSON value, else null.
+    """An array of one VARIANT: that of ``text`` when all of it is one JSON value, else null.
 
     The parser stops after the first value, so the text is read as the first of two
-    elements of an array; anything after its value breaks that form.
+    elements of an array; anything after its value breaks that form.  Both are looked up
+    within ``transform``, which parses the text once for them.
     """
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')))
-    whole = F.try_variant_get(both, "$[1]", "string") == "#end#"
-    return F.when(whole, F.variant_get(both, "$[0]", "variant"))
+    return F.transform(F.array(both), lambda pair: F.when(
+        F.try_variant_get(pair, "$[1]", "string") == "#end#", F.variant_get(pair, "$[0]", "variant")))
 
 
 def with_parsed(df: DataFrame, text_col: str, name: str = "_v") -> DataFrame:
@@ -31,7 +32,7 @@ def with_parsed(df: DataFrame, text_col: str, name: str = "_v") -> DataFrame:
     value counts, which is a setting of the session.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return df.select("*", F.explode(F.array(parse_json(F.col(text_col)))).alias(name))
+    return df.select("*", F.explode(parse_json(F.col(text_col))).alias(name))
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:

@@ -1,9 +1,8 @@
 """Status feed: decoding, classification, routing and follow filtering.
 
 Payloads are parsed once into typed columns (``decode``); all later steps are
-column expressions and small-table joins.  The tracked accounts form a bounded
-dimension: membership tests broadcast it after checking its size, and fall back
-to a shuffled join beyond that bound.
+column expressions and joins with the tracked accounts, which Spark broadcasts while
+they are small.
 """
 
 from __future__ import annotations
