@@ -66,3 +66,34 @@ def record_fields(line: Column) -> Column:
     literal or JSON object; ``asin`` and ``title`` are set only when they are
     strings in the record."""
     return _record_fields(line)
+
+
+RECORD_CATEGORIES = T.StructType([
+    T.StructField("parsed", T.BooleanType(), False),
+    T.StructField("asin", T.StringType(), True),
+    T.StructField("categories", T.ArrayType(T.StringType()), True),
+])
+
+
+def _category_names(record: dict) -> list[str]:
+    """The distinct strings in the lists within the record's ``categories`` list."""
+    paths = record.get("categories")
+    paths = paths if isinstance(paths, (list, tuple)) else ()
+    names = (_string_or_none(name) for path in paths if isinstance(path, (list, tuple)) for name in path)
+    return list(dict.fromkeys(name for name in names if name is not None))
+
+
+def _record_categories_batch(lines: pd.Series) -> pd.DataFrame:
+    records = [decode_record(line) for line in lines]
+    return pd.DataFrame({
+        "parsed": [record is not None for record in records],
+        "asin": [None if record is None else _string_or_none(record.get("asin")) for record in records],
+        "categories": [None if record is None else _category_names(record) for record in records]})
+
+
+_record_categories = F.pandas_udf(_record_categories_batch, RECORD_CATEGORIES).asNondeterministic()
+
+
+def record_categories(line: Column) -> Column:
+    """struct(parsed, asin, categories) of a record, as in :func:`record_fields`."""
+    return _record_categories(line)

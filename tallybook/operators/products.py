@@ -50,3 +50,14 @@ def search_titles(named: DataFrame, word: str, first_segment_only: bool = False,
 def with_csv_line(named: DataFrame) -> DataFrame:
     """Adds ``line``: the RFC 4180 record ``asin,title,rating``."""
     return named.withColumn("line", csv_line(F.col("asin"), F.col("title"), F.col("rating")))
+
+
+def rate_categories(reviews: DataFrame, categories: DataFrame) -> DataFrame:
+    """(category, n_products, n_reviews, rating) over the products that have a review.
+
+    ``categories`` is ``(asin, category)``; a pair counts once however often it occurs.
+    Reviews are summed up per product first, so the join sees one row for each."""
+    per_product = reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("total"))
+    return (categories.distinct().join(per_product, "asin").groupBy("category")
+            .agg(F.count(F.lit(1)).alias("n_products"), F.sum("n").alias("n_reviews"),
+                 (F.sum("total") / F.sum("n")).alias("rating")))

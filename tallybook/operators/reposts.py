@@ -228,6 +228,15 @@ def with_archive(top: DataFrame, archive: DataFrame) -> DataFrame:
                     F.col("_found").isNull().alias("deleted")))
 
 
+def post_message() -> Column:
+    """A row of :func:`with_archive` as text to read: the author and post id, then the post
+    between lines of three quotes; or that it was deleted."""
+    number = F.col("post_id").cast("string")
+    found = F.concat(F.lit("\n@"), F.coalesce("screen_name", F.lit("")), F.lit(" tweeted in #"), number,
+                     F.lit(':\n"""\n'), F.coalesce("text", F.lit("")), F.lit('\n"""\n'))
+    return F.when(F.col("deleted"), F.concat(F.lit("Tweet #"), number, F.lit(" was deleted"))).otherwise(found)
+
+
 def distinct_reposters(reposts: DataFrame, ts: str = "received_at",
                        minutes: int = WINDOW_MINUTES, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct reposting accounts per post and window (HyperLogLog++

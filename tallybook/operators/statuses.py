@@ -157,6 +157,38 @@ def first_deliveries(decoded: DataFrame) -> DataFrame:
             .select("status_id", "_first.msg_id", "_first.received_at"))
 
 
+def engagement(decoded: DataFrame, tracked: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    """Posts of each tracked account per UTC day of arrival, with the reposts and replies
+    that untracked users made of them and the number of these people.
+
+    Only the first delivery of a status counts.  There is a row for each account and day
+    from ``first_day`` to ``last_day`` (days since 1970), zeros included.
+    """
+    first = F.min(F.struct("received_at", "msg_id", "user_id", "reply_to_status_id", "reply_to_user_id",
+                           "has_retweet", "retweeted_user_id"))
+    statuses = (decoded.where(F.col("has_user") & F.col("status_id").isNotNull())
+                .groupBy("status_id").agg(first.alias("_first")).select("_first.*"))
+    reply = F.coalesce(is_reply(F.col("reply_to_status_id")), F.lit(False))
+    post = ~reply & ~F.col("has_retweet")
+    about = (F.when(reply, F.col("reply_to_user_id")).when(F.col("has_retweet"), F.col("retweeted_user_id"))
+             .otherwise(F.col("user_id")))
+    accounts = tracked.dropDuplicates(["user_id"]).select(F.col("user_id").alias("account"), "screen_name")
+    events = (statuses.select(F.floor(F.unix_seconds("received_at") / 86400).cast("int").alias("day"),
+                              about.alias("account"), "user_id", reply.alias("reply"), post.alias("post"))
+              .join(accounts.select("account"), "account"))
+    counted = (flag_members(events, F.col("user_id"), member_ids(tracked), "author_tracked")
+               .where(F.col("post") | ~F.col("author_tracked"))
+               .groupBy("day", "account")
+               .agg(F.count_if("post").alias("n_posts"),
+                    F.count_if(~F.col("post") & ~F.col("reply")).alias("n_reposts"),
+                    F.count_if("reply").alias("n_replies"),
+                    F.count_distinct(F.when(~F.col("post"), F.col("user_id"))).alias("n_people")))
+    days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
+    return (accounts.select(days, "account", "screen_name").join(counted, ["day", "account"], "left")
+            .select(F.date_from_unix_date("day").alias("day"), F.col("account").alias("user_id"), "screen_name",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_posts", "n_reposts", "n_replies", "n_people")]))
+
+
 def late_arrivals(decoded: DataFrame, max_delay_seconds: float = 60) -> DataFrame:
     """Messages received more than ``max_delay_seconds`` after creation."""
     delay = (F.unix_micros("received_at") - F.unix_micros("created_at")) / F.lit(1_000_000.0)

@@ -118,6 +118,18 @@ def routed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.route(_classified(spark, tables_dir)).select("msg_id", "received_at", "topic", "value")
 
 
+def account_engagement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tracked account and day: its posts, the reposts and replies they drew from
+    others, and how many people these were."""
+    feed, tracked = feed_table(spark, tables_dir), tracked_table(spark, tables_dir)
+    day = [F.floor(F.unix_seconds(bound("received_at")) / 86400).cast("int") for bound in (F.min, F.max)]
+    first, last = feed.agg(*day).first()
+    if first is None:
+        return _empty(spark, "day date, user_id bigint, screen_name string, n_posts bigint, n_reposts bigint, "
+                             "n_replies bigint, n_people bigint")
+    return S.engagement(S.decode(feed), tracked, first, last)
+
+
 # ---------------------------------------------------------------------------
 # Author counts
 
@@ -240,6 +252,12 @@ def top_posts_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
     return R.top_posts_from_reposts(reposts, last, archive, n)
 
 
+def top_posts_text(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The posts of :func:`top_posts_report` as readable messages, one per post."""
+    return top_posts_report(spark, tables_dir, n).select(
+        "window_start", "window_end", "rank", R.post_message().alias("message"))
+
+
 def approx_distinct_reposters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct reposting accounts per post and 15-minute window."""
     return R.distinct_reposters(routed_reposts(spark, tables_dir))
@@ -273,6 +291,18 @@ def producer_log_check_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return with_positions(counts, [F.col("screen_name").desc()]).select("screen_name", "n_lines", "position")
 
 
+def log_count_check_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Posts in the producer log against routed posts of the feed, per author and ten-minute
+    window.  Post lines without a name or a time are written to ``out_dir/unreadable``."""
+    out_dir = out_dir or job_dir(spark, "log_count_check")
+    lines = L.with_time(_log_posts(spark, tables_dir))
+    readable = F.col("has_name") & F.col("logged_at").isNotNull()
+    lines.where(~readable).select("line_id", "line").write.mode("overwrite").parquet(f"{out_dir}/unreadable")
+    return L.compare_counts(
+        lines.where(readable).select(F.col("logged_at").alias("at"), "screen_name"),
+        routed_posts(spark, tables_dir).select(F.col("received_at").alias("at"), "screen_name"))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect) with the default parameters; used by the
 # tests as an independent statement of the results.
@@ -467,6 +497,40 @@ FROM ranked r LEFT JOIN post_archive a ON a.post_id = r.post_id
 WHERE r.rank <= 5
 """
 
+TOP_POSTS_TEXT_SQL = f"""
+SELECT window_start, window_end, rank,
+       CASE WHEN deleted THEN 'Tweet #' || post_id || ' was deleted'
+            ELSE chr(10) || '@' || screen_name || ' tweeted in #' || post_id || ':' || chr(10) || repeat(chr(34), 3) || chr(10)
+                 || text || chr(10) || repeat(chr(34), 3) || chr(10) END AS message
+FROM ({TOP_POSTS_REPORT_SQL})
+"""
+
+REPOST_SNAPSHOTS_SQL = _TOTALS_SQL + """
+SELECT t.snapshot_at, x.post_id, coalesce(x.total, 0) AS total
+FROM ticks t LEFT JOIN totals x ON x.snapshot_at = t.snapshot_at
+"""
+
+ACCOUNT_ENGAGEMENT_SQL = _DECODED_SQL + """
+, firsts AS (
+  SELECT *, CAST(received_at AS DATE) AS day, coalesce(reply_to_status_id, 0) <> 0 AS is_reply,
+         coalesce(user_id IN (SELECT user_id FROM tracked), false) AS by_tracked
+  FROM decoded WHERE has_user AND status_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at, msg_id) = 1)
+, days AS (SELECT CAST(unnest(generate_series(CAST(min(received_at) AS DATE), CAST(max(received_at) AS DATE),
+                                              INTERVAL 1 DAY)) AS DATE) AS day FROM status_feed)
+, answers AS (
+  SELECT day, user_id AS person, is_reply,
+         CASE WHEN is_reply THEN reply_to_user_id ELSE retweeted_user_id END AS account
+  FROM firsts WHERE NOT by_tracked AND (is_reply OR has_retweet))
+SELECT d.day, a.user_id, a.screen_name,
+       (SELECT count(*) FROM firsts f WHERE f.day = d.day AND f.user_id = a.user_id
+                                        AND NOT f.is_reply AND NOT f.has_retweet) AS n_posts,
+       (SELECT count(*) FROM answers x WHERE x.day = d.day AND x.account = a.user_id AND NOT x.is_reply) AS n_reposts,
+       (SELECT count(*) FROM answers x WHERE x.day = d.day AND x.account = a.user_id AND x.is_reply) AS n_replies,
+       (SELECT count(DISTINCT person) FROM answers x WHERE x.day = d.day AND x.account = a.user_id) AS n_people
+FROM days d CROSS JOIN (SELECT DISTINCT user_id, screen_name FROM tracked_accounts) a
+"""
+
 APPROX_TOP_REPOSTED_POSTS_SQL = _DECODED_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY est_total DESC, post_id) AS INT) AS rank, post_id, est_total
 FROM (SELECT post_id, count(*) AS est_total FROM reposts GROUP BY post_id)
@@ -487,7 +551,25 @@ SELECT screen_name, n_lines, CAST(row_number() OVER (ORDER BY screen_name DESC)
 FROM (SELECT screen_name, count(*) AS n_lines FROM posts WHERE has_name GROUP BY screen_name)
 """
 
+LOG_COUNT_CHECK_SQL = _DECODED_SQL + f"""
+, logged AS (
+  SELECT regexp_extract(line, '^[^@]*@(.*)\\[', 1) AS screen_name,
+         try_strptime(regexp_extract(line, '\\d{{4}}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d,\\d{{3}}') || ' +0000',
+                      '%Y-%m-%d %H:%M:%S,%g %z') AS ts
+  FROM producer_log WHERE regexp_matches(line, 'tweet from|tweet #[0-9]+ from') AND regexp_matches(line, '@.*\\['))
+, both_sides AS (
+  SELECT ts, screen_name, 1 AS logged, 0 AS counted FROM logged WHERE ts IS NOT NULL
+  UNION ALL SELECT received_at, screen_name, 0, 1 FROM posts)
+SELECT {_bucket_sql("ts", 600)} AS window_start, {_bucket_sql("ts", 600)} + INTERVAL 10 MINUTE AS window_end, screen_name,
+       CAST(sum(logged) AS BIGINT) AS n_logged, CAST(sum(counted) AS BIGINT) AS n_counted,
+       sum(logged) = sum(counted) AS agrees
+FROM both_sides GROUP BY 1, 2, 3
+"""
+
 ORACLES = {
+    "top_posts_text": TOP_POSTS_TEXT_SQL,
+    "account_engagement_job": ACCOUNT_ENGAGEMENT_SQL,
+    "log_count_check_job": LOG_COUNT_CHECK_SQL,
     "decode_statuses": DECODE_STATUSES_SQL,
     "status_payload_quarantine": STATUS_PAYLOAD_QUARANTINE_SQL,
     "classify_statuses": CLASSIFY_STATUSES_SQL,

@@ -203,6 +203,20 @@ def load_catalogue_csv(spark: SparkSession, csv_path: str, kind: str = "movies",
     dropped.write.mode("overwrite").text(f"{out_dir}/dropped_lines")
     return rows
 
+
+def load_csv_inferred(spark: SparkSession, csv_path: str, if_empty: dict[str, str] | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Load a headered CSV file without a declared schema; the type found for each column
+    is written under ``out_dir/column_types``."""
+    from tallybook.sources import csv_io
+
+    out_dir = out_dir or job_dir(spark, "csv_inferred")
+    rows, types = csv_io.read_csv_inferred(spark, csv_path, if_empty)
+    spark.createDataFrame(list(types.items()), "name string, type string") \
+        .write.mode("overwrite").parquet(f"{out_dir}/column_types")
+    return rows
+
+
 _REPORT_TAIL = """
 SELECT 'films_per_genre' AS report, genre, CAST(NULL AS INT) AS rank, CAST(NULL AS BIGINT) AS movie_id,
        CAST(NULL AS VARCHAR) AS title, CAST(NULL AS VARCHAR) AS genres, CAST(NULL AS BIGINT) AS n_ratings,

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.functions.literals import record_categories
 from tallybook.operators import products as P
 from tallybook.session import job_dir
 from tallybook.sources import csv_io
@@ -202,6 +203,30 @@ def product_rating_search_job(spark: SparkSession, tables_dir: str, word: str =
     return csv_io.read_headerless_csv(spark, f"{out_dir}/search", NAMED_RATING_SCHEMA)
 
 
+def category_rating_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rated products, reviews and mean rating of each product category.
+
+    A product counts once under each category that any of its metadata lines names, with a
+    title or without.  Invalid review lines (with reasons) and unparsable metadata lines
+    are written under ``out_dir``."""
+    out_dir = out_dir or job_dir(spark, "category_rating")
+    checked = _checked_reviews(spark, tables_dir)
+    lines = _product_lines(spark, tables_dir)
+    decoded = (lines.withColumn("_r", record_categories(F.col("line")))
+               .select("line_id", F.when(~F.col("_r.parsed"), F.col("line")).alias("line"), "_r.*")
+               .persist(StorageLevel.DISK_ONLY))
+    try:
+        _write_rejects(checked, decoded, out_dir)
+        named = (decoded.where(F.col("asin").isNotNull())
+                 .select("asin", F.explode("categories").alias("category")))
+        (P.rate_categories(checked.where(F.col("reason").isNull()).select("asin", "overall"), named)
+         .write.mode("overwrite").parquet(f"{out_dir}/category_rating"))
+    finally:
+        checked.unpersist()
+        decoded.unpersist()
+    return spark.read.parquet(f"{out_dir}/category_rating")
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect) for the queries whose inputs are JSON lines;
 # used by the tests as an independent statement of the results.

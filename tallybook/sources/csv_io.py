@@ -123,6 +123,25 @@ def read_ratings_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     return read_headered_csv(spark, path, RATINGS_CSV_SCHEMA, RATINGS_CSV_HEADER)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV with column types inferred by sampling the file."""
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def read_csv_inferred(spark: SparkSession, path: str,
+                      if_empty: dict[str, str] | None = None) -> tuple[DataFrame, dict[str, str]]:
+    """Headered CSV with names from the header and types from all values: ``(rows, types)``.
+
+    A column of whole numbers is BIGINT, one of other numbers DOUBLE, any other STRING.
+    Empty fields are null and have no say; a column without values takes its type from
+    ``if_empty``, or is a STRING."""
+    text = spark.read.options(**RFC4180_OPTIONS).option("nullValue", "").option("header", "true").csv(path)
+    columns = {name: F.col(f"`{name}`") for name in text.columns}
+    whole = [F.bool_and(F.when(c.isNotNull(), c.rlike(WHOLE_NUMBER) & c.try_cast("bigint").isNotNull()))
+             for c in columns.values()]
+    number = [F.bool_and(c.rlike(NUMBER)) for c in columns.values()]
+    found = text.agg(F.array(*whole), F.array(*number)).first() if columns else ([], [])
+    types = {}
+    for name, is_whole, is_number in zip(columns, *found):
+        types[name] = ((if_empty or {}).get(name, "STRING") if is_number is None
+                       else "BIGINT" if is_whole else "DOUBLE" if is_number else "STRING")
+    return text.select(*[c.cast(types[name]).alias(name) for name, c in columns.items()]), types

@@ -167,6 +167,7 @@ def author_window_count_job(spark: SparkSession, tables_dir: str, out_dir: str |
 INCREMENTS_SCHEMA = "post_id BIGINT, tick TIMESTAMP, n BIGINT, batch_id BIGINT"
 PROGRESS_SCHEMA = "last_minute BIGINT, batch_id BIGINT"
 STATE_SCHEMA = "post_id BIGINT, total BIGINT"
+SNAPSHOTS_SCHEMA = "snapshot_at TIMESTAMP, post_id BIGINT, total BIGINT, batch_id BIGINT"
 
 
 def author_counts_event_time_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -199,7 +200,7 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     previous batch's per-post totals (``out_dir/state``) plus these increments, so
     a batch costs the number of posts plus its own rows, never the whole history.
     They are written under ``out_dir/snapshots`` (one ``snapshot_at`` per tick with
-    every post's total; an empty minute is a row with a null post) with the top
+    every post's total; a tick before any repost has one row, a null post with total 0) with the top
     ``top_n`` per tick under ``out_dir/leaderboard``; each 15-minute window that ends
     gets its top ``report_n`` posts, with authors and texts from ``post_archive`` and
     deleted posts flagged, under ``out_dir/reports``.
@@ -256,7 +257,7 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
             ticks = spark.range(first_tick, last_tick + 60, 60).select(F.timestamp_seconds("id").alias("snapshot_at"))
             empty = (ticks.join(totals.select("snapshot_at").distinct(), "snapshot_at", "left_anti")
                      .select("snapshot_at", F.lit(None).cast("bigint").alias("post_id"),
-                             F.lit(None).cast("bigint").alias("total")))
+                             F.lit(0).cast("bigint").alias("total")))
             write_ticks(totals.select("snapshot_at", "post_id", "total").unionByName(empty), "snapshots")
             write_ticks(R.leaderboard(totals, top_n), "leaderboard")
             latest = totals.where(F.col("snapshot_at") == F.timestamp_seconds(F.lit(last_tick)))
@@ -295,3 +296,21 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     # 15-minute window is that of the minute before the tick.
     counted = incs.select("post_id", (F.col("tick") - F.expr("INTERVAL 1 MINUTE")).alias("received_at"), "n")
     return R.top_posts_from_reposts(counted, last_tick, archive, report_n, count_col="n")
+
+
+def repost_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """The snapshots that :func:`repost_counter_job` stores in a replay of the feed:
+    ``(snapshot_at, post_id, total)``, with a null post where there is none yet."""
+    out_dir = out_dir or job_dir(spark, "repost_snapshots")
+    repost_counter_job(spark, tables_dir, out_dir, max_files_per_trigger=max_files_per_trigger)
+    return read_batches(spark, f"{out_dir}/snapshots", SNAPSHOTS_SCHEMA).drop("batch_id")
+
+
+def compare_author_counts(one: DataFrame, other: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Counts of two runs of :func:`author_window_count_job` side by side, in columns with
+    these names; 0 where a run has no such window and author."""
+    keys = ["window_minutes", "window_start", "window_end", "screen_name"]
+    both = [run.select(*keys, *[(F.col("n_posts") if i == k else F.lit(0)).cast("bigint").alias(name)
+                                for k, name in enumerate(names)]) for i, run in enumerate((one, other))]
+    return both[0].unionByName(both[1]).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in names])

@@ -111,3 +111,13 @@ def test_film_titles_with_line_breaks(spark, scratch, end):
     assert rows.count() == 5
     dropped = spark.read.text(f"{scratch}/out/dropped_lines").collect()
     assert sorted(" ".join(r.value for r in dropped).split()) == sorted('x,"Bad id",Drama alone 5,too,many,fields'.split())
+
+
+def test_csv_types_come_from_all_values(spark, scratch):
+    rows = [(str(i), str(i), "1", "", "2.5") for i in range(3000)] + [("7", "1e3", "x", "", ".5"), ("", "", "", "", "")]
+    lines = spark.createDataFrame(rows, ["whole", "number", "text", "none", "last.one"])
+    lines.write.option("header", "true").csv(f"{scratch}/in")
+    loaded = GP.load_csv_inferred(spark, f"{scratch}/in", {"none": "BIGINT"}, out_dir=scratch)
+    types = {"whole": "BIGINT", "number": "DOUBLE", "text": "STRING", "none": "BIGINT", "last.one": "DOUBLE"}
+    assert dict(spark.read.parquet(f"{scratch}/column_types").collect()) == types
+    assert loaded.count() == len(rows) and loaded.where("number = 1000 and whole = 7 and text = 'x'").count() == 1

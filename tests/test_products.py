@@ -191,3 +191,27 @@ def test_json_metadata_with_escapes(spark):
     found = spark.createDataFrame(lines, "line string").select(record_fields("line").alias("r")).select("r.*")
     assert {r.asin: r.title for r in found.collect()} == {
         "1": "\U0001F600 case", "2": "� case", "3": "USB/HDMI", "4": "café"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_category_ratings_match_a_plain_reading(spark, data_root, folder, scratch):
+    tables = os.path.join(data_root, folder)
+    named: dict[str, set[str]] = {}
+    for (line,) in spark.read.parquet(f"{tables}/product_lines.parquet").select("line").collect():
+        record = decode_record(line)
+        if record and isinstance(record.get("asin"), str):
+            for path in record.get("categories") or []:
+                for name in path:
+                    named.setdefault(name, set()).add(record["asin"])
+    reviews: dict[str, list[float]] = {}
+    checked = check_reviews(spark.read.parquet(f"{tables}/review_lines.parquet"))
+    for r in checked.where("reason is null").collect():
+        reviews.setdefault(r.asin, []).append(r.overall)
+    expected = []
+    for name, asins in named.items():
+        stars = [x for asin in asins for x in reviews.get(asin, [])]
+        if stars:
+            expected.append((name, len(asins & reviews.keys()), len(stars), sum(stars) / len(stars)))
+    found = PP.category_rating_job(spark, tables, out_dir=scratch)
+    assert expected and normalise(found.collect()) == normalise(expected)
+    assert spark.read.parquet(f"{scratch}/meta_rejects").count() == PP.product_meta_rejects(spark, tables).count()

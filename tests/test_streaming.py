@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallybook.plans import feed as FP
 from tallybook.streaming import jobs as SJ
+from tests.conftest import assert_same_rows
 
 FEED_GLOB = "status_feed_*.parquet"
 
@@ -115,3 +116,7 @@ def test_feed_table_of_part_files_and_uri_outputs(spark, small_dir):
     spark.read.parquet(f"{small_dir}/status_feed.parquet").repartition(3).write.parquet(f"{work}/status_feed.parquet")
     _same(SJ.status_routing_job(spark, work, out_dir=f"file://{work}/routed"), FP.routed_messages(spark, small_dir))
     _same(SJ.repost_counter_job(spark, work, out_dir=f"file://{work}/reposts"), FP.top_posts_report(spark, small_dir))
+
+
+def test_stored_snapshots_match_sql(spark, small_dir):
+    assert_same_rows(SJ.repost_snapshots(spark, small_dir), small_dir, FP.REPOST_SNAPSHOTS_SQL)
