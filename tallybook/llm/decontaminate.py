@@ -21,12 +21,14 @@ from pyspark.sql import types as T
 
 from tallybook.llm.arrays import (LOWER_ASCII, byte_set, find_words, string_array, text_bytes,
                                   with_columns)
+from tallybook.llm.tables import cut
 
 # Digits, letters and all bytes of characters beyond ASCII.
 WORD_BYTES = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
-# The search phrases go to every task, so their total size is checked against this.
-PHRASE_BYTES = 64 << 20
+# The search phrases go to every task.  More than about this many are searched in several
+# passes over the documents.
+PHRASES_AT_ONCE = 250_000
 
 # Every n-th place of a shard keeps its position in the index.
 SAMPLE_EVERY = 8
@@ -131,27 +133,33 @@ def word_array(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
     return string_array(LOWER_ASCII[data[WORD_BYTES[data]]], ends), words.offsets, words.start, words.end
 
 
-def cut_phrases(benchmark: DataFrame, size: int, item_col: str, text_col: str) -> Phrases:
-    """Every run of ``size`` words of every item; an item of fewer words is one phrase."""
-    texts = benchmark.filter(F.col(text_col).isNotNull() & F.col(item_col).isNotNull())
-    total = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    if total > PHRASE_BYTES:
-        raise ValueError(f"the benchmark texts hold {total} bytes; search at most {PHRASE_BYTES} at a time")
-    rows = texts.select(F.col(item_col).cast("string"), text_col).collect()
-    words, offsets, _, _ = word_array(pa.array([r[1] for r in rows], pa.string()))
-    coded = words.dictionary_encode()
-    number = coded.indices.to_numpy().astype(np.int32) + 2
+def cut_phrases(benchmark: DataFrame, size: int, item_col: str, text_col: str) -> Iterator[Phrases]:
+    """Every run of ``size`` words of every item, in tables of about :data:`PHRASES_AT_ONCE`;
+    an item of fewer words is one phrase.  There is at least one table, if an empty one."""
+    numbers: dict[str, int] = {}
     found: dict[tuple[int, ...], set[str]] = {}
-    for (item, _), begin, end in zip(rows, offsets[:-1].tolist(), offsets[1:].tolist()):
-        for at in range(begin, max(begin + 1, end - size + 1)):
-            if end > begin:
-                found.setdefault(tuple(number[at:min(at + size, end)].tolist()), set()).add(item)
-    table = np.zeros((len(found), size), np.int64)
-    for row, phrase in zip(table, found):
-        row[size - len(phrase):] = phrase
-    pairs = [(i, item) for i, of in enumerate(found.values()) for item in of]
-    return Phrases(coded.dictionary, table, np.fromiter(map(len, found), np.int64, len(found)),
-                   np.array([p[0] for p in pairs], np.int64), np.array([p[1] for p in pairs], object))
+
+    def table() -> Phrases:
+        rows = np.zeros((len(found), size), np.int64)
+        for row, phrase in zip(rows, found):
+            row[size - len(phrase):] = phrase
+        pairs = [(i, item) for i, of in enumerate(found.values()) for item in of]
+        return Phrases(pa.array(numbers, pa.large_string()), rows, np.fromiter(map(len, found), np.int64, len(found)),
+                       np.array([p[0] for p in pairs], np.int64), np.array([p[1] for p in pairs], object))
+
+    texts = benchmark.filter(F.col(text_col).isNotNull() & F.col(item_col).isNotNull())
+    for item, text in texts.select(F.col(item_col).cast("string"), text_col).toLocalIterator():
+        if len(found) >= PHRASES_AT_ONCE:
+            yield table()
+            numbers, found = {}, {}
+        words = word_array(pa.array([text], pa.string()))[0].to_pylist()
+        coded = [numbers.setdefault(word, len(numbers) + 2) for word in words]
+        for at in range(max(1, len(coded) - size + 1) if coded else 0):
+            if len(found) >= 2 * PHRASES_AT_ONCE:  # within a very long item
+                yield table()
+                found = {}
+            found.setdefault(tuple(coded[at:at + size]), set()).add(item)
+    yield table()
 
 
 def find_phrases(symbols: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
@@ -196,8 +204,16 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 13, t
     case.  Null and empty texts have no words; items without a word or an id are not
     searched.  Columns of ``docs`` with these names are replaced.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(
-        tuple(cut_phrases(benchmark, size, item_col, item_text_col)))
+    found = None
+    for phrases in cut_phrases(benchmark, size, item_col, item_text_col):
+        # What one pass found is written before the next adds to it.
+        found = _search(docs if found is None else cut(found), phrases, text_col, found is not None)
+    return found
+
+
+def _search(docs: DataFrame, phrases: Phrases, text_col: str, again: bool) -> DataFrame:
+    """One pass of :func:`find_benchmark_text`; ``again`` adds to the columns of the last one."""
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(phrases))
 
     def search(piece: pa.RecordBatch) -> list[pa.Array]:
         phrases = Phrases(*shipped.value)
@@ -218,6 +234,13 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 13, t
         cover = np.zeros(len(words) + 1, np.int64)
         np.add.at(cover, place, 1)
         np.add.at(cover, place + (phrases.length[which] if len(which) else 0), -1)
+        text_begin = text_bytes(piece.column(text_col))[1]
+        if again:
+            spans = piece.column("spans")
+            of_text = np.repeat(text_begin[:-1], pc.list_value_length(spans).to_numpy())
+            begin, end = (pc.struct_field(spans.flatten(), side).to_numpy() + of_text for side in ("begin", "end"))
+            np.add.at(cover, np.searchsorted(first, begin), 1)
+            np.add.at(cover, np.searchsorted(last, end) + 1, -1)
         hit = np.cumsum(cover[:-1]) > 0
         total = np.concatenate([[0], np.cumsum(hit)])
         starts, ends = hit.copy(), hit.copy()
@@ -226,17 +249,17 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 13, t
         edges = np.unique(offsets[(offsets > 0) & (offsets < len(hit))])
         starts[edges], ends[edges - 1] = hit[edges], hit[edges - 1]
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
-        text_at = text_bytes(piece.column(text_col))[1][np.searchsorted(offsets, starts, "right") - 1]
+        text_at = text_begin[np.searchsorted(offsets, starts, "right") - 1]
         spans = pa.StructArray.from_arrays(
             [pa.array(first[starts] - text_at, pa.int32()), pa.array(last[ends] - text_at, pa.int32())],
             names=["begin", "end"])
-        items: list[list[str]] = [[] for _ in range(n)]
+        items: list[list[str]] = piece.column("items").to_pylist() if again else [[] for _ in range(n)]
         if len(which):
             pairs = np.unique(row * len(phrases.rows) + which)
             for r in np.unique(pairs // len(phrases.rows)).tolist():
                 own = pairs[np.searchsorted(pairs, r * len(phrases.rows)):
                             np.searchsorted(pairs, (r + 1) * len(phrases.rows))] % len(phrases.rows)
-                items[r] = sorted(set(phrases.items[np.isin(phrases.of_phrase, own)]))
+                items[r] = sorted({*items[r], *phrases.items[np.isin(phrases.of_phrase, own)]})
         return [pa.array(n_words), pa.array(total[offsets[1:]] - total[offsets[:-1]]),
                 pa.array(items, pa.list_(pa.string())),
                 pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, offsets), pa.int32()), spans)]

@@ -79,7 +79,10 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {k: 10 for k in range(11, 41)} | {k: 100 for k in range(101, 160)}
 
 
-def test_benchmark_text_matches_a_plain_search(spark, docs, texts):
+@pytest.mark.parametrize("at_once", [decontaminate.PHRASES_AT_ONCE, 7])
+def test_benchmark_text_matches_a_plain_search(spark, docs, texts, monkeypatch, at_once):
+    monkeypatch.setattr(decontaminate, "PHRASES_AT_ONCE", at_once)
+
     def words(text):
         return re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
 
