@@ -189,6 +189,10 @@ def _product(postings: DataFrame, percent: int, leaders: bool) -> DataFrame:
                 continue
             columns = [np.concatenate([r, c.to_numpy()]) for r, c in zip(rest, batch.columns)]
             last = int(np.searchsorted(columns[0], columns[0][-1]))  # the last column may go on
+            if leaders:  # all that the rest of it needs is its smallest id
+                rest = [c[last:last + 1] for c in columns]
+                yield from count(*columns)
+                continue
             rest = [c[last:] for c in columns]
             if last:
                 yield from count(*(c[:last] for c in columns))
