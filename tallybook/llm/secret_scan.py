@@ -1,16 +1,17 @@
 """Secret scan: long mixed strings in texts, filtered by a random forest.
 
-Runs of key-like characters that hold letters and digits are candidates.  Most are no
-secrets: addresses, paths, versions, checksums.  The forest judges each by its length and
-character transitions, by how much of it consists of words of the same text, and by the
-path and the words around it.  It learns from labelled findings; ``label_by_form`` labels
-those of a corpus whose surroundings leave no doubt.
+Long runs of key-like characters that hold letters and digits are candidates.  Most are no secrets:
+placeholders, addresses, paths, versions, checksums.  The forest judges each by its length and
+character transitions, by how much of it consists of words, also of the same text, and by the
+path and the words around it.  It learns from the labelled findings of ``secret_examples`` and
+from those of the corpus; ``label_by_form`` labels the ones whose surroundings leave no doubt.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallybook.llm.arrays import byte_set, find_words, pieces, text_bytes, with_columns
+from tallybook.llm.secret_examples import labelled_texts
 from tallybook.llm.trees import Trees, forest
 
 # Letters, digits and + - . / = _ make up candidates of at least this many bytes.
@@ -27,14 +29,21 @@ MIN_LENGTH = 16
 IS_DIGIT, IS_LETTER = byte_set((48, 57)), byte_set((65, 90), (97, 122))
 
 # Names that values of secrets, and of harmless identifiers, are usually given.
-SECRET_NAME = re.compile(rb"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|auth|bearer|credential)")
+SECRET_NAME = re.compile(rb"(?i)(token(?!i[sz])|secret(?!ar)|passw(or)?d|pwd|api.?key|access.?key|private.?key"
+                         rb"|auth(?!or(?!i[sz]))|bearer|credential)")
 HARMLESS_NAME = re.compile(rb"(?i)\b(commit|sha\d*|md5|checksum|digest|etag|uuid|revision|version|build|isbn)\b")
 ASSIGNED = re.compile(rb"[=:]\s*[\"']?$")
 WORD = re.compile(rb"[a-z]{3,}")
+LOWER_RUN = re.compile(rb"[A-Z]?[a-z]{3,}")
+
+# What is written in place of a secret: a word for none, a mask, a variable or a call.
+PLACEHOLDER = re.compile(rb"(?i)(none|null|nil|true|false|undefined|str|string|required|optional|missing|invalid|expired"
+                         rb"|changed|your\b.*|<.*>?|\*+|x+|\.+|\$\{.*|\$\(.*|\$[A-Z_]+|\{\{?.*|%\(?\w+\)?s?|[\w.]+[(\[].*"
+                         rb"|(self|config|settings|os|process|args)\..*)", re.DOTALL)
 
 FEATURES = ("length", "digits", "upper", "distinct", "changes", "hex", "coverage", "slashes", "dots",
-            "secret_name", "harmless_name", "assigned", "quoted", "address")
-AROUND = slice(9, 14)  # the features that come from the text around a candidate
+            "lower_runs", "symbols", "spaces", "placeholder", "secret_name", "harmless_name", "assigned", "quoted", "address")
+AROUND = slice(13, 18)  # the features that come from the text around a candidate
 
 
 def _features(text: bytes, begin: int, end: int, words: set[bytes]) -> list[float]:
@@ -48,39 +57,53 @@ def _features(text: bytes, begin: int, end: int, words: set[bytes]) -> list[floa
         sum(c in b"0123456789abcdef" for c in lower) / n,
         sum(len(w) for w in WORD.findall(lower) if w in words) / n,
         found.count(b"/") / n, found.count(b".") / n,
+        sum(map(len, LOWER_RUN.findall(found))) / n, sum(c in b"!#$%&*?@^~" for c in found) / n, found.count(b" ") / n,
+        bool(PLACEHOLDER.fullmatch(found)),
         bool(SECRET_NAME.search(before)), bool(HARMLESS_NAME.search(before)),
         bool(ASSIGNED.search(before)), before[-1:] in (b'"', b"'") and after[:1] == before[-1:],
         before[-1:] in (b"@", b":", b"~", b"\\") or after[:1] == b"@" or b"://" in before[-24:],
     ]
 
 
+def _key_runs(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+    """First byte and byte after the last of every long run of key characters with letters
+    and digits.  A name and its value, joined by the first ``=``, are two runs."""
+    runs = find_words(data, offsets, KEY_BYTES)
+    long = runs.end - runs.start >= MIN_LENGTH
+    found = []
+    for a, b in zip(runs.start[long].tolist(), runs.end[long].tolist()):
+        run = data[a:b].tobytes()
+        name = len(run) - len(run.lstrip(b"=.-"))
+        cut = run.find(b"=", name)
+        parts = [(0, cut), (cut + 1, len(run))] if cut >= 0 and run[cut:].strip(b"=.-") else [(0, len(run))]
+        for low, high in parts:
+            part = run[low:high]
+            low, high = low + len(part) - len(part.lstrip(b"=.-")), high - len(part) + len(part.rstrip(b".-"))
+            piece = data[a + low:a + high]
+            if high - low >= MIN_LENGTH and IS_DIGIT[piece].any() and IS_LETTER[piece].any():
+                found.append((a + low, a + high))
+    return found
+
+
 def _candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, first byte and byte after the last in it, and features of each candidate."""
     data, offsets = text_bytes(texts)
-    runs = find_words(data, offsets, KEY_BYTES)
-    long = runs.end - runs.start >= MIN_LENGTH
-    start, end = runs.start[long], runs.end[long]
-    rows, begins, ends, features = [], [], [], []
-    text, words, last = b"", set(), -1
-    for row, a, b in zip((np.searchsorted(offsets, start, "right") - 1).tolist(), start.tolist(), end.tolist()):
-        part = data[a:b]
-        if not (IS_DIGIT[part].any() and IS_LETTER[part].any()):
-            continue
+    spans = _key_runs(data, offsets)
+    rows = np.searchsorted(offsets, np.array([a for a, _ in spans], np.int64), "right") - 1
+    begins, ends, features = [], [], []
+    text, lower, words, last = b"", b"", set(), -1
+    for row, span in zip(rows.tolist(), spans):
         if row != last:
             text, last = data[offsets[row]:offsets[row + 1]].tobytes(), row
-            words = set(WORD.findall(text.lower()))
-        a, b = a - offsets[row], b - offsets[row]
-        found = text[a:b]
-        a, b = a + len(found) - len(found.lstrip(b"=.-")), b - len(found) + len(found.rstrip(b".-"))
-        if b - a < MIN_LENGTH:
-            continue
-        rows.append(row)
+            lower = text.lower()
+            words = set(WORD.findall(lower))
+        a, b = span[0] - int(offsets[row]), span[1] - int(offsets[row])
         begins.append(a)
         ends.append(b)
         # Words that occur in the text only as a part of the candidate are no help.
-        features.append(_features(text, a, b, words - set(WORD.findall(text[a:b].lower()))
-                                  | {w for w in WORD.findall(text[a:b].lower()) if text.lower().count(w) > 1}))
-    return (np.array(rows, np.int64), np.array(begins, np.int64), np.array(ends, np.int64),
+        known = {w for w in set(WORD.findall(lower[a:b])) if w not in words or lower.count(w) > 1}
+        features.append(_features(text, a, b, known))
+    return (rows, np.array(begins, np.int64), np.array(ends, np.int64),
             np.array(features, float).reshape(-1, len(FEATURES)))
 
 
@@ -103,49 +126,66 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def label_by_form(candidates: DataFrame) -> DataFrame:
     """The candidates that their surroundings decide, with a ``label``.
 
-    1: a quoted value assigned to a name of secrets.  0: part of an address, or named as a
+    1: a long quoted value with letters and digits, but no spaces, assigned to a name of secrets.  0: part of an address, or named as a
     checksum, version or the like.  All others are left out."""
     value = {name: F.col("features")[i] for i, name in enumerate(FEATURES)}
     secret = (value["secret_name"] > 0) & (value["assigned"] > 0) & (value["quoted"] > 0)
+    secret &= ((value["length"] >= MIN_LENGTH) & (value["digits"] > 0) & (value["digits"] < 1)
+               & (value["spaces"] == 0) & (value["placeholder"] == 0))
     harmless = (value["secret_name"] == 0) & ((value["address"] > 0) | (value["harmless_name"] > 0))
     return candidates.withColumn("label", F.when(secret, 1).when(harmless, 0)).filter("label is not null")
 
 
-def fit_secret_filter(findings: DataFrame, max_rows: int = 10_000) -> Trees | float:
-    """Fit on ``(features, label)`` of at most ``max_rows`` labelled findings, those with the
-    smallest hashes of their features.
+@cache
+def known_findings() -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of the candidates in the labelled example texts."""
+    texts, labels = zip(*labelled_texts())
+    row, _, _, features = _candidates(pa.array(texts))
+    return features, np.array(labels, float)[row]
+
+
+def fit_secret_filter(findings: DataFrame, max_rows: int = 10_000) -> Trees:
+    """Fit on the known findings and on ``(features, label)`` of at most ``max_rows`` labelled
+    ones, those with the smallest hashes of their features.
 
-    Every finding is learned twice, once without its surroundings, so that the model also
-    knows a secret by its look.  Without findings of both labels the result is the share of
-    secrets among them, as the score of every candidate."""
+    The known findings weigh about as much as the others, so the model knows both labels and
+    all forms of secrets whatever the corpus holds.  Every finding is learned twice, once
+    without its surroundings, so that the model also knows a secret by its look."""
     sample = (findings.select("features", "label").dropna()
               .orderBy(F.xxhash64("features"), "label").limit(max_rows).toPandas())
-    labels = sample["label"].to_numpy(float)
-    if len(set(labels)) < 2:
-        return float((labels.sum() + 1) / (len(labels) + 2))
-    rows = np.stack(sample["features"])
+    rows, labels = known_findings()
+    times = max(1, len(sample) // len(labels))
+    rows, labels = np.tile(rows, (times, 1)), np.tile(labels, times)
+    if len(sample):
+        rows = np.concatenate([rows, np.stack(sample["features"])])
+        labels = np.concatenate([labels, sample["label"].to_numpy(float)])
     bare = rows.copy()
     bare[:, AROUND] = 0
     return forest(np.concatenate([rows, bare]), np.concatenate([labels, labels]))
 
 
-def scan_secrets(docs: DataFrame, model: Trees | float, threshold: float = 0.5, mark: str = "<secret>",
+def scan_secrets(docs: DataFrame, model: Trees, threshold: float = 0.5, mark: str = "<secret>",
                  text_col: str = "text") -> DataFrame:
     """``docs`` plus the secrets of every whole text and the text without them.
 
     New columns: ``n_candidates``; ``secrets``, those with a score of at least ``threshold``
-    as ``(begin, end, score)`` with byte places in the UTF-8 text; ``redacted``, the text with
+    as ``(begin, end, score)`` with byte places in the UTF-8 text, overlapping ones as one; ``redacted``, the text with
     ``mark`` in their place.  A null text has no candidates and stays null.  Columns of
     ``docs`` with these names are replaced."""
-    trees = model if isinstance(model, float) else tuple(model)
+    trees = tuple(model)
 
     def scan(piece: pa.RecordBatch) -> list[pa.Array]:
         row, begin, end, features = _candidates(piece.column(text_col))
-        score = np.full(len(row), trees) if isinstance(trees, float) else Trees(*trees).sum(features)
+        score = Trees(*trees).sum(features)
         texts = piece.column(text_col).to_pylist()
         secrets: list[list[dict]] = [[] for _ in texts]
         for k in np.flatnonzero(score >= threshold).tolist():
-            secrets[row[k]].append({"begin": int(begin[k]), "end": int(end[k]), "score": float(score[k])})
+            own = secrets[row[k]]
+            if own and begin[k] < own[-1]["end"]:
+                own[-1]["end"] = max(own[-1]["end"], int(end[k]))
+                own[-1]["score"] = max(own[-1]["score"], float(score[k]))
+            else:
+                own.append({"begin": int(begin[k]), "end": int(end[k]), "score": float(score[k])})
         for i, found in enumerate(secrets):
             if found:
                 text = texts[i].encode()

@@ -181,6 +181,22 @@ def test_secrets_are_told_from_addresses(spark):
     assert found[101].redacted is None and found[102].secrets == []
 
 
+def redacted(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = secret_scan.fit_secret_filter(secret_scan.label_by_form(secret_scan.find_candidates(docs)))
+    return [r.redacted for r in secret_scan.scan_secrets(docs, model).orderBy("doc_id").collect()]
+
+
+def test_secrets_are_found_without_clear_cases(spark):
+    # Texts and the key made up for the test.
+    clean = ["in /usr/share/fonts/truetype2/dejavu/sans.ttf", "the file ubuntu-22.04.3-desktop-amd64.iso"]
+    addresses = [f"write to anna.{i}@mail{i}.example-company.com today" for i in range(20)]
+    key = "API_KEY=9f86d081884c7d659a2feaa0c55ad015"
+    assert redacted(spark, clean) == clean
+    assert redacted(spark, [*addresses, key]) == [*addresses, "API_KEY=<secret>"]
+    assert redacted(spark, [*clean, key]) == [*clean, "API_KEY=<secret>"]
+
+
 @pytest.mark.parametrize(("query", "label", "least"), [
     (queries.toxicity_scores, "toxic", 0.95), (queries.quality_scores, "quality", 0.95)])
 def test_classifiers_on_held_out_labels(spark, data_root, query, label, least):
