@@ -1,6 +1,7 @@
-"""Secret scan: long mixed strings in texts, filtered by a random forest.
+"""Secret scan: assigned values and long mixed strings in texts, filtered by a random forest.
 
-Long runs of key-like characters that hold letters and digits are candidates.  Most are no secrets:
+Candidates are all values assigned to a name of secrets, of any length and characters, and
+long runs of key-like characters that hold letters and digits.  Most are no secrets:
 placeholders, addresses, paths, versions, checksums.  The forest judges each by its length and
 character transitions, by how much of it consists of words, also of the same text, and by the
 path and the words around it.  It learns from the labelled findings of ``secret_examples`` and
@@ -36,6 +37,13 @@ ASSIGNED = re.compile(rb"[=:]\s*[\"']?$")
 WORD = re.compile(rb"[a-z]{3,}")
 LOWER_RUN = re.compile(rb"[A-Z]?[a-z]{3,}")
 
+# An assigned value stands after one of these signs, in quotes or up to a space or quote.
+SIGNS = byte_set((58, 58), (61, 61))
+UNQUOTED = ~byte_set((9, 13), (32, 32), (34, 34), (39, 39), (96, 96))
+NAME_END = re.compile(SECRET_NAME.pattern + rb"[\w.-]{0,40}+[\"'\]]{0,2}+\s{0,8}+$")
+QUOTED = re.compile(rb""">?\s{0,8}+(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)')""")
+LEAD = re.compile(rb"(?i)>?\s{0,8}+[\"'`]{0,3}+(?:(?:bearer|basic)\s{1,8}+)?")
+NEXT_FIELD = re.compile(rb"&[\w.-]{1,40}=")
 # What is written in place of a secret: a word for none, a mask, a variable or a call.
 PLACEHOLDER = re.compile(rb"(?i)(none|null|nil|true|false|undefined|str|string|required|optional|missing|invalid|expired"
                          rb"|changed|your\b.*|<.*>?|\*+|x+|\.+|\$\{.*|\$\(.*|\$[A-Z_]+|\{\{?.*|%\(?\w+\)?s?|[\w.]+[(\[].*"
@@ -46,7 +54,7 @@ FEATURES = ("length", "digits", "upper", "distinct", "changes", "hex", "coverage
 AROUND = slice(13, 18)  # the features that come from the text around a candidate
 
 
-def _features(text: bytes, begin: int, end: int, words: set[bytes]) -> list[float]:
+def _features(text: bytes, begin: int, end: int, words: set[bytes], named: bool) -> list[float]:
     found, before, after = text[begin:end], text[max(0, begin - 32):begin], text[end:end + 2]
     n = len(found)
     kinds = [0 if c < 48 else 1 if c < 58 else 2 if c < 91 else 3 for c in found]
@@ -59,12 +67,41 @@ def _features(text: bytes, begin: int, end: int, words: set[bytes]) -> list[floa
         found.count(b"/") / n, found.count(b".") / n,
         sum(map(len, LOWER_RUN.findall(found))) / n, sum(c in b"!#$%&*?@^~" for c in found) / n, found.count(b" ") / n,
         bool(PLACEHOLDER.fullmatch(found)),
-        bool(SECRET_NAME.search(before)), bool(HARMLESS_NAME.search(before)),
-        bool(ASSIGNED.search(before)), before[-1:] in (b'"', b"'") and after[:1] == before[-1:],
+        named or bool(SECRET_NAME.search(before)), bool(HARMLESS_NAME.search(before)),
+        named or bool(ASSIGNED.search(before)), before[-1:] in (b'"', b"'") and after[:1] == before[-1:],
         before[-1:] in (b"@", b":", b"~", b"\\") or after[:1] == b"@" or b"://" in before[-24:],
     ]
 
 
+def _assigned_values(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+    """First byte and byte after the last of every value assigned to a name of secrets."""
+    signs, runs, raw = find_words(data, offsets, SIGNS), find_words(data, offsets, UNQUOTED), data.tobytes()
+    row = np.searchsorted(offsets, signs.start, "right") - 1
+    values: list[tuple[int, int]] = []
+    for a, b, low, high in zip(signs.start.tolist(), signs.end.tolist(), offsets[row].tolist(),
+                               offsets[row + 1].tolist()):
+        if not NAME_END.search(raw[max(low, a - 64):a]):
+            continue
+        if quoted := QUOTED.match(raw, b, high):
+            values.append(quoted.span(quoted.lastindex))
+            continue
+        begin = LEAD.match(raw, b, high).end()
+        if begin == high or not UNQUOTED[data[begin]]:
+            continue
+        end = int(runs.end[np.searchsorted(runs.end, begin, "right")])
+        if field := NEXT_FIELD.search(raw, begin, end):
+            end = field.start()
+        while end > begin and raw[end - 1] in b",;.)]}>":
+            end -= 1
+        if end == begin:
+            continue
+        # Of many names within one value, the first and the last one's values cover all.
+        if len(values) > 1 and values[-1][1] == values[-2][1] == end:
+            values.pop()
+        values.append((begin, end))
+    return values
+
+
 def _key_runs(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
     """First byte and byte after the last of every long run of key characters with letters
     and digits.  A name and its value, joined by the first ``=``, are two runs."""
@@ -88,7 +125,8 @@ def _key_runs(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
 def _candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, first byte and byte after the last in it, and features of each candidate."""
     data, offsets = text_bytes(texts)
-    spans = _key_runs(data, offsets)
+    named = set(_assigned_values(data, offsets))
+    spans = sorted(named.union(_key_runs(data, offsets)))
     rows = np.searchsorted(offsets, np.array([a for a, _ in spans], np.int64), "right") - 1
     begins, ends, features = [], [], []
     text, lower, words, last = b"", b"", set(), -1
@@ -102,7 +140,7 @@ def _candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         ends.append(b)
         # Words that occur in the text only as a part of the candidate are no help.
         known = {w for w in set(WORD.findall(lower[a:b])) if w not in words or lower.count(w) > 1}
-        features.append(_features(text, a, b, known))
+        features.append(_features(text, a, b, known, span in named))
     return (rows, np.array(begins, np.int64), np.array(ends, np.int64),
             np.array(features, float).reshape(-1, len(FEATURES)))
 

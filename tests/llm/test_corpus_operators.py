@@ -197,6 +197,16 @@ def test_secrets_are_found_without_clear_cases(spark):
     assert redacted(spark, [*clean, key]) == [*clean, "API_KEY=<secret>"]
 
 
+def test_assigned_secrets_of_any_form_are_found(spark):
+    # Passwords and keys made up for the test.
+    secrets = ['password = "{}"', "hunter2-Blue"], ["PASSWORD={}", "Tr0ub4dor&3!x"], ['"pwd": "{}"', "p@ss!w0rd#1"], [
+        "api_key = '{}'", "AbCdEfGhIjKlMnOpQrStUvWx"], ["https://a.org/?token={}&page=5", "a8f7c6d5e4b3"]
+    harmless = ["password = None", "token = get_token(user)", "password: required", 'author = "John Smith"',
+                "The secret: be patient and kind", "password = ${DB_PASSWORD}", "token =", 'secret: "']
+    assert redacted(spark, [form.format(value) for form, value in secrets] + harmless) == [
+        form.format("<secret>") for form, _ in secrets] + harmless
+
+
 @pytest.mark.parametrize(("query", "label", "least"), [
     (queries.toxicity_scores, "toxic", 0.95), (queries.quality_scores, "quality", 0.95)])
 def test_classifiers_on_held_out_labels(spark, data_root, query, label, least):
