@@ -1,9 +1,10 @@
 """Removal of passages that repeat within or across documents, by sliding sentence spans.
 
 Texts are cut into sentences, and long sentences into parts at words that the text itself
-picks, so equal passages are cut alike whatever stands around them.  Every run of
-consecutive sentences with at least ``min_words`` words is hashed; all occurrences of a hash
-but the first, by document id and place, are removed.
+picks, so equal passages are cut alike whatever stands around them.  From each sentence on, and
+up to each sentence, the shortest run of sentences with at least ``min_words`` words is hashed,
+so the runs within a passage cover it from its first sentence to its last.  All occurrences of
+a hash but the first, by document id and place, are removed.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ PART_WORDS = 10
 
 def sentence_runs(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     """Text number, first byte, byte after the last, and hash of every run of sentences that
-    is the shortest with ``min_words`` words from its sentence on.  Places are in the text."""
+    is the shortest with ``min_words`` words from its first sentence on or up to its last.
+    Places are in the text."""
     data, offsets = text_bytes(texts)
     words = find_words(data, offsets, NOT_SPACE)
     n = len(words.start)
@@ -55,10 +57,13 @@ def sentence_runs(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
         last[at] = True
     begin = np.flatnonzero(np.concatenate([[True], last[:-1]]))
     end = np.flatnonzero(last) + 1
+    ahead, back = np.searchsorted(end, begin + min_words), np.searchsorted(begin, end - min_words, "right") - 1
+    every = np.arange(len(end))
+    # A run that is the shortest both ways is taken once.
+    new = (back >= 0) & (ahead[back] != every)
+    fits = ahead < len(end)
+    begin, stop = np.concatenate([begin[fits], begin[back[new]]]), np.concatenate([end[ahead[fits]], end[new]])
     text = np.searchsorted(words.offsets, begin, "right") - 1
-    stop = np.searchsorted(end, begin + min_words)
-    fits = stop < len(end)
-    begin, text, stop = begin[fits], text[fits], end[stop[fits]]
     inside = stop <= words.offsets[text + 1]
     begin, text, stop = begin[inside], text[inside], stop[inside]
     return (text, words.start[begin] - offsets[text], words.end[stop - 1] - offsets[text],

@@ -116,6 +116,13 @@ def test_repeated_passage_is_removed_once(docs, texts):
     assert all(kept[i].n_removed == 0 and kept[i].text == whole[i] for i in untouched)
 
 
+def test_repeated_passage_is_removed_to_its_end(spark):
+    passage = " ".join(f"{sentence(60 + n, n_words)}." for n, n_words in enumerate((8, 8, 8, 6, 2)))
+    rows = [(i, f"{sentence(70 + i, 9)}. {passage} {sentence(80 + i, 9)}.") for i in range(3)]
+    kept = passage_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in kept} == {0: 0, 1: 32, 2: 32}
+
+
 def test_fingerprints_locate_edits():
     text = "\n".join(sentence(s, 20) for s in range(40))
     lines = text.split("\n")
