@@ -34,7 +34,7 @@ WHITE_SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
 ODD_SEPARATORS = "[\x1c-\x1f]"
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies:
     itself if printable in Latin-1, else the next one from U+0100 on."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -54,7 +54,7 @@ class Tokenizer:
         self.tokens = [""] * (max(names.values()) + 1)
         for token, i in names.items():
             self.tokens[i] = token
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         missing = [s for s in symbols if s not in vocab or s + suffix not in vocab]
         if missing:
             raise ValueError(f"the vocabulary lacks single bytes: {missing[:5]}")

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm import (bpe, decontaminate, ngram_join, passage_dedup, quality, secret_scan, sharding,
-                           toxicity, url_filter)
+                           token_alignment, toxicity, url_filter)
 from tallybook.tables import load_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 # Sites and sections that are always taken or never.
 URL_RULES = [
@@ -35,6 +37,13 @@ def tokenizer_text(path: str | None = None) -> str:
     return bpe.read_tokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def alignment_tokenizers(folder: str | None = None) -> tuple[str, bytes]:
+    """The byte-level tokenizer and the piece model in ``folder``, or else in ``TOKENIZER_DIR``."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, PIECE_MODEL_FILE), "rb") as file:
+        return bpe.read_tokenizer(os.path.join(folder, BYTE_TOKENIZER_FILE)), file.read()
+
+
 def fold(id_col: str, folds: int) -> Column:
     """A fold from 0 to ``folds`` - 1 that depends on nothing but the id."""
     return F.crc32(F.col(id_col).cast("string")) % folds
@@ -124,3 +133,10 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     shards = sharding.assign_shards(load_table(spark, tables_dir, "documents"), n_shards=8)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document: ``(doc_id, n_a, n_b,
+    n_groups, n_links, n_best, count_sum, groups_sha256)``."""
+    docs = load_table(spark, tables_dir, "documents")
+    return token_alignment.align_tokens(docs, *alignment_tokenizers(tokenizers))
