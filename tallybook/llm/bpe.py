@@ -159,7 +159,7 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Pieces between white space of all texts, and the n + 1 offsets of the texts."""
     texts = pc.fill_null(texts, "")
     if pc.any(pc.match_substring_regex(texts, ODD_SEPARATORS)).as_py():
@@ -180,7 +180,7 @@ def encode(df: DataFrame, tokenizer: str, text_col: str = "text", out_col: str =
     shipped = df.sparkSession.sparkContext.broadcast(tokenizer)
 
     def ids(piece: pa.RecordBatch) -> list[pa.Array]:
-        chunks, text_at = _chunks(piece.column(text_col))
+        chunks, text_at = split_white_space(piece.column(text_col))
         coded = chunks.dictionary_encode()
         flat, count = load_tokenizer(shipped.value).encode_chunks(coded.dictionary)
         out, size = gather_runs(flat, count, coded.indices.to_numpy())

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm import (bpe, decontaminate, ngram_join, passage_dedup, quality, secret_scan, sharding,
-                           token_alignment, toxicity, url_filter)
+                           token_alignment, token_files, toxicity, url_filter)
+from tallybook.session import job_dir
 from tallybook.tables import load_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -28,6 +29,9 @@ URL_RULES = [
     url_filter.Rule("com", "/de/", "block"),
 ]
 
+# The id that ends each document in token files.
+END_ID = 2
+
 # The score from which on a text counts as being of the kind that a classifier looks for.
 LIKELY = 0.3
 
@@ -140,3 +144,16 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None
     n_groups, n_links, n_best, count_sum, groups_sha256)``."""
     docs = load_table(spark, tables_dir, "documents")
     return token_alignment.align_tokens(docs, *alignment_tokenizers(tokenizers))
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to compressed files in the new folder ``out_dir``
+    and read them back: ``(doc_id, start, n_tokens, ids_crc32)``."""
+    out_dir = out_dir or job_dir(spark, "token_files")
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = token_files.token_ids(docs, tokenizer_text(tokenizer), END_ID)
+    token_files.write_token_files(coded, out_dir)
+    stored = token_files.read_token_files(spark, out_dir)
+    return stored.select("doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"),
+                         token_files.ids_crc32("token_ids").alias("ids_crc32"))
