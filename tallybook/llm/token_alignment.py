@@ -14,6 +14,7 @@ summed, they return along the postings to the documents.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -52,16 +53,19 @@ class Vocabulary:
 
     def __init__(self, tokens: list[bytes]) -> None:
         self.length = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+        self.tokens = pa.array(tokens, pa.large_binary())
+
+    def join(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of all these tokens, one after the other."""
+        data = self.tokens.take(pa.array(ids)).buffers()[2]
+        return np.frombuffer(data or b"", np.uint8)[:self.length[ids].sum()]
 
     def spells(self, ids: np.ndarray, count: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Whether the tokens of each text, ``count`` of them, join to its bytes."""
         size, wanted = sums(self.length[ids], count), np.diff(offsets)
         same = size == wanted
-        which = np.flatnonzero(same)
-        joined = gather_runs(gather_runs(self.data, self.length, ids)[0], size, which)[0]
-        differs = joined != gather_runs(data, wanted, which)[0]
-        same[which] = sums(differs, wanted[which]) == 0
+        differs = self.join(ids)[np.repeat(same, size)] != data[np.repeat(same, wanted)]
+        same[same] = sums(differs, wanted[same]) == 0
         return same
 
 
@@ -140,7 +144,7 @@ class Chunk:
         for tokenizer in (byte_tokenizer, piece_tokenizer):
             found = tokenizer.encode(distinct)
             size = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.int64, int(size.sum()))
+            flat = np.fromiter(itertools.chain.from_iterable(found), np.int64, int(size.sum()))
             ids, size = gather_runs(flat, size, which)
             coded.append((ids, sums(size, n_words)))
             usable &= tokenizer.vocabulary.spells(*coded[-1], data, offsets)
@@ -176,8 +180,7 @@ class Chunk:
         written[place_a], written[place_b] = 3 * self.a, 3 * self.b
         written[place_a[np.cumsum(self.group_a) - 1]] += 1
         written[place_b[np.cumsum(self.group_b) - 1]] += 2
-        data, size = gather_runs(numerals.data, numerals.length, written)
-        return data, sums(size, self.n_a + self.n_b)
+        return numerals.join(written), sums(numerals.length[written], self.n_a + self.n_b)
 
     def postings(self, n_b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct pairs ``a * n_b + b``, the number of documents that link each, the number of

@@ -13,6 +13,7 @@ numeral system with one table of frequencies for the whole corpus.  The files fo
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -154,7 +155,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "tex
             coded.dictionary.to_pylist(), add_special_tokens=False)]
         found.append([end_id])
         size = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int64, int(size.sum()))
+        flat = np.fromiter(itertools.chain.from_iterable(found), np.int64, int(size.sum()))
         which = np.insert(coded.indices.to_numpy(), text_at[1:], len(found) - 1)
         ids, size = gather_runs(flat, size, which)
         ends = np.concatenate([[0], np.cumsum(size)])[text_at + np.arange(len(text_at))]
