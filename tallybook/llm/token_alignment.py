@@ -14,7 +14,6 @@ summed, they return along the postings to the documents.
 from __future__ import annotations
 
 import hashlib
-import itertools
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,10 +29,11 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.arrays import gather_runs, pieces, string_array, text_bytes
 from tallybook.llm.bpe import byte_symbols
+from tallybook.llm.word_codes import WordCodes
 from tallybook.session import job_dir
 
 # Bytes of text in a chunk, unless a single text is longer.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 # A cell of a bitmap: plane, number of the byte in it, and the byte's eight documents.
 PLANE_SHIFT, BYTE_SHIFT = 26, 8
@@ -81,6 +81,7 @@ class ByteTokenizer:
         special = self.library.get_added_tokens_decoder()
         self.vocabulary = Vocabulary([
             b"" if i in special else bytes(byte_of[c] for c in names.get(i, "")) for i in range(max(names) + 1)])
+        self.words = WordCodes(self.encode)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [found.ids for found in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -101,6 +102,7 @@ class PieceTokenizer:
                               else piece.replace("▁", " ").encode())
         self.vocabulary = Vocabulary(tokens)
         self.space = [library.piece_to_id("▁")]
+        self.words = WordCodes(self.encode)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of texts that begin with a space, which the model would write itself."""
@@ -137,15 +139,12 @@ class Chunk:
         data, offsets = text_bytes(pc.binary_join_element_wise("", texts, " "))
         begins = _word_starts(data, offsets)
         words = string_array(data, np.append(begins, len(data))).dictionary_encode()
-        distinct, which = words.dictionary.to_pylist(), words.indices.to_numpy()
+        which = words.indices.to_numpy()
         n_words = np.diff(np.searchsorted(begins, offsets))
 
         usable, coded = np.diff(offsets) > 1, []
         for tokenizer in (byte_tokenizer, piece_tokenizer):
-            found = tokenizer.encode(distinct)
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter(itertools.chain.from_iterable(found), np.int64, int(size.sum()))
-            ids, size = gather_runs(flat, size, which)
+            ids, size = gather_runs(*tokenizer.words.look_up(words.dictionary), which)
             coded.append((ids, sums(size, n_words)))
             usable &= tokenizer.vocabulary.spells(*coded[-1], data, offsets)
         kept = np.flatnonzero(usable)
@@ -186,7 +185,7 @@ class Chunk:
         """Distinct pairs ``a * n_b + b``, the number of documents that link each, the number of
         cells of each posting, and all cells."""
         n = max(1, len(self.n_a))
-        links = np.sort((self.link_a * n_b + self.link_b) * n + self.link_text)
+        links = np.sort((self.link_a.astype(np.int64) * n_b + self.link_b) * n + self.link_text)
         first = np.flatnonzero(np.diff(links, prepend=-1))
         times = np.diff(np.append(first, len(links)))
         pair, text = np.divmod(links[first], n)

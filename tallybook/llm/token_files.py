@@ -13,7 +13,6 @@ numeral system with one table of frequencies for the whole corpus.  The files fo
 
 from __future__ import annotations
 
-import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -30,9 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallybook.llm.arrays import gather_runs, with_columns
-from tallybook.llm.bpe import ENCODE_BYTES, split_white_space
+from tallybook.llm.bpe import split_white_space
+from tallybook.llm.word_codes import WordCodes
 from tallybook.session import job_dir
 
+# Bytes of text that are encoded together, unless a single text is longer.
+TEXT_BYTES = 2 << 20
+
 # Frequencies are shares of 2 ** PRECISION, which must exceed the size of the vocabulary.
 PRECISION = 20
 
@@ -134,9 +137,10 @@ def decode_block(words: np.ndarray, states: np.ndarray, places: np.ndarray, n: i
 
 
 @lru_cache(maxsize=2)
-def _library(spec: str) -> tokenizers.Tokenizer:
+def _library(spec: str) -> WordCodes:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return tokenizers.Tokenizer.from_str(spec)
+    library = tokenizers.Tokenizer.from_str(spec)
+    return WordCodes(lambda words: [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "text",
@@ -151,17 +155,13 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "tex
     def encode(piece: pa.RecordBatch) -> list[pa.Array]:
         words, text_at = split_white_space(piece.column(text_col))
         coded = words.dictionary_encode()
-        found = [e.ids for e in _library(shipped.value).encode_batch_fast(
-            coded.dictionary.to_pylist(), add_special_tokens=False)]
-        found.append([end_id])
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(itertools.chain.from_iterable(found), np.int64, int(size.sum()))
-        which = np.insert(coded.indices.to_numpy(), text_at[1:], len(found) - 1)
-        ids, size = gather_runs(flat, size, which)
+        flat, size = _library(shipped.value).look_up(coded.dictionary)
+        which = np.insert(coded.indices.to_numpy(), text_at[1:], len(size))
+        ids, size = gather_runs(np.append(flat, np.int32(end_id)), np.append(size, 1), which)
         ends = np.concatenate([[0], np.cumsum(size)])[text_at + np.arange(len(text_at))]
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))]
 
-    return with_columns(docs, text_col, [T.StructField(out_col, T.ArrayType(T.IntegerType()))], encode, ENCODE_BYTES)
+    return with_columns(docs, text_col, [T.StructField(out_col, T.ArrayType(T.IntegerType()))], encode, TEXT_BYTES)
 
 
 def write_token_files(tokens: DataFrame, path: str, id_col: str = "doc_id", ids_col: str = "token_ids") -> None:
