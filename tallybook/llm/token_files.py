@@ -28,8 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallybook.llm.arrays import gather_runs, with_columns
-from tallybook.llm.bpe import split_white_space
+from tallybook.llm.arrays import byte_set, gather_runs, string_array, text_bytes, with_columns
 from tallybook.llm.word_codes import WordCodes
 from tallybook.session import job_dir
 
@@ -143,17 +142,36 @@ def _library(spec: str) -> WordCodes:
     return WordCodes(lambda words: [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)])
 
 
+# Texts are cut into words at these bytes, and between a letter and one of these marks.  The marks
+# of short forms and of special tokens are missing, as those hold letters, too.
+NO_SPACE = ~byte_set((9, 10), (13, 13), (32, 32))
+LETTERS = byte_set((65, 90), (97, 122))
+MARKS = byte_set((33, 38), (40, 47), (58, 59), (61, 61), (63, 64), (91, 96), (123, 123), (125, 126))
+
+
+def find_tokenized_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Parts of all texts that may be tokenized one by one, and the n + 1 offsets of the texts."""
+    data, offsets = text_bytes(texts)
+    inside, letter, mark = NO_SPACE[data], LETTERS[data], MARKS[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | letter[:-1] & mark[1:] | mark[:-1] & letter[1:]
+    starts = offsets[:-1][offsets[:-1] < len(data)]
+    begins[starts] = inside[starts]
+    at = np.append(np.cumsum(inside) - inside, inside.sum())[np.append(np.flatnonzero(begins), len(data))]
+    return string_array(data[inside], at), np.searchsorted(np.flatnonzero(begins), offsets)
+
+
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "text",
               out_col: str = "token_ids") -> DataFrame:
     """``docs`` plus the ids that the ``tokenizers`` library gives each whole text, and ``end_id``.
 
-    ``tokenizer`` is the JSON text of a tokenizer that drops white space.  So each word of some
-    texts is encoded once.  A null or empty text has the last id only.
+    ``tokenizer`` is the JSON text of a tokenizer that drops white space and never joins letters
+    and marks.  So each word of some texts is encoded once.  A null or empty text has the last id only.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(piece: pa.RecordBatch) -> list[pa.Array]:
-        words, text_at = split_white_space(piece.column(text_col))
+        words, text_at = find_tokenized_words(piece.column(text_col))
         coded = words.dictionary_encode()
         flat, size = _library(shipped.value).look_up(coded.dictionary)
         which = np.insert(coded.indices.to_numpy(), text_at[1:], len(size))
@@ -173,7 +191,7 @@ def write_token_files(tokens: DataFrame, path: str, id_col: str = "doc_id", ids_
     spark = tokens.sparkSession
     stored = job_dir(spark, "token_ids")  # it is read once for the table, once for the ranges and once for the blocks
     tokens.select(F.col(id_col).alias("id"), F.coalesce(ids_col, F.array().cast("array<int>")).alias("tokens"),
-                  F.xxhash64(ids_col).alias("tie")).write.parquet(stored)
+                  F.xxhash64(ids_col).alias("tie")).write.option("compression", "zstd").parquet(stored)
     rows = spark.read.parquet(stored)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,10 +211,16 @@ def write_token_files(tokens: DataFrame, path: str, id_col: str = "doc_id", ids_
      .coalesce(1).write.parquet(f"{path}/table"))
     shipped = spark.sparkContext.broadcast((counts["token"].to_numpy(), frequency))
 
+    # Ids of small vocabularies are shuffled as 16-bit numbers.
+    shift = 1 << 15 if counts["token"].max() < 1 << 16 else 0
+    if shift:
+        rows = rows.withColumn("tokens", F.transform("tokens", lambda token: (token - shift).cast("smallint")))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, file = Frequencies(*shipped.value), TaskContext.get().partitionId()
         block = before = 0
         for ids, documents, size in _blocks(batches):
+            ids = ids.astype(np.int64) + shift
             words, states, places = encode_block(ids, table)
             yield pa.RecordBatch.from_arrays([
                 pa.array([file], pa.int64()), pa.array([block], pa.int64()), pa.array([before], pa.int64()),

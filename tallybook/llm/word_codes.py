@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tallybook.llm.arrays import gather_runs
 
 # Words whose ids a process keeps, and words that the library encodes in one call.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 400_000
 WORDS_AT_ONCE = 1 << 12
 
 

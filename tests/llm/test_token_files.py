@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import zlib
 
 import numpy as np
@@ -63,7 +64,11 @@ def test_without_documents(spark):
 
 
 def test_stored_tokens_of_documents(spark):
-    texts = [None, "", "It's <|endoftext|>a\x1cb　ΑΣ é", " ash  birch\n", "ash " * 500, "ash birch"]
+    picks = random.Random(2)
+    odd = ["a", "Tree", "'", "'s", "<|endoftext|>", "<|", "|>", ",", ".", "-", "_", '"', " ", "\n", "\t", "\x0b", "\x1c",
+           "　", "\xa0", "é", "e\u0301", "\u0301", "7", "½", "ΑΣ", "»", "中", "=", "\u0338", "<", "I'LL", "\x85"]
+    texts = [None, "", "It's <|endoftext|>a\x1cb　ΑΣ é", " ash  birch\n", "ash " * 500, "ash birch",
+             *["".join(picks.choices(odd, k=picks.randrange(1, 15))) for _ in range(1500)]]
     tables = job_dir(spark, "tables")
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     docs.write.parquet(f"{tables}/documents.parquet")
