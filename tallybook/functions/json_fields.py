@@ -15,12 +15,14 @@ def parse_json(text: Column) -> Column:
     """An array of one VARIANT: that of ``text`` when all of it is one JSON value, else null.
 
     The parser stops after the first value, so the text is read as the first of two
-    elements of an array; anything after its value breaks that form.  Both are looked up
-    within ``transform``, which parses the text once for them.
+    elements of an array; anything after its value breaks that form.  The second is a hash of
+    the text, which the text itself cannot hold.  Both are looked up within ``transform``,
+    which parses the text once for them.
     """
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')))
+    end = F.xxhash64(text).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
     return F.transform(F.array(both), lambda pair: F.when(
-        F.try_variant_get(pair, "$[1]", "string") == "#end#", F.variant_get(pair, "$[0]", "variant")))
+        F.try_variant_get(pair, "$[1]", "string") == end, F.variant_get(pair, "$[0]", "variant")))
 
 
 def with_parsed(df: DataFrame, text_col: str, name: str = "_v") -> DataFrame:
@@ -58,9 +60,12 @@ def is_present(parsed: Column, path: str) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
+INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
 def is_number_type(type_name: Column) -> Column:
     """A JSON number, integral or not."""
-    return (type_name.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+    return (type_name.isin(*INTEGER_TYPES, "FLOAT", "DOUBLE")
             | type_name.startswith("DECIMAL"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.literals import record_categories
 from tallybook.operators import products as P
+from tallybook.operators import rating_history
 from tallybook.session import job_dir
 from tallybook.sources import csv_io
 from tallybook.sources.product_meta import decode_meta, meta_rejects, product_titles
@@ -227,6 +228,31 @@ def category_rating_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out_dir}/category_rating")
 
 
+def product_rating_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reviews taken in year by year: (year, asin, n_new, n_total, rating) for each product
+    reviewed in a year, with its average rating of that year and all earlier ones.
+
+    The lines are checked once and dealt to a folder for each UTC year of their time under
+    ``out_dir/reviews``; invalid ones go to ``out_dir/review_rejects`` with a reason.  Each year
+    is then taken in on its own, in order, into the table ``out_dir/history``.
+    """
+    out_dir = out_dir or job_dir(spark, "product_rating_history")
+    checked = check_reviews(_review_lines(spark, tables_dir), timed=True)
+    year = F.year(F.timestamp_seconds("review_time"))  # null, and so a folder of its own, for invalid lines
+    (checked.select("line_id", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"), "asin", "overall",
+                    "reason", year.alias("year"))
+     .write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/reviews"))
+    dealt = spark.read.schema("line_id BIGINT, line STRING, asin STRING, overall DOUBLE, reason STRING, year INT") \
+        .parquet(f"{out_dir}/reviews")
+    (dealt.where(F.col("year").isNull()).select("line_id", "line", "reason")
+     .write.mode("overwrite").parquet(f"{out_dir}/review_rejects"))
+    for row in dealt.where(F.col("year").isNotNull()).select("year").distinct().orderBy("year").collect():
+        reviews = dealt.where(F.col("year") == row["year"]).select("asin", "overall")
+        rating_history.take_in(reviews, f"{out_dir}/history", row["year"])
+    return rating_history.read_history(spark, f"{out_dir}/history").select(
+        F.col("delivery").cast("int").alias("year"), "asin", "n_new", "n_total", "rating")
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect) for the queries whose inputs are JSON lines;
 # used by the tests as an independent statement of the results.
@@ -257,3 +283,20 @@ SELECT json_extract_string(line, '$.asin') AS asin,
 FROM checked WHERE reason IS NULL
 GROUP BY 1
 """
+
+RATING_HISTORY_SQL = """
+WITH parsed AS (
+  SELECT try_cast(line AS JSON) AS j FROM review_lines),
+valid AS (
+  SELECT j->>'$.asin' AS asin, CAST(j->>'$.overall' AS DOUBLE) AS overall,
+         CAST(year(make_timestamp(CAST(j->>'$.unixReviewTime' AS BIGINT) * 1000000)) AS INT) AS year
+  FROM parsed
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.asin') = 'VARCHAR'
+    AND json_type(j, '$.overall') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    AND json_type(j, '$.unixReviewTime') IN ('UBIGINT', 'BIGINT')
+    AND CAST(j->>'$.unixReviewTime' AS HUGEINT) BETWEEN 0 AND 4102444799),
+yearly AS (SELECT year, asin, count(*) AS n_new, sum(overall) AS total FROM valid GROUP BY 1, 2)
+SELECT year, asin, n_new, CAST(sum(n_new) OVER w AS BIGINT) AS n_total,
+       sum(total) OVER w / sum(n_new) OVER w AS rating
+FROM yearly WINDOW w AS (PARTITION BY asin ORDER BY year)
+"""
