@@ -442,6 +442,23 @@ SELECT CAST(window_minutes AS INT) AS window_minutes, window_start,
 FROM spread GROUP BY 1, 2, 3, 4
 """
 
+POST_RESPONSES_SQL = _DECODED_SQL + """
+, firsts AS (
+  SELECT status_id, created_at, user_id, screen_name,
+         CASE WHEN coalesce(reply_to_status_id, 0) <> 0 THEN 'reply' WHEN has_retweet THEN 'repost' ELSE 'post' END AS kind,
+         CASE WHEN coalesce(reply_to_status_id, 0) <> 0 THEN reply_to_status_id ELSE retweeted_status_id END AS about,
+         coalesce(user_id IN (SELECT user_id FROM tracked), false) AS is_tracked
+  FROM decoded
+  WHERE has_user AND status_id IS NOT NULL AND received_at::TIMESTAMP <= created_at::TIMESTAMP + INTERVAL 2 HOUR
+  QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY received_at, msg_id) = 1)
+SELECT p.status_id AS post_id, p.screen_name, p.created_at,
+       count(*) FILTER (r.kind = 'repost') AS n_reposts, count(*) FILTER (r.kind = 'reply') AS n_replies,
+       min(r.created_at) AS first_reaction_at
+FROM firsts p LEFT JOIN firsts r ON r.about = p.status_id AND r.kind <> 'post' AND NOT r.is_tracked
+  AND r.created_at >= p.created_at AND r.created_at < p.created_at + INTERVAL 60 MINUTE
+WHERE p.kind = 'post' AND p.is_tracked GROUP BY 1, 2, 3
+"""
+
 RANKED_AUTHOR_COUNTS_SQL = _DECODED_SQL + f"""
 , counts AS (SELECT {_bucket_sql('received_at', 60)} AS window_start, screen_name, count(*) AS n_posts
              FROM posts GROUP BY 1, 2)

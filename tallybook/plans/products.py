@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.literals import record_categories
 from tallybook.operators import products as P
-from tallybook.operators import rating_history
+from tallybook.operators import rating_history, title_index
 from tallybook.session import job_dir
 from tallybook.sources import csv_io
 from tallybook.sources.product_meta import decode_meta, meta_rejects, product_titles
@@ -228,6 +228,25 @@ def category_rating_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out_dir}/category_rating")
 
 
+def search_answers_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What a search finds for every word that occurs in a title: (word, n_products, rating).
+
+    The titles of rated products are stored as an index under ``out_dir/titles``, from which
+    :func:`title_index.search` answers for any text.  Invalid review lines (with reasons) and
+    unparsable metadata lines are written beside it."""
+    out_dir = out_dir or job_dir(spark, "search_answers")
+    checked = _checked_reviews(spark, tables_dir)
+    decoded = _decoded_meta(spark, tables_dir)
+    try:
+        _write_rejects(checked, decoded, out_dir)
+        rated = P.attach_titles(_ratings_from(checked), _titles_from(decoded))
+        title_index.write_index(rated, f"{out_dir}/titles")
+    finally:
+        checked.unpersist()
+        decoded.unpersist()
+    return title_index.answers(spark, f"{out_dir}/titles")
+
+
 def product_rating_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reviews taken in year by year: (year, asin, n_new, n_total, rating) for each product
     reviewed in a year, with its average rating of that year and all earlier ones.

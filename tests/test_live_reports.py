@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybook.plans import feed as FP
 from tallybook.streaming import reach as R
+from tallybook.streaming import responses as P
 from tallybook.streaming import sliding as SL
 from tests.conftest import assert_same_rows, duck_rows, normalise
 
@@ -79,3 +80,21 @@ def test_the_earliest_of_equal_peaks_counts(spark):
     assert peaks["a"].n_posts == 5 and peaks["a"].window_end - peaks["a"].window_start == dt.timedelta(minutes=1)
     assert counts.where(F.col("window_start") == F.lit(peaks["a"].window_start)).first().n_posts == 5
     assert spark.range(1).select(F.minute(F.lit(peaks["a"].window_start))).first()[0] == 1
+
+
+def test_post_responses_match_sql_at_once_and_in_parts(spark, mid_dir, tmp_path, scratch):
+    assert_same_rows(P.post_response_job(spark, mid_dir), mid_dir, FP.POST_RESPONSES_SQL)
+    tables = str(tmp_path / "tables")
+    spark.read.parquet(f"{mid_dir}/tracked_accounts.parquet").write.parquet(f"{tables}/tracked_accounts.parquet")
+    feed = spark.read.parquet(f"{mid_dir}/status_feed.parquet")
+    hour = F.floor(F.unix_seconds("received_at") / 3600)
+    first = feed.agg(F.min(hour)).first()[0]
+    for begin, end in ((0, 20), (20, 21), (21, 22), (22, 50), (50, 999)):  # in order of arrival
+        part = feed.where((hour >= first + begin) & (hour < first + end))
+        part.coalesce(1).write.mode("append").parquet(f"{tables}/status_feed.parquet")
+        found = P.post_response_job(spark, tables, scratch)
+    assert_same_rows(found, mid_dir, FP.POST_RESPONSES_SQL)
+    delivered = spark.read.parquet(f"{scratch}/responses")
+    assert delivered.select("batch_id").distinct().count() >= 4 and 0 < delivered.count() < found.count()
+    oldest = spark.read.parquet(f"{scratch}/open/batch_id=4").agg(F.min("created_at")).first()[0]
+    assert oldest >= feed.agg(F.max("received_at")).first()[0] - dt.timedelta(hours=3)
