@@ -154,6 +154,4 @@ def stored_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None =
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
     coded = token_files.token_ids(docs, tokenizer_text(tokenizer), END_ID)
     token_files.write_token_files(coded, out_dir)
-    stored = token_files.read_token_files(spark, out_dir)
-    return stored.select("doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"),
-                         token_files.ids_crc32("token_ids").alias("ids_crc32"))
+    return token_files.read_token_files(spark, out_dir, summary=True)

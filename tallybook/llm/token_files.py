@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
@@ -33,15 +32,15 @@ from tallybook.llm.word_codes import WordCodes
 from tallybook.session import job_dir
 
 # Bytes of text that are encoded together, unless a single text is longer.
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
 
 # Frequencies are shares of 2 ** PRECISION, which must exceed the size of the vocabulary.
 PRECISION = 20
 
 # Ids and documents of a block, unless a single document has more, its lanes, and steps between checkpoints.
 BLOCK_IDS = 1 << 18
-LANES = 256
-CHECKPOINT = 256
+LANES = 1024
+CHECKPOINT = 128
 
 # Several blocks are read together, at most this many bytes.
 ROW_GROUP_BYTES = 32 << 20
@@ -267,14 +266,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.
         yield whole()
 
 
-def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id", ids_col: str = "token_ids",
+                     summary: bool = False) -> DataFrame:
     """``(id_col, start, ids_col)`` of every document in the folder that ``write_token_files``
     wrote; ``start`` is the number of token ids of all documents before it.
 
-    Raises an error if the ids of a block do not have its checksum.
+    With ``summary`` the ids stay in the tasks that decode them.  In their place come their number
+    ``n_tokens`` and ``ids_crc32``, the CRC-32 of the ids as unsigned 32-bit integers in
+    little-endian order.  Raises an error if the ids of a block do not have its checksum.
     """
     table = spark.read.parquet(f"{path}/table").toPandas()
     shipped = spark.sparkContext.broadcast((table["token"].to_numpy(), table["frequency"].to_numpy()))
+    names = ["n_tokens", "ids_crc32"] if summary else [ids_col]
     blocks = spark.read.parquet(f"{path}/blocks")
     files = spark.read.parquet(f"{path}/files").toPandas()
     begins = spark.sparkContext.broadcast((files["file"].to_numpy(), files["before"].to_numpy()))
@@ -287,21 +290,19 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id", ids
                 words, states, places = (np.frombuffer(row.column(name)[0].as_buffer(), kind) for name, kind in (
                     ("words", "<u4"), ("states", "<u8"), ("places", "<u4")))
                 size = row.column("n_tokens").flatten().to_numpy()
-                ids = decode_block(words, states, places, int(size.sum()), table)
-                if zlib.crc32(ids.astype("<u4")) != row.column("crc32")[0].as_py():
+                ids = decode_block(words, states, places, int(size.sum()), table).astype("<u4")
+                if zlib.crc32(ids) != row.column("crc32")[0].as_py():
                     raise ValueError(f"block {row.column('block')[0]} of file {row.column('file')[0]} is damaged")
                 ends = np.concatenate([[0], np.cumsum(size)])
                 before = row.column("before")[0].as_py() + begin[np.searchsorted(file, row.column("file")[0].as_py())]
-                yield pa.RecordBatch.from_arrays([
-                    row.column("ids").flatten(), pa.array(ends[:-1] + before),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))],
-                    names=[id_col, "start", ids_col])
+                if summary:
+                    found = [pa.array(size, pa.int64()),
+                             pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())]
+                else:
+                    found = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32)))]
+                yield pa.RecordBatch.from_arrays(
+                    [row.column("ids").flatten(), pa.array(ends[:-1] + before), *found], names=[id_col, "start", *names])
 
     id_type = blocks.schema["ids"].dataType.elementType.simpleString()
-    return blocks.mapInArrow(decode, f"`{id_col}` {id_type}, start long, `{ids_col}` array<int>")
-
-
-@F.pandas_udf(T.LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """The CRC-32 of each list of token ids, as unsigned 32-bit integers in little-endian order."""
-    return ids.map(lambda row: zlib.crc32(row.astype("<u4")))
+    kinds = "n_tokens long, ids_crc32 long" if summary else f"`{ids_col}` array<int>"
+    return blocks.mapInArrow(decode, f"`{id_col}` {id_type}, start long, {kinds}")
