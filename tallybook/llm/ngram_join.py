@@ -7,12 +7,14 @@ transpose, computed in blocks of n-grams:
    last.  Two sets that are similar enough must share an n-gram in the first few of
    this order, so only those enter the product.
 2. Documents with equal sets are one row of the matrix.
-3. A first product pairs each column's documents with the smallest id in it.  The pairs
+3. Columns of n-grams that only one set has are dropped; most are.
+4. A first product pairs each column's documents with the smallest id in it.  The pairs
    are checked on their whole sets, which joins most copies into components in a number
    of steps that is linear in the entries.
-4. A second product takes only columns that still hold several components.  It adds up
-   the overlap of each pair over all blocks and drops pairs below the least overlap that
-   their sizes allow, then checks the rest.
+5. A second product pairs documents of different components.  The place of a common n-gram
+   in the order of a set bounds what it shares with another one, and so the other's size:
+   documents that share a template but differ early on are never paired.  The pairs are
+   checked on their whole sets, too.
 
 So no link between different texts is lost, and within a large group of near copies the
 pairs are not spelled out.
@@ -32,6 +34,7 @@ from tallybook.llm.arrays import (LOWER_ASCII, byte_set, find_words, hash_runs,
                                   pieces, text_bytes)
 from tallybook.llm.components import connected_components
 from tallybook.llm.tables import cut, id_bits, id_slot
+from tallybook.session import job_dir
 
 # Words are runs of bytes other than the space and the control characters 9 to 13.
 NOT_SPACE = ~byte_set((32, 32), (9, 13))
@@ -41,6 +44,10 @@ NOT_SPACE = ~byte_set((32, 32), (9, 13))
 RANKED_NGRAMS = 200_000
 
 
+# Pairs of a column that are looked at together.
+PAIRS_AT_ONCE = 1_000_000
+
+
 def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct hashes of each text's word n-grams, one text after the other,
     and their numbers.  A text of fewer words has its whole sequence as the only one."""
@@ -64,11 +71,6 @@ def _least_shared(n: np.ndarray, percent: int) -> np.ndarray:
     return -(-n * percent // 100)
 
 
-def _least_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
-    """Fewest common elements of two similar sets with ``n`` and ``m`` elements."""
-    return -(-(n + m) * percent // (100 + percent))
-
-
 def _widespread(docs: DataFrame, text_col: str, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The most widespread n-grams over all documents, sorted, and their counts."""
 
@@ -127,83 +129,133 @@ def _prefixes(docs: DataFrame, id_col: str, text_col: str, size: int, percent: i
         run, "id long, n long, hash1 long, hash2 long, ngrams array<long>")
 
 
+def _by_column(entries: DataFrame) -> DataFrame:
+    """The entries of each column in one task, one after the other, in order of their ids."""
+    return entries.repartition("ngram").sortWithinPartitions("ngram", "id")
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries of columns that more than one set has; the others can't link anything.
+
+    ``entries`` has a row ``(ngram, id, spot)`` for each entry of the matrix, where ``spot`` holds the
+    set's size and the n-gram's place in its order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, twice = None, False  # the row before this batch, and whether its column had another one
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            ngram = batch.column("ngram").to_numpy()
+            again = np.append(last is not None and last.column("ngram")[0].as_py() == ngram[0], ngram[1:] == ngram[:-1])
+            if last is not None and (twice or again[0]):
+                yield last
+            kept = again[:-1] | again[1:]
+            yield batch.slice(0, batch.num_rows - 1).filter(pa.array(kept))
+            last, twice = batch.slice(batch.num_rows - 1), bool(again[-1])
+        if last is not None and twice:
+            yield last
+
+    columns = _by_column(entries).mapInArrow(run, "ngram long, id long, spot long")
+    return columns.select("ngram", "id", F.shiftright("spot", 32).alias("n"),
+                          F.col("spot").bitwiseAND((1 << 32) - 1).alias("pos"))
+
+
+def _room(n: np.ndarray, place: np.ndarray, percent: int) -> np.ndarray:
+    """Largest size of a set that may be similar to one of size ``n`` if the first n-gram that they
+    share is at ``place`` in the order of the latter: all that they share comes from there on."""
+    return (n - place) * (100 + percent) // percent - n
+
+
+def _pairs_in_columns(column: np.ndarray, component: np.ndarray, n: np.ndarray, place: np.ndarray,
+                      percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of entries of one column whose sets are of different components and may be similar.
+    Columns are numbered from 0 on.
+
+    In each column the entries are ordered by size, so the possible partners of a set are a range
+    of larger ones.  Most sets of a column are often of one component already; among these no pair
+    is looked at.
+    """
+    order = np.lexsort((n, column))
+    column, component, n, place = column[order], component[order], n[order], place[order]
+    by_group = np.lexsort((component, column))
+    begin = np.flatnonzero((np.diff(column[by_group], prepend=-1) != 0) | (np.diff(component[by_group], prepend=-1) != 0))
+    size = np.diff(np.append(begin, len(column)))
+    largest = np.lexsort((size, column[by_group[begin]]))
+    largest = largest[np.diff(column[by_group[begin[largest]]], append=-1) != 0]
+    main = component == component[by_group[begin[largest]]][column]
+
+    room = _room(n, place, percent)
+    high = np.minimum(room, 100 * n // percent)
+    width = int(n.max(initial=0)) + 2
+    for small, large in ((np.flatnonzero(~main), np.arange(len(n))), (np.flatnonzero(main), np.flatnonzero(~main))):
+        key = column[large] * width + n[large]
+        small = small[high[small] >= n[small]]
+        first = np.searchsorted(large, small, "right")
+        end = np.searchsorted(key, column[small] * width + np.minimum(high[small], width - 2), "right")
+        count = np.maximum(end - first, 0)
+        total = np.cumsum(count)
+        at = 0
+        while at < len(small):
+            upto = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + PAIRS_AT_ONCE, "right")))
+            some = count[at:upto]
+            x = np.repeat(small[at:upto], some)
+            y = large[np.repeat(first[at:upto] - np.cumsum(some) + some, some) + np.arange(some.sum())]
+            good = (component[x] != component[y]) & (room[y] >= n[x])
+            yield order[x[good]], order[y[good]]
+            at = upto
+
+
 def _product(postings: DataFrame, percent: int, leaders: bool) -> DataFrame:
     """Candidate pairs ``(a, b)`` of one product over the blocks of ``postings``.
 
     ``postings`` has a row ``(ngram, component, id, n, pos)`` for each entry of the matrix:
     the set's size and the n-gram's place in its order.
     With ``leaders`` a column pairs its smallest id with the others; otherwise it pairs
-    all ids of different components.
+    ids of different components.
     """
 
     def count(ngram, component, ids, n, place):
-        """Overlaps of the pairs in complete columns, summed over these columns."""
+        """Pairs of complete columns, each once."""
         first = np.flatnonzero(np.diff(ngram, prepend=ngram[0] - 1))
         size = np.diff(np.append(first, len(ngram)))
-        low = np.minimum.reduceat(component, first)
-        mixed = np.repeat(low != np.maximum.reduceat(component, first), size)
-        ids, n, component, place = ids[mixed], n[mixed], component[mixed], place[mixed]
-        size = size[mixed[first]]
-        ahead = np.repeat(np.cumsum(size), size) - np.arange(len(ids)) - 1
-        found = []
         if leaders:
-            begin = np.repeat(np.cumsum(size) - size, size)
-            found.append((begin, np.arange(len(ids))))
+            x, y = np.repeat(first, size), np.arange(len(ngram))
+            good = ((x != y) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
+                    & (_room(n[x], place[x], percent) >= n[y]) & (_room(n[y], place[y], percent) >= n[x]))
+            found = [(x[good], y[good])]
         else:
-            here, step = np.flatnonzero(ahead > 0), 1
-            while len(here):
-                found.append((here, here + step))
-                step += 1
-                here = here[ahead[here] >= step]
-                if sum(len(x) for x, _ in found) > 1_000_000:
-                    yield from total(ids, n, component, place, found)
-                    found = []
-        yield from total(ids, n, component, place, found)
-
-    def total(ids, n, component, place, found):
-        if not found:
-            return
-        x, y = (np.concatenate(side) for side in zip(*found))
-        near = ((component[x] != component[y])
-                & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])))
-        x, y = x[near], y[near]
-        # A similar pair has at least ``least`` common n-grams among the first ones of both
-        # sets: as many as an overlap may lack, and ``least`` more.
-        overlap = _least_overlap(n[x], n[y], percent)
-        spare = [n[z] - _least_shared(n[z], percent) + 1 - (n[z] - overlap) for z in (x, y)]
-        least = (np.minimum(*spare) + 2) // 3
-        early = (place[x] < n[x] - overlap + least) & (place[y] < n[y] - overlap + least)
-        x, y, least = x[early], y[early], least[early]
-        if not len(x):
-            return
+            found = _pairs_in_columns(np.repeat(np.arange(len(first)), size), component, n, place, percent)
         known, local = np.unique(ids, return_inverse=True)
-        pair, at, times = np.unique(local[x] * len(known) + local[y], return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(known[pair // len(known)]), pa.array(known[pair % len(known)]),
-             pa.array(least[at]), pa.array(times)], names=["a", "b", "least", "common"])
+        for x, y in found:
+            pair = np.unique(np.minimum(local[x], local[y]) * len(known) + np.maximum(local[x], local[y]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(known[pair // len(known)]), pa.array(known[pair % len(known)])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = [np.zeros(0, np.int64)] * 5
+        rest = []  # what has come of the last column, which may go on
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            columns = [np.concatenate([r, c.to_numpy()]) for r, c in zip(rest, batch.columns)]
-            last = int(np.searchsorted(columns[0], columns[0][-1]))  # the last column may go on
+            columns = [c.to_numpy() for c in batch.columns]
+            if not leaders and rest and rest[0][0][0] == columns[0][-1]:
+                rest.append(columns)
+                continue
+            last = int(np.searchsorted(columns[0], columns[0][-1]))
             if leaders:  # all that the rest of it needs is its smallest id
-                rest = [c[last:last + 1] for c in columns]
+                columns = [np.concatenate(parts) for parts in zip(*rest, columns)]
                 yield from count(*columns)
+                last = int(np.searchsorted(columns[0], columns[0][-1]))
+                rest = [[c[last:last + 1] for c in columns]]
                 continue
-            rest = [c[last:] for c in columns]
-            if last:
-                yield from count(*(c[:last] for c in columns))
-        if len(rest[0]):
-            yield from count(*rest)
+            whole = [*rest, [c[:last] for c in columns]]
+            if rest or last:
+                yield from count(*(np.concatenate(parts) for parts in zip(*whole)))
+            rest = [[c[last:] for c in columns]]
+        if rest and not leaders:
+            yield from count(*(np.concatenate(parts) for parts in zip(*rest)))
 
-    return (postings.select("ngram", "component", "id", "n", "pos")
-            .repartition("ngram").sortWithinPartitions("ngram", "id")
-            .mapInArrow(run, "a long, b long, least long, common long")
-            .groupBy("a", "b").agg(F.max("least").alias("least"), F.sum("common").alias("common"))
-            .filter("common >= least").select("a", "b"))
+    return (_by_column(postings.select("ngram", "component", "id", "n", "pos"))
+            .mapInArrow(run, "a long, b long").distinct())
 
 
 def _links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
@@ -256,20 +308,23 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     documents with the same set, if there are any.  Other columns are not looked at.
     """
     found = cut(_prefixes(docs, id_col, text_col, size, percent))
-    sets = cut(found.filter("n > 0 and id is not null").groupBy("hash1", "hash2").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("ngrams").alias("ngrams")))
-    entries = F.posexplode("ngrams").alias("pos", "ngram")
-
-    alone = sets.select(entries, F.col("id").alias("component"), "id", "n")
-    near = cut(_links(cut(_product(alone, percent, leaders=True)), docs, id_col, text_col, size, percent))
+    sets = found.filter("n > 0 and id is not null").groupBy("hash1", "hash2")
+    spot = F.col("n") * (1 << 32) + F.col("pos")
+    entries = (sets.agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("ngrams").alias("ngrams"))
+               .select(F.posexplode("ngrams").alias("pos", "ngram"), "id", "n").select("ngram", "id", spot.alias("spot")))
+    path = job_dir(docs.sparkSession, "shared_ngrams")
+    _shared(entries).write.parquet(path)
+    shared = docs.sparkSession.read.parquet(path)
+
+    alone = _product(shared.withColumn("component", F.lit(0)), percent, leaders=True)
+    near = cut(_links(cut(alone), docs, id_col, text_col, size, percent))
     joined = connected_components(near)
 
-    rest = sets.join(joined, "id", "left").select(
-        entries, F.coalesce("component", "id").alias("component"), "id", "n")
+    rest = shared.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     far = _links(cut(_product(rest, percent, leaders=False)), docs, id_col, text_col, size, percent)
     component = connected_components(near.union(far))
 
-    groups = (sets.select("hash1", "hash2", "id").join(component, "id", "left")
+    groups = (sets.agg(F.min("id").alias("id")).join(component, "id", "left")
               .select("hash1", "hash2", F.coalesce("component", "id").alias("component")))
     return (found.select("id", "n", "hash1", "hash2").join(groups, ["hash1", "hash2"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_ngrams"),
