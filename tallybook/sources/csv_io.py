@@ -9,6 +9,8 @@ search, since the upstream stages stay fully parallel.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,6 +84,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return records.select(F.coalesce("record", "only").alias("line"))
 
 
+# Stands before a quoted field that reads like the null token, to tell it from an unquoted one.
+QUOTED = "\u0001"
+
+
 def read_headered_csv(spark: SparkSession, path: str, schema: str, header: str,
                       null_token: str = "null", multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Headered CSV with ``schema`` bound by position; malformed lines dropped.
@@ -89,19 +95,24 @@ def read_headered_csv(spark: SparkSession, path: str, schema: str, header: str,
     Returns ``(rows, dropped)``.  Each text line, or with ``multi_line`` each record
     of :func:`read_records`, is parsed by CSV rules into the
     declared types; a line with too few or too many fields, or a field that does
-    not convert, is malformed and goes to ``dropped`` as ``(line)``.  The header
+    not convert, is malformed and goes to ``dropped`` as ``(line)``.  An unquoted
+    ``null_token`` is null, a quoted one is text.  The header
     line (equal to ``header``) is skipped.  Because the malformed test is an
     explicit filter on the parse result, the rows kept are the same whichever
     columns a later step reads, and ``count()`` agrees with ``collect()``.
     """
-    names = [f.name for f in T.StructType.fromDDL(schema).fields]
     options = dict(RFC4180_OPTIONS, mode="PERMISSIVE", nullValue=null_token,
                    columnNameOfCorruptRecord="_malformed")
     lines = read_records(spark, path) if multi_line else read_lines(spark, path, LINE_SEP)
     lines = lines.where(F.col("line") != F.lit(header))
-    parsed = lines.withColumn("_rec", F.from_csv(F.col("line"), schema + ", _malformed STRING", options))
-    rows = parsed.where(F.col("_rec._malformed").isNull()).select(
-        *[F.col(f"_rec.{n}").alias(n) for n in names])
+    # Quotes within a field are doubled, so this finds whole fields only.
+    marked = F.regexp_replace("line", f'(^|,)"{re.escape(null_token)}"(?=,|\\r?$)', f'$1"{QUOTED}{null_token}"')
+    parsed = lines.withColumn("_rec", F.from_csv(marked, schema + ", _malformed STRING", options))
+    fields = {f.name: F.col(f"_rec.{f.name}") for f in T.StructType.fromDDL(schema).fields}
+    texts = {f.name for f in T.StructType.fromDDL(schema).fields if isinstance(f.dataType, T.StringType)}
+    rows = parsed.where(F.col("_rec._malformed").isNull()).select(*[
+        (F.when(c == QUOTED + null_token, null_token).otherwise(c) if n in texts else c).alias(n)
+        for n, c in fields.items()])
     dropped = parsed.where(F.col("_rec._malformed").isNotNull()).select("line")
     return rows, dropped
 

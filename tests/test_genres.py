@@ -121,3 +121,15 @@ def test_csv_types_come_from_all_values(spark, scratch):
     types = {"whole": "BIGINT", "number": "DOUBLE", "text": "STRING", "none": "BIGINT", "last.one": "DOUBLE"}
     assert dict(spark.read.parquet(f"{scratch}/column_types").collect()) == types
     assert loaded.count() == len(rows) and loaded.where("number = 1000 and whole = 7 and text = 'x'").count() == 1
+
+
+def test_a_film_titled_null_keeps_its_title(spark, scratch):
+    lines = ["movieId,title,genres", '1,"null",Drama', '2,null,null', '3,"null","null"', '4,"say ""null"", twice",null',
+             '5,"x,""null"",y","null"', '"6","a null",b']
+    with open(f"{scratch}/movies.csv", "w", encoding="utf-8") as file:
+        file.write("\n".join(lines) + "\n")
+    rows, dropped = csv_io.read_movies_csv(spark, f"{scratch}/movies.csv")
+    assert sorted(map(tuple, rows.collect())) == [
+        (1, "null", "Drama"), (2, None, None), (3, "null", "null"), (4, 'say "null", twice', None),
+        (5, 'x,"null",y', "null"), (6, "a null", "b")]
+    assert dropped.count() == 0
