@@ -5,11 +5,13 @@ an end-of-word suffix, lower case, white space dropped".  Texts are cut at white
 space, every distinct piece of a batch is encoded once, and the merges run in rounds
 over one flat symbol array that holds all pieces at the same time: a round looks up
 the rank of each neighbouring pair by binary search in the sorted pair keys and joins,
-in every word, the pairs of that word's lowest rank.
+in every word, the pairs of that word's lowest rank.  Very long words are merged apart,
+with the pairs kept by rank.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import unicodedata
 from functools import lru_cache
@@ -28,6 +30,9 @@ ENCODE_BYTES = 4 << 20
 
 NO_RANK = np.iinfo(np.int64).max
 
+# Words of more symbols are merged one by one, so that a round costs no more than its merges.
+LONG_WORD = 512
+
 # White space that separates words: the Unicode property, without the ASCII file,
 # group, record and unit separators that Arrow's and Python's split also cut at.
 WHITE_SPACE = regex.compile(r"[\t-\r \x85\xa0  -     　]+")
@@ -117,6 +122,13 @@ class Tokenizer:
         """Merge the symbols of many words at once; ``length`` holds their sizes."""
         word = np.arange(len(length))
         done_symbols, done_words = [], []
+        is_long = length > LONG_WORD
+        if is_long.any():
+            ends = np.cumsum(length)
+            for k in np.flatnonzero(is_long):
+                done_symbols.append(self.merge_long(symbols[ends[k] - length[k]:ends[k]]))
+                done_words.append(np.full(len(done_symbols[-1]), k))
+            symbols, word, length = symbols[~np.repeat(is_long, length)], word[~is_long], length[~is_long]
         while len(word):
             first = np.cumsum(length) - length
             key = np.full(len(symbols), -1, np.int64)
@@ -147,6 +159,58 @@ class Tokenizer:
         return np.concatenate(done_symbols)[order], np.bincount(owner)
 
 
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.ranks[at], NO_RANK)
+
+    def merge_long(self, symbols: np.ndarray) -> np.ndarray:
+        """Merge the symbols of one long word.
+
+        The places of all pairs are kept by rank.  A round takes those of the lowest rank, and
+        looks up only the pairs that its merges make with their neighbours.
+        """
+        n = len(symbols)
+        symbols = np.append(symbols, -1)  # the last one stands for what is before and after the word
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[n - 1:], before[0] = n, n
+        places: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def add(at: np.ndarray) -> None:
+            rank = self.rank_of(symbols[at], symbols[after[at]])
+            at, rank = at[rank != NO_RANK], rank[rank != NO_RANK]
+            order = np.argsort(rank, kind="stable")
+            at, rank = at[order], rank[order]
+            begins = np.flatnonzero(np.diff(rank, prepend=-1))
+            for value, begin, end in zip(rank[begins].tolist(), begins.tolist(), [*begins[1:].tolist(), len(at)]):
+                if value not in places:
+                    places[value] = []
+                    heapq.heappush(ranks, value)
+                places[value].append(at[begin:end])
+
+        add(np.arange(n - 1))
+        while ranks:
+            rank = heapq.heappop(ranks)
+            at = np.unique(np.concatenate(places.pop(rank)))
+            # Earlier merges may have changed or removed some of the pairs.
+            at = at[self.rank_of(symbols[at], symbols[after[at]]) == rank]
+            # In a run like "aaa" the pairs overlap: join every second one.
+            count = np.arange(len(at))
+            begins = np.append(True, after[at[:-1]] != at[1:])[:len(at)]
+            at = at[(count - np.maximum.accumulate(np.where(begins, count, 0))) % 2 == 0]
+            if not len(at):
+                continue
+            gone = after[at]
+            symbols[at], symbols[gone] = self.merged[rank], -1
+            after[at] = after[gone]
+            before[after[at]] = at
+            left = before[at]
+            add(np.unique(np.concatenate([at, left[left < n]])))
+        return symbols[:n][symbols[:n] >= 0]
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(text: str) -> Tokenizer:
     """The tokenizer of a JSON text, built once per process."""

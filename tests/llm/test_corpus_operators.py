@@ -6,8 +6,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +57,22 @@ def test_tokens_match_the_tokenizer_library(spark, docs, texts):
         assert coded[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize(("least", "size", "letters"), [
+    (3, 40, "abcdeéaaalst"), (512, 300_000, "abcdefghijklmnopqrstuvwxyz"), (512, 300_000, "acgt"), (512, 300_000, "a")])
+def test_long_words_match_the_tokenizer_library(monkeypatch, least, size, letters):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+    library, own = Tokenizer.from_file(path), bpe.load_tokenizer(bpe.read_tokenizer(path))
+    monkeypatch.setattr(bpe, "LONG_WORD", least)
+    picks = random.Random(size)
+    texts = ["".join(picks.choices(letters, k=size)) for _ in range(300 if size < 1000 else 1)]
+    begun = time.process_time()
+    ids, count = own.encode_chunks(pa.array(texts))
+    assert time.process_time() - begun < 30
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids.tolist() == [i for found in expected for i in found] and count.tolist() == list(map(len, expected))
+
+
 def shingles(text: str | None, size: int) -> set[tuple[str, ...]]:
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
