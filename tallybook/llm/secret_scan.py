@@ -1,7 +1,8 @@
 """Secret scan: assigned values and long mixed strings in texts, filtered by a random forest.
 
-Candidates are all values assigned to a name of secrets, of any length and characters, and
-long runs of key-like characters that hold letters and digits.  Most are no secrets:
+Candidates are all values assigned to a name of secrets or named so in a sentence, of any length
+and characters, passwords within addresses, and long runs of key-like characters that hold
+letters and digits.  Most are no secrets:
 placeholders, addresses, paths, versions, checksums.  The forest judges each by its length and
 character transitions, by how much of it consists of words, also of the same text, and by the
 path and the words around it.  It learns from the labelled findings of ``secret_examples`` and
@@ -11,6 +12,7 @@ from those of the corpus; ``label_by_form`` labels the ones whose surroundings l
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -30,8 +32,9 @@ MIN_LENGTH = 16
 IS_DIGIT, IS_LETTER = byte_set((48, 57)), byte_set((65, 90), (97, 122))
 
 # Names that values of secrets, and of harmless identifiers, are usually given.
-SECRET_NAME = re.compile(rb"(?i)(token(?!i[sz])|secret(?!ar)|passw(or)?d|pwd|api.?key|access.?key|private.?key"
-                         rb"|auth(?!or(?!i[sz]))|bearer|credential)")
+NAME_FORMS = (rb"(token(?!i[sz])|secret(?!ar)|passw(or)?d|pwd|api.?key|access.?key|private.?key"
+              rb"|auth(?!or(?!i[sz]))|bearer|credential)")
+SECRET_NAME = re.compile(rb"(?i)" + NAME_FORMS)
 HARMLESS_NAME = re.compile(rb"(?i)\b(commit|sha\d*|md5|checksum|digest|etag|uuid|revision|version|build|isbn)\b")
 ASSIGNED = re.compile(rb"[=:]\s*[\"']?$")
 WORD = re.compile(rb"[a-z]{3,}")
@@ -43,6 +46,11 @@ UNQUOTED = ~byte_set((9, 13), (32, 32), (34, 34), (39, 39), (96, 96))
 NAME_END = re.compile(SECRET_NAME.pattern + rb"[\w.-]{0,40}+[\"'\]]{0,2}+\s{0,8}+$")
 QUOTED = re.compile(rb""">?\s{0,8}+(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)')""")
 LEAD = re.compile(rb"(?i)>?\s{0,8}+[\"'`]{0,3}+(?:(?:bearer|basic)\s{1,8}+)?")
+# A password in an address, as in scheme://user:password@host, and one that a sentence in lower
+# case names.
+IN_ADDRESS = re.compile(rb"://[^\s/@:\"'<>]{0,64}+:([^\s/\"'<>]{1,256}?)@(?=[\w\[])")
+IN_SENTENCE = re.compile(rb"(?<![a-z])" + NAME_FORMS + rb"[\w-]{0,20}+[ \t]{1,4}+(?:is|was|are)[ \t]{1,4}+(?:now |set to )?"
+                         rb"[\"'`]?([^\s\"'`]{4,256}+)")
 NEXT_FIELD = re.compile(rb"&[\w.-]{1,40}=")
 # What is written in place of a secret: a word for none, a mask, a variable or a call.
 PLACEHOLDER = re.compile(rb"(?i)(none|null|nil|true|false|undefined|str|string|required|optional|missing|invalid|expired"
@@ -67,7 +75,7 @@ def _features(text: bytes, begin: int, end: int, words: set[bytes], named: bool)
         found.count(b"/") / n, found.count(b".") / n,
         sum(map(len, LOWER_RUN.findall(found))) / n, sum(c in b"!#$%&*?@^~" for c in found) / n, found.count(b" ") / n,
         bool(PLACEHOLDER.fullmatch(found)),
-        named or bool(SECRET_NAME.search(before)), bool(HARMLESS_NAME.search(before)),
+        named or bool(SECRET_NAME.search(before)), bool(HARMLESS_NAME.search(before + found[:8])),
         named or bool(ASSIGNED.search(before)), before[-1:] in (b'"', b"'") and after[:1] == before[-1:],
         before[-1:] in (b"@", b":", b"~", b"\\") or after[:1] == b"@" or b"://" in before[-24:],
     ]
@@ -102,6 +110,15 @@ def _assigned_values(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, i
     return values
 
 
+def _named_values(raw: bytes) -> list[tuple[int, int]]:
+    """First byte and byte after the last of passwords in addresses and sentences."""
+    found = [m.span(1) for m in IN_ADDRESS.finditer(raw)]
+    for m in IN_SENTENCE.finditer(raw.lower()):
+        begin, end = m.span(m.lastindex)
+        found.append((begin, begin + len(raw[begin:end].rstrip(b",;:.)]}")) or end))
+    return found
+
+
 def _key_runs(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
     """First byte and byte after the last of every long run of key characters with letters
     and digits.  A name and its value, joined by the first ``=``, are two runs."""
@@ -126,20 +143,26 @@ def _candidates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     """Text number, first byte and byte after the last in it, and features of each candidate."""
     data, offsets = text_bytes(texts)
     named = set(_assigned_values(data, offsets))
+    # No such value reaches over a line feed, which parts the texts here.
+    bounds = offsets[1:-1]
+    feeds = bounds + np.arange(len(bounds))
+    for a, b in _named_values(np.insert(data, bounds, 10).tobytes()):
+        before = int(np.searchsorted(feeds, a))
+        named.add((a - before, b - before))
     spans = sorted(named.union(_key_runs(data, offsets)))
     rows = np.searchsorted(offsets, np.array([a for a, _ in spans], np.int64), "right") - 1
     begins, ends, features = [], [], []
-    text, lower, words, last = b"", b"", set(), -1
+    text, lower, words, last = b"", b"", Counter(), -1
     for row, span in zip(rows.tolist(), spans):
         if row != last:
             text, last = data[offsets[row]:offsets[row + 1]].tobytes(), row
             lower = text.lower()
-            words = set(WORD.findall(lower))
+            words = Counter(WORD.findall(lower))
         a, b = span[0] - int(offsets[row]), span[1] - int(offsets[row])
         begins.append(a)
         ends.append(b)
         # Words that occur in the text only as a part of the candidate are no help.
-        known = {w for w in set(WORD.findall(lower[a:b])) if w not in words or lower.count(w) > 1}
+        known = {w for w in set(WORD.findall(lower[a:b])) if words[w] != 1}
         features.append(_features(text, a, b, known, span in named))
     return (rows, np.array(begins, np.int64), np.array(ends, np.int64),
             np.array(features, float).reshape(-1, len(FEATURES)))
