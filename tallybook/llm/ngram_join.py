@@ -289,7 +289,8 @@ def _links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, size:
                 yield piece.select(["a", "b"]).filter(linked)
 
     slots = docs.select(id_col, text_col, id_slot(id_col).alias("slot"))
-    whole = cut(slots.mapInArrow(sets, "id long, ngrams array<long>"))
+    # Not stored: both joins read the same shuffle of the sets, which are the largest part of all data here.
+    whole = slots.mapInArrow(sets, "id long, ngrams array<long>")
     return (pairs.join(whole.select(F.col("id").alias("a"), F.col("ngrams").alias("x")), "a")
             .join(whole.select(F.col("id").alias("b"), F.col("ngrams").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(check, "a long, b long"))
