@@ -97,3 +97,34 @@ _record_categories = F.pandas_udf(_record_categories_batch, RECORD_CATEGORIES).a
 def record_categories(line: Column) -> Column:
     """struct(parsed, asin, categories) of a record, as in :func:`record_fields`."""
     return _record_categories(line)
+
+
+RECORD_PURCHASES = T.StructType([
+    *RECORD_FIELDS.fields,
+    T.StructField("also_bought", T.ArrayType(T.StringType()), True),
+])
+
+
+def _also_bought(record: dict) -> list[str]:
+    """The distinct strings in the ``also_bought`` list within the record's ``related``."""
+    related = record.get("related")
+    others = related.get("also_bought") if isinstance(related, dict) else None
+    names = map(_string_or_none, others if isinstance(others, (list, tuple)) else ())
+    return list(dict.fromkeys(name for name in names if name is not None))
+
+
+def _record_purchases_batch(lines: pd.Series) -> pd.DataFrame:
+    records = [decode_record(line) for line in lines]
+    return pd.DataFrame({
+        "parsed": [record is not None for record in records],
+        **{name: [None if record is None else _string_or_none(record.get(name)) for record in records]
+           for name in ("asin", "title")},
+        "also_bought": [None if record is None else _also_bought(record) for record in records]})
+
+
+_record_purchases = F.pandas_udf(_record_purchases_batch, RECORD_PURCHASES).asNondeterministic()
+
+
+def record_purchases(line: Column) -> Column:
+    """struct(parsed, asin, title, also_bought) of a record, as in :func:`record_fields`."""
+    return _record_purchases(line)

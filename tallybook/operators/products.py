@@ -61,3 +61,20 @@ def rate_categories(reviews: DataFrame, categories: DataFrame) -> DataFrame:
     return (categories.distinct().join(per_product, "asin").groupBy("category")
             .agg(F.count(F.lit(1)).alias("n_products"), F.sum("n").alias("n_reviews"),
                  (F.sum("total") / F.sum("n")).alias("rating")))
+
+
+def better_alternatives(reviews: DataFrame, bought: DataFrame, titles: DataFrame, least_gain: float = 1e-9) -> DataFrame:
+    """(asin, rating, alternative_asin, alternative_title, alternative_rating, alternative_reviews)
+    for each rated product and each one that its buyers also bought and that is rated higher.
+
+    ``bought`` is ``(asin, other)``; a pair counts once however often it occurs.  Of several
+    ``titles`` of a product the smallest is taken.  Reviews are averaged per product before the
+    joins, and titles are looked up last, for the rows that are left.
+    """
+    rated = reviews.groupBy("asin").agg(F.avg("overall").alias("rating"), F.count(F.lit(1)).alias("n"))
+    pairs = bought.where(F.col("asin") != F.col("other")).distinct().join(rated.drop("n"), "asin")
+    others = rated.toDF("other", "alternative_rating", "alternative_reviews")
+    better = pairs.join(others, "other").where(F.col("alternative_rating") > F.col("rating") + least_gain)
+    return (better.join(one_title_per_product(titles).toDF("other", "alternative_title"), "other", "left")
+            .select("asin", "rating", F.col("other").alias("alternative_asin"), "alternative_title",
+                    "alternative_rating", "alternative_reviews"))

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.functions.literals import record_categories
+from tallybook.functions.literals import record_categories, record_purchases
 from tallybook.operators import products as P
 from tallybook.operators import rating_history, title_index
 from tallybook.session import job_dir
@@ -228,6 +228,30 @@ def category_rating_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out_dir}/category_rating")
 
 
+def better_alternatives_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each rated product those that its buyers also bought and that reviewers rate higher:
+    (asin, rating, alternative_asin, alternative_title, alternative_rating, alternative_reviews).
+
+    Invalid review lines (with reasons) and unparsable metadata lines are written under
+    ``out_dir``, and the report to ``out_dir/better_alternatives``."""
+    out_dir = out_dir or job_dir(spark, "better_alternatives")
+    checked = _checked_reviews(spark, tables_dir)
+    decoded = (_product_lines(spark, tables_dir).withColumn("_r", record_purchases(F.col("line")))
+               .select("line_id", F.when(~F.col("_r.parsed"), F.col("line")).alias("line"), "_r.*")
+               .persist(StorageLevel.DISK_ONLY))
+    try:
+        _write_rejects(checked, decoded, out_dir)
+        named = decoded.where(F.col("asin").isNotNull())
+        (P.better_alternatives(checked.where(F.col("reason").isNull()).select("asin", "overall"),
+                               named.select("asin", F.explode("also_bought").alias("other")),
+                               named.where(F.length("title") > 0).select("asin", "title"))
+         .write.mode("overwrite").parquet(f"{out_dir}/better_alternatives"))
+    finally:
+        checked.unpersist()
+        decoded.unpersist()
+    return spark.read.parquet(f"{out_dir}/better_alternatives")
+
+
 def search_answers_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """What a search finds for every word that occurs in a title: (word, n_products, rating).
 

@@ -215,3 +215,27 @@ def test_category_ratings_match_a_plain_reading(spark, data_root, folder, scratc
     found = PP.category_rating_job(spark, tables, out_dir=scratch)
     assert expected and normalise(found.collect()) == normalise(expected)
     assert spark.read.parquet(f"{scratch}/meta_rejects").count() == PP.product_meta_rejects(spark, tables).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_better_alternatives_match_a_plain_reading(spark, data_root, folder, scratch):
+    tables = os.path.join(data_root, folder)
+    bought: dict[str, set[str]] = {}
+    titles: dict[str, list[str]] = {}
+    for (line,) in spark.read.parquet(f"{tables}/product_lines.parquet").select("line").collect():
+        record = decode_record(line)
+        if record and isinstance(record.get("asin"), str):
+            others = (record.get("related") or {}).get("also_bought") or []
+            bought.setdefault(record["asin"], set()).update(o for o in others if isinstance(o, str))
+            if isinstance(record.get("title"), str) and record["title"]:
+                titles.setdefault(record["asin"], []).append(record["title"])
+    reviews: dict[str, list[float]] = {}
+    for r in check_reviews(spark.read.parquet(f"{tables}/review_lines.parquet")).where("reason is null").collect():
+        reviews.setdefault(r.asin, []).append(r.overall)
+    mean = {asin: sum(stars) / len(stars) for asin, stars in reviews.items()}
+    expected = [(asin, mean[asin], other, min(titles.get(other, []), default=None), mean[other], len(reviews[other]))
+                for asin, others in bought.items() if asin in mean
+                for other in others if other != asin and mean.get(other, 0) > mean[asin] + 1e-9]
+    found = PP.better_alternatives_job(spark, tables, out_dir=scratch)
+    assert expected and normalise(found.collect()) == normalise(expected)
+    assert spark.read.parquet(f"{scratch}/meta_rejects").count() == PP.product_meta_rejects(spark, tables).count()
