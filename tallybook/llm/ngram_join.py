@@ -8,13 +8,14 @@ transpose, computed in blocks of n-grams:
    this order, so only those enter the product.
 2. Documents with equal sets are one row of the matrix.
 3. Columns of n-grams that only one set has are dropped; most are.
-4. A first product pairs each column's documents with the smallest id in it.  The pairs
-   are checked on their whole sets, which joins most copies into components in a number
-   of steps that is linear in the entries.
+4. A first product pairs each column's documents with the smallest id in it, which joins
+   most copies into components in a number of steps that is linear in the entries.
 5. A second product pairs documents of different components.  The place of a common n-gram
    in the order of a set bounds what it shares with another one, and so the other's size:
-   documents that share a template but differ early on are never paired.  The pairs are
-   checked on their whole sets, too.
+   documents that share a template but differ early on are never paired.
+
+Pairs must share enough of the n-grams that entered the products before they are checked on
+their whole sets.
 
 So no link between different texts is lost, and within a large group of near copies the
 pairs are not spelled out.
@@ -258,6 +259,27 @@ def _product(postings: DataFrame, percent: int, leaders: bool) -> DataFrame:
             .mapInArrow(run, "a long, b long").distinct())
 
 
+def _likely(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that share enough of the n-grams that ``found`` holds of both sets.
+
+    Of the ``overlap`` n-grams that two similar sets share, all but the last few come early in the
+    order of either set, so that they are among those that entered the product.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    shipped = found.sparkSession.sparkContext.broadcast(id_bits(ids))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shipped.value[batch.column("slot").to_numpy()])).select(["id", "n", "ngrams"])
+
+    some = (found.filter("id is not null").select("id", "n", "ngrams", id_slot("id").alias("slot"))
+            .mapInArrow(choose, "id long, n long, ngrams array<long>"))
+    both = pairs.join(some.toDF("a", "n", "x"), "a").join(some.toDF("b", "m", "y"), "b")
+    overlap = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+    last = F.ceil(F.greatest("n", "m") * percent / 100)  # what may come later in one of the sets, and one more
+    return both.filter(F.size(F.array_intersect("x", "y")) > overlap - last).select("a", "b").distinct()
+
+
 def _links(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -318,11 +340,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     shared = docs.sparkSession.read.parquet(path)
 
     alone = _product(shared.withColumn("component", F.lit(0)), percent, leaders=True)
-    near = cut(_links(cut(alone), docs, id_col, text_col, size, percent))
+    near = cut(_links(cut(_likely(cut(alone), found, percent)), docs, id_col, text_col, size, percent))
     joined = connected_components(near)
 
     rest = shared.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    far = _links(cut(_product(rest, percent, leaders=False)), docs, id_col, text_col, size, percent)
+    across = cut(_product(rest, percent, leaders=False))
+    far = _links(cut(_likely(across, found, percent)), docs, id_col, text_col, size, percent)
     component = connected_components(near.union(far))
 
     groups = (sets.agg(F.min("id").alias("id")).join(component, "id", "left")
