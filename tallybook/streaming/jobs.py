@@ -241,42 +241,51 @@ def repost_counter_job(spark: SparkSession, tables_dir: str, out_dir: str | None
         first_tick = (low if before is None else before) + 60
         last_tick = last_minute + 60
         start = F.timestamp_seconds(F.lit(first_tick))
+        # Dealt out by number: these few rows are about to become one for every post and minute.
+        slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
         combined = (prior.select("post_id", start.alias("tick"), F.col("total").alias("n"))
                     .unionByName(incs.withColumn("tick", F.greatest("tick", start)))
-                    .groupBy("post_id", "tick").agg(F.sum("n").alias("n")))
-        totals = (R.dense_running_sum(combined, "tick", last_tick, "1 MINUTE", "total")
-                  .withColumnRenamed("tick", "snapshot_at").persist())
-
-        def write_ticks(rows: DataFrame, name: str, tick_col: str = "snapshot_at") -> None:
-            last = F.col(tick_col) == F.timestamp_seconds(F.lit(last_tick))
-            write_batch(rows.where(~last), f"{out_dir}/{name}", batch_id)
-            write_batch(rows.where(last), f"{out_dir}/{name}", batch_id + 1)
-
+                    .repartition(slots, "post_id").groupBy("post_id", "tick").agg(F.sum("n").alias("n")))
+        at_last = F.timestamp_seconds(F.lit(last_tick))
+        latest = combined.groupBy("post_id").agg(F.sum("n").cast("bigint").alias("total"))
+        write_batch(latest, f"{out_dir}/state", batch_id)
+        # Totals are written as they are made: there is a row for every post and minute.
+        earlier = (R.dense_running_sum(combined.where(F.col("tick") < at_last), "tick", last_tick - 60, "1 MINUTE", "total")
+                   .withColumnRenamed("tick", "snapshot_at"))
+        # Minutes before any post has a total get one marker row (null post).
+        counted_from = combined.agg(F.unix_seconds(F.min("tick"))).first()[0]
+        empty = (spark.range(first_tick, last_tick + 60 if counted_from is None else counted_from, 60)
+                 .select(F.timestamp_seconds("id").alias("snapshot_at"), F.lit(None).cast("bigint").alias("post_id"),
+                         F.lit(0).cast("bigint").alias("total")))
+        write_batch(earlier.unionByName(empty.where(F.col("snapshot_at") < at_last)), f"{out_dir}/snapshots", batch_id)
+        write_batch(latest.withColumn("snapshot_at", at_last).unionByName(empty.where(F.col("snapshot_at") == at_last)),
+                    f"{out_dir}/snapshots", batch_id + 1)
+
+        def write_ticks(rows: DataFrame, name: str, tick_col: str) -> None:
+            write_batch(rows.where(F.col(tick_col) < at_last), f"{out_dir}/{name}", batch_id)
+            write_batch(rows.where(F.col(tick_col) == at_last), f"{out_dir}/{name}", batch_id + 1)
+
+        # The best of each tick serve both the leaderboard and the reports.
+        ranked = (R.top_running_totals(combined, "tick", last_tick, 60, max(top_n, report_n))
+                  .select(F.col("tick").alias("snapshot_at"), "rank", "post_id", "total").persist())
         try:
-            # Minutes before any post has a total get one marker row (null post).
-            ticks = spark.range(first_tick, last_tick + 60, 60).select(F.timestamp_seconds("id").alias("snapshot_at"))
-            empty = (ticks.join(totals.select("snapshot_at").distinct(), "snapshot_at", "left_anti")
-                     .select("snapshot_at", F.lit(None).cast("bigint").alias("post_id"),
-                             F.lit(0).cast("bigint").alias("total")))
-            write_ticks(totals.select("snapshot_at", "post_id", "total").unionByName(empty), "snapshots")
-            write_ticks(R.leaderboard(totals, top_n), "leaderboard")
-            latest = totals.where(F.col("snapshot_at") == F.timestamp_seconds(F.lit(last_tick)))
-            write_batch(latest.select("post_id", "total"), f"{out_dir}/state", batch_id)
+            leaders = ranked.where(F.col("rank") <= top_n)
+            write_ticks(leaders, "leaderboard", "snapshot_at")
             if show_rows:
-                R.leaderboard(latest, top_n).orderBy("rank").show(show_rows)
+                leaders.where(F.col("snapshot_at") == at_last).orderBy("rank").show(show_rows)
             # Every 15-minute boundary among the ticks closes a window: its report
             # ranks the totals at that tick.
             span = R.WINDOW_MINUTES * 60
             if last_tick // span * span >= first_tick:
-                closing = totals.where(F.unix_seconds("snapshot_at") % span == 0).select(
+                closing = ranked.where((F.unix_seconds("snapshot_at") % span == 0) & (F.col("rank") <= report_n)).select(
                     F.timestamp_seconds(F.unix_seconds("snapshot_at") - span).alias("window_start"),
-                    F.col("snapshot_at").alias("window_end"), "post_id", F.col("total").alias("max_total"))
-                report = R.top_posts(closing, archive, report_n)
+                    F.col("snapshot_at").alias("window_end"), "rank", "post_id", F.col("total").alias("max_total"))
+                report = R.with_archive(closing, archive)
                 write_ticks(report, "reports", "window_end")
                 if show_rows:
                     report.orderBy("window_start", "rank").show(show_rows, truncate=False)
         finally:
-            totals.unpersist()
+            ranked.unpersist()
 
     stream = read_feed_stream(spark, tables_dir, max_files_per_trigger, feed_glob)
     writer = (stream.writeStream.foreachBatch(update)

@@ -81,3 +81,20 @@ def test_top_authors_rank_whole_windows(spark, tables, scratch):
         (F.col("window_start") == F.lit(_at("08:14:00"))) & (F.col("window_minutes") == 1))
     found = {(r.batch_id, r.rank): (r.screen_name, r.n_posts) for r in top.collect()}
     assert found == {(0, 1): ("dora", 2), (1, 1): ("dora", 2), (1, 2): ("emil", 1)}
+
+
+def test_snapshots_are_written_by_all_tasks_without_being_held(spark, tmp_path, monkeypatch):
+    # Made-up feed: 40 posts of the tracked account 1 are passed on once, two hours before the last message.
+    folder, held = str(tmp_path), []
+    spark.createDataFrame([(1, "tracked", "Tracked")], "user_id long, screen_name string, name string") \
+        .write.parquet(f"{folder}/tracked_accounts.parquet")
+    spark.createDataFrame([], "post_id long, screen_name string, text string, full_text string") \
+        .write.parquet(f"{folder}/post_archive.parquet")
+    rows = [(i, _at("08:00:10"), _repost(100 + i)) for i in range(40)] + [(99, _at("10:00:10"), _post("dora"))]
+    spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(f"{folder}/status_feed.parquet")
+    persist = type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: held.append(df.count()) or persist(df, *level))
+    SJ.repost_counter_job(spark, folder, out_dir=f"{folder}/out", partitions=4)
+    parts = [name for name in os.listdir(f"{folder}/out/snapshots/batch_id=0") if name.endswith(".parquet")]
+    assert spark.read.parquet(f"{folder}/out/snapshots").count() == 40 * 121
+    assert len(parts) >= 4 and sum(held) <= 10 * 121
