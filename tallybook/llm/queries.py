@@ -152,6 +152,7 @@ def stored_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None =
     and read them back: ``(doc_id, start, n_tokens, ids_crc32)``."""
     out_dir = out_dir or job_dir(spark, "token_files")
     docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = token_files.token_ids(docs, tokenizer_text(tokenizer), END_ID)
-    token_files.write_token_files(coded, out_dir)
+    text = tokenizer_text(tokenizer)
+    packed = token_files.packed_type(text, END_ID)
+    token_files.write_token_files(token_files.token_ids(docs, text, END_ID, packed=packed), out_dir, packed=packed)
     return token_files.read_token_files(spark, out_dir, summary=True)

@@ -13,9 +13,11 @@ numeral system with one table of frequencies for the whole corpus.  The files fo
 
 from __future__ import annotations
 
+import itertools
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,7 +34,7 @@ from tallybook.llm.word_codes import WordCodes
 from tallybook.session import job_dir
 
 # Bytes of text that are encoded together, unless a single text is longer.
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 3 << 20
 
 # Frequencies are shares of 2 ** PRECISION, which must exceed the size of the vocabulary.
 PRECISION = 20
@@ -134,11 +136,40 @@ def decode_block(words: np.ndarray, states: np.ndarray, places: np.ndarray, n: i
     return out.reshape(-1)[:n]
 
 
+# Words of these Latin letters only go straight to the tokenizer's model.  The dotted capital I is missing,
+# as its lower case has two characters.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſ]+")
+
+
+def word_encoder(library: tokenizers.Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """A function that gives the library's ids of words.
+
+    Most time of a whole encoding goes into finding the words of a text again.  Words of Latin
+    letters are only spelled as the tokenizer does, letter by letter, and left to its model.
+    """
+    def spelled(letter: str) -> str:
+        if library.normalizer:
+            letter = library.normalizer.normalize_str(letter)
+        return "".join(part for part, _ in library.pre_tokenizer.pre_tokenize_str(letter))
+
+    spelling = {i: spelled(chr(i)) for i in range(0x180) if LATIN.fullmatch(chr(i))}
+    tokenize = library.model.tokenize
+
+    def encode(words: list[str]) -> list[list[int]]:
+        latin = [LATIN.fullmatch(word) is not None for word in words]
+        simple = " ".join(itertools.compress(words, latin)).translate(spelling).split(" ")
+        others = library.encode_batch_fast([word for word, is_latin in zip(words, latin) if not is_latin],
+                                           add_special_tokens=False)
+        simple, others = iter(simple), iter(others)
+        return [[token.id for token in tokenize(next(simple))] if is_latin else next(others).ids for is_latin in latin]
+
+    return encode
+
+
 @lru_cache(maxsize=2)
 def _library(spec: str) -> WordCodes:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    library = tokenizers.Tokenizer.from_str(spec)
-    return WordCodes(lambda words: [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)])
+    return WordCodes(word_encoder(tokenizers.Tokenizer.from_str(spec)))
 
 
 # Texts are cut into words at these bytes, and between a letter and one of these marks.  The marks
@@ -160,12 +191,37 @@ def find_tokenized_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return string_array(data[inside], at), np.searchsorted(np.flatnonzero(begins), offsets)
 
 
+def packed_type(tokenizer: str, end_id: int) -> str:
+    """The smallest NumPy type in which :func:`token_ids` can pack all ids of ``tokenizer``."""
+    highest = max(end_id, *tokenizers.Tokenizer.from_str(tokenizer).get_vocab().values())
+    return "<u2" if highest < 1 << 16 else "<u4"
+
+
+def _pack(ids: np.ndarray, ends: np.ndarray, kind: str) -> pa.Array:
+    """A binary value for each run of ``ids``; ``ends`` are the n + 1 offsets of the runs."""
+    if ids.max(initial=0) > np.iinfo(kind).max:
+        raise ValueError(f"token {ids.max()} does not fit the type {kind}")
+    data = np.ascontiguousarray(ids, kind)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+        None, pa.py_buffer((ends * data.itemsize).astype(np.int32)), pa.py_buffer(data)])
+
+
+def _unpack(values: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in all binary ``values``, one after the other, and their number in each."""
+    data, offsets = text_bytes(values.view(pa.string()))
+    return data.view(kind), np.diff(offsets) // np.dtype(kind).itemsize
+
+
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "text",
-              out_col: str = "token_ids") -> DataFrame:
+              out_col: str = "token_ids", packed: str | None = None) -> DataFrame:
     """``docs`` plus the ids that the ``tokenizers`` library gives each whole text, and ``end_id``.
 
     ``tokenizer`` is the JSON text of a tokenizer that drops white space and never joins letters
-    and marks.  So each word of some texts is encoded once.  A null or empty text has the last id only.
+    and marks, nor parts a run of letters.  So each word of some texts is encoded once.  A null or
+    empty text has the last id only.
+
+    With ``packed``, a NumPy type, the ids of a text are one binary value of such numbers instead of
+    an array; Spark passes these on in less time.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -176,27 +232,44 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "tex
         which = np.insert(coded.indices.to_numpy(), text_at[1:], len(size))
         ids, size = gather_runs(np.append(flat, np.int32(end_id)), np.append(size, 1), which)
         ends = np.concatenate([[0], np.cumsum(size)])[text_at + np.arange(len(text_at))]
+        if packed:
+            return [_pack(ids, ends, packed)]
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))]
 
-    return with_columns(docs, text_col, [T.StructField(out_col, T.ArrayType(T.IntegerType()))], encode, TEXT_BYTES)
+    kind = T.BinaryType() if packed else T.ArrayType(T.IntegerType())
+    return with_columns(docs, text_col, [T.StructField(out_col, kind)], encode, TEXT_BYTES)
 
 
-def write_token_files(tokens: DataFrame, path: str, id_col: str = "doc_id", ids_col: str = "token_ids") -> None:
+def write_token_files(tokens: DataFrame, path: str, id_col: str = "doc_id", ids_col: str = "token_ids",
+                      packed: str | None = None) -> None:
     """Write the token ids of all documents to the new folder ``path``, in ascending order of
     ``id_col``; rows without one come first, rows with equal ids in the order of a hash.
 
-    Token ids are integers from 0 on.  Null lists count as empty.  Other columns are not written.
+    Token ids are integers from 0 on, in arrays or, with ``packed``, as :func:`token_ids` packs them.
+    Null lists count as empty.  Other columns are not written.
     """
     spark = tokens.sparkSession
     stored = job_dir(spark, "token_ids")  # it is read once for the table, once for the ranges and once for the blocks
-    tokens.select(F.col(id_col).alias("id"), F.coalesce(ids_col, F.array().cast("array<int>")).alias("tokens"),
-                  F.xxhash64(ids_col).alias("tie")).write.option("compression", "zstd").parquet(stored)
+    id_type = tokens.schema[id_col].dataType.simpleString()
+    rows = tokens.select(F.col(id_col).alias("id"), F.col(ids_col).alias("tokens"), F.xxhash64(ids_col).alias("tie"))
+    kind = packed or "<u4"
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("tokens")
+            size = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            values = _pack(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(size, dtype=np.int64)]), kind)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), values, batch.column("tie")], names=["id", "tokens", "tie"])
+
+    if not packed:
+        rows = rows.mapInArrow(pack, f"id {id_type}, tokens binary, tie long")
+    rows.write.option("compression", "zstd").parquet(stored)
     rows = spark.read.parquet(stored)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(batch.column("tokens").flatten().to_numpy(), minlength=len(total))
+            found = np.bincount(_unpack(batch.column("tokens"), kind)[0], minlength=len(total))
             found[:len(total)] += total
             total = found
         seen = np.flatnonzero(total)
@@ -210,16 +283,10 @@ def write_token_files(tokens: DataFrame, path: str, id_col: str = "doc_id", ids_
      .coalesce(1).write.parquet(f"{path}/table"))
     shipped = spark.sparkContext.broadcast((counts["token"].to_numpy(), frequency))
 
-    # Ids of small vocabularies are shuffled as 16-bit numbers.
-    shift = 1 << 15 if counts["token"].max() < 1 << 16 else 0
-    if shift:
-        rows = rows.withColumn("tokens", F.transform("tokens", lambda token: (token - shift).cast("smallint")))
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, file = Frequencies(*shipped.value), TaskContext.get().partitionId()
         block = before = 0
-        for ids, documents, size in _blocks(batches):
-            ids = ids.astype(np.int64) + shift
+        for ids, documents, size in _blocks(batches, kind):
             words, states, places = encode_block(ids, table)
             yield pa.RecordBatch.from_arrays([
                 pa.array([file], pa.int64()), pa.array([block], pa.int64()), pa.array([before], pa.int64()),
@@ -230,7 +297,6 @@ def write_token_files(tokens: DataFrame, path: str, id_col: str = "doc_id", ids_
             ], names=["file", "block", "before", "ids", "n_tokens", "crc32", "words", "states", "places"])
             block, before = block + 1, before + len(ids)
 
-    id_type = tokens.schema[id_col].dataType.simpleString()
     (rows.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "tokens")
      .mapInArrow(encode, BLOCK_SCHEMA.format(id_type)).write
      .option("compression", "none").option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{path}/blocks"))
@@ -243,17 +309,17 @@ def write_token_files(tokens: DataFrame, path: str, id_col: str = "doc_id", ids_
     spark.createDataFrame(starts).coalesce(1).write.parquet(f"{path}/files")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+def _blocks(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
     """The token ids of about ``BLOCK_IDS`` each, the documents that they belong to and their sizes."""
     held, n = [], 0
 
     def whole():
         rows = pa.Table.from_batches(held).combine_chunks()
-        tokens = rows.column("tokens").combine_chunks()
-        return tokens.flatten().to_numpy(), rows.column("id").combine_chunks(), pc.list_value_length(tokens).to_numpy()
+        ids, size = _unpack(rows.column("tokens").combine_chunks(), kind)
+        return ids.astype(np.int64), rows.column("id").combine_chunks(), size
 
     for batch in batches:
-        size = np.cumsum(pc.list_value_length(batch.column("tokens")).to_numpy().astype(np.int64) + 1)
+        size = np.cumsum(_unpack(batch.column("tokens"), kind)[1] + 1)
         begin = done = 0
         while begin < batch.num_rows:
             end = min(int(np.searchsorted(size, done + BLOCK_IDS - n)) + 1, batch.num_rows)

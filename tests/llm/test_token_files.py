@@ -79,3 +79,43 @@ def test_stored_tokens_of_documents(spark):
         expected.append((i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
     assert sorted(map(tuple, queries.stored_tokens(spark, tables).collect())) == expected
+
+
+def test_latin_words_have_the_ids_of_whole_encodings():
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    picks = random.Random(6)
+    letters = [chr(i) for i in range(0x180) if chr(i).isalpha()]
+    words = [*letters, *["".join(picks.choices(letters, k=picks.randrange(2, 12))) for _ in range(3000)],
+             *["".join(picks.choices("abcdeinorstE", k=picks.randrange(2, 12))) for _ in range(3000)],
+             "7", "it's", "e\u0301", "<|endoftext|>", "\xd7", "ΑΣ"]
+    picks.shuffle(words)
+    asked = []
+
+    class Watched:
+        """The library, which notes the words that take the long way."""
+
+        normalizer, pre_tokenizer, model = library.normalizer, library.pre_tokenizer, library.model
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encode = token_files.word_encoder(Watched())
+    assert encode(words) == [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert encode(["7"]) == [library.encode("7", add_special_tokens=False).ids] and encode([]) == []
+    assert "ΑΣ" in asked and not any(word.isascii() and word.isalpha() for word in asked)
+
+
+@pytest.mark.parametrize("kind", ["<u2", "<u4"])
+def test_packed_ids_are_stored_like_arrays(spark, kind):
+    rows = [(3, [1, 65535, 0]), (1, []), (2, None), (0, [7] * 40)]
+    packed = [(i, None if t is None else np.array(t, kind).tobytes()) for i, t in rows]
+    path = job_dir(spark, "files")
+    token_files.write_token_files(spark.createDataFrame(packed, "doc_id long, token_ids binary"), path, packed=kind)
+    found = token_files.read_token_files(spark, path).collect()
+    assert sorted((r.doc_id, r.token_ids) for r in found) == sorted((i, t or []) for i, t in rows)
+
+
+def test_ids_that_do_not_fit_are_refused():
+    with pytest.raises(ValueError, match="does not fit"):
+        token_files._pack(np.array([1, 1 << 16]), np.array([0, 2]), "<u2")
